@@ -1,0 +1,18 @@
+"""Key-to-partition placement: partition = non-negative key mod n."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def partition_of_key(key, num_partitions: int) -> Column:
+    """Non-negative remainder of the key; NULL keys go to partition 0."""
+    k = key if isinstance(key, Column) else F.col(key)
+    return F.coalesce(F.pmod(k, F.lit(num_partitions)), F.lit(0))
+
+
+def partition_by_key(df: DataFrame, key, num_partitions: int) -> DataFrame:
+    """Place each row in partition ``pmod(key, n)`` (so equal keys meet and the
+    placement is predictable), the model and data partitioners of the engine."""
+    return df.repartitionById(num_partitions, partition_of_key(key, num_partitions))
