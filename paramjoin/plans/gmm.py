@@ -357,7 +357,8 @@ def mix_posterior(points: DataFrame, params: DataFrame, seed: int = 17,
                  .select("cluster_id", F.coalesce("n", F.lit(0)).alias("n_points")))
     packed = per.agg(F.sort_array(F.collect_list(F.struct("cluster_id", "n_points"))).alias("s"))
     shapes = F.transform("s", lambda e: e["n_points"].cast("double") + F.lit(prior))
-    drawn = packed.withColumn("w", dirichlet_draw(shapes, row_key(seed, "mix")))
+    packed = packed.select("s", shapes.alias("__shape"), row_key(seed, "mix").alias("__key"))
+    drawn = packed.withColumn("w", dirichlet_draw(F.col("__shape"), F.col("__key")))
     return drawn.select(F.explode(F.arrays_zip("s", "w")).alias("z")).select(
         F.col("z.s.cluster_id").alias("cluster_id"), F.col("z.s.n_points").alias("n_points"),
         F.col("z.w").alias("mix_prob"))
