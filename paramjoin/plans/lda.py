@@ -497,7 +497,7 @@ cnt AS (SELECT doc_id, word_id::INTEGER AS word_id, sum(c)::BIGINT AS count FROM
 DOC_WORD_COUNTS_SQL = _COUNTS + "SELECT doc_id, word_id, count FROM cnt"
 
 _LATEST_DOCS = """
-ld AS (SELECT doc_id, arg_max(doc_probs, updated_at) AS doc_probs, max(updated_at) AS updated_at
+ld AS (SELECT doc_id, arg_max_null(doc_probs, updated_at) AS doc_probs, max(updated_at) AS updated_at
        FROM lda_docs GROUP BY doc_id)
 """
 
