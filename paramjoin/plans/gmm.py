@@ -157,7 +157,8 @@ def cluster_count(params: DataFrame) -> int:
 
 # --------------------------------------------------------------------------- scoring
 
-def _pair_scores(points: DataFrame, params: DataFrame, d: int = DIM) -> DataFrame:
+def _pair_scores(points: DataFrame, params: DataFrame, d: int = DIM,
+                 prepared: DataFrame | None = None) -> DataFrame:
     """One row per (point, cluster) with ``log_weight``.
 
     Points (one per point_id, not all missing) meet the prepared models of
@@ -165,7 +166,9 @@ def _pair_scores(points: DataFrame, params: DataFrame, d: int = DIM) -> DataFram
     d x d unrolled expression.
     """
     cluster_count(params)
-    prepared = (pattern_models(params, d).where(F.col("pattern") != "1" * d)
+    if prepared is None:
+        prepared = pattern_models(params, d)
+    prepared = (prepared.where(F.col("pattern") != "1" * d)
                 .select("cluster_id", F.col("pattern").alias("__pat"), F.col("mean").alias("__mu"),
                         F.col("prec").alias("__prec"), F.col("const").alias("__const")))
     pts = distinct_points(points, d).where(F.col("n_missing") < d)
@@ -185,13 +188,14 @@ def _pair_scores(points: DataFrame, params: DataFrame, d: int = DIM) -> DataFram
                         (F.col("__const") - F.lit(0.5) * quad).alias("log_weight"))
 
 
-def _per_point(points: DataFrame, params: DataFrame, d: int = DIM) -> DataFrame:
+def _per_point(points: DataFrame, params: DataFrame, d: int = DIM,
+               prepared: DataFrame | None = None) -> DataFrame:
     """Per point: sorted (cluster_id, log_weight) list and its log-sum-exp.
 
     The pairs are still hash-partitioned by point_id from the de-duplication,
     so this aggregate adds no shuffle.
     """
-    pairs = _pair_scores(points, params, d)
+    pairs = _pair_scores(points, params, d, prepared)
     agg = (pairs.groupBy("point_id")
                 .agg(F.first("membership").alias("membership"),
                      F.first("n_observed").alias("n_observed"),
@@ -208,8 +212,14 @@ def pair_log_density(points: DataFrame, params: DataFrame, d: int = DIM) -> Data
                                                   "log_weight")
 
 
-def responsibilities(points: DataFrame, params: DataFrame, d: int = DIM) -> DataFrame:
-    pp = _per_point(points, params, d)
+def responsibilities(points: DataFrame, params: DataFrame, d: int = DIM,
+                     prepared: DataFrame | None = None) -> DataFrame:
+    """Posterior probability of every component for every point.
+
+    ``prepared``: the output of :func:`pattern_models` for ``params``, when
+    the caller reuses it across calls.
+    """
+    pp = _per_point(points, params, d, prepared)
     return (pp.select("point_id", "__lse", F.explode("__l").alias("__e"))
               .select("point_id", F.col("__e.cluster_id").alias("cluster_id"),
                       F.exp(F.col("__e.log_weight") - F.col("__lse")).alias("resp")))

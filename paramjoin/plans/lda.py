@@ -128,9 +128,15 @@ def _join_words(left: DataFrame, vectors: DataFrame) -> DataFrame:
 def word_topic_weights(blocks: DataFrame, docs: DataFrame, topic_rows: DataFrame,
                        topics: int = TOPICS, wbs: int = WORDS_PER_BLOCK) -> DataFrame:
     """(doc_id, word_id, count, weights): weights[t] = doc_probs[t] * phi[t][word]."""
-    counts = doc_word_counts(blocks, wbs)
-    withdoc = counts.join(usable_docs(docs, topics), "doc_id")
-    vectors = word_topic_vectors(topic_rows, wbs)
+    return weights_for_counts(doc_word_counts(blocks, wbs), usable_docs(docs, topics),
+                              word_topic_vectors(topic_rows, wbs), topics)
+
+
+def weights_for_counts(counts: DataFrame, usable: DataFrame, vectors: DataFrame,
+                       topics: int = TOPICS) -> DataFrame:
+    """Topic weights for (doc_id, word_id, count) rows, given the usable
+    document probabilities and the per-word topic vectors."""
+    withdoc = counts.join(usable, "doc_id")
     joined = _join_words(withdoc, vectors)
     w = F.zip_with("doc_probs", "topic_probs", lambda a, b: a * b)
     return joined.select("doc_id", "word_id", "count", F.slice(w, 1, topics).alias("weights"))

@@ -66,6 +66,11 @@ def segment_pairs(points: DataFrame, params: DataFrame, strategy: str = "auto")
     return _pairs_and_width(points, params, strategy)[0]
 
 
+def segment_pairs_and_width(points: DataFrame, params: DataFrame, strategy: str = "auto"):
+    """Usable pairs with ``r`` and the longest model width (also on a stream)."""
+    return _pairs_and_width(points, params, strategy)
+
+
 def _pairs_and_width(points, params, strategy="auto"):
     models = model_side(params)
     width = model_width(models)
