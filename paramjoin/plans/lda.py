@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,38 +149,52 @@ def weights_for_counts(counts: DataFrame, usable: DataFrame, vectors: DataFrame,
 _TOKEN_SCHEMA = "doc_id bigint, word_id int, token int, topic_id int"
 
 
+def _weight_matrix(col: pa.Array, n: int, topics: int) -> np.ndarray:
+    """Dense n x topics matrix of a list<double> column; NaN where a row is
+    NULL, shorter than ``topics`` or holds a NULL element."""
+    lens = pc.fill_null(pc.list_value_length(col), 0).to_numpy(zero_copy_only=False)
+    vals = pc.list_flatten(col).to_numpy(zero_copy_only=False).astype(np.float64)
+    w = np.full((n, topics), np.nan)
+    row = np.repeat(np.arange(n), lens)
+    pos = np.arange(row.size) - np.repeat(np.cumsum(lens) - lens, lens)
+    keep = pos < topics
+    w[row[keep], pos[keep]] = vals[keep]
+    return w
+
+
 def _token_batches(seed: int, topics: int):
     """Per Arrow batch of (doc_id, word_id, count, weights) rows: expand each
     row to its tokens and draw every token's topic in numpy."""
     seed_key = np.uint64(seed & 0xFFFFFFFFFFFFFFFF)
 
     def fn(batches):
-        for pdf in batches:
-            if pdf.empty:
+        for rb in batches:
+            n = rb.num_rows
+            if n == 0:
                 continue
-            counts = np.maximum(pdf["count"].to_numpy(dtype=np.int64), 0)
-            w = np.array([np.full(topics, np.nan) if v is None else
-                          np.asarray([np.nan if x is None else x for x in v], dtype=np.float64)
-                          [:topics] for v in pdf["weights"]])
+            counts = np.maximum(pc.fill_null(rb.column("count"), 0)
+                                .to_numpy(zero_copy_only=False).astype(np.int64), 0)
+            w = _weight_matrix(rb.column("weights"), n, topics)
             cum = np.cumsum(w, axis=1)
             total = cum[:, -1]
             positive = w > 0
             last = np.where(positive.any(axis=1),
                             topics - 1 - np.argmax(positive[:, ::-1], axis=1), -1)
-            rep = np.repeat(np.arange(len(pdf)), counts)
+            rep = np.repeat(np.arange(n), counts)
             token = (np.arange(rep.size) - np.repeat(np.cumsum(counts) - counts, counts) + 1)
-            doc = pdf["doc_id"].to_numpy(dtype=np.int64)[rep]
-            word = pdf["word_id"].to_numpy(dtype=np.int64)[rep]
+            doc = rb.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)[rep]
+            word = rb.column("word_id").to_numpy(zero_copy_only=False).astype(np.int64)[rep]
             key = element_keys(element_keys(element_keys(np.full(rep.size, seed_key), doc),
                                             word), token)
             target = np_uniform(key, 0) * total[rep]
             k = (cum[rep] <= target[:, None]).sum(axis=1)
             k = np.where(k < topics, k, last[rep])
             ok = (total[rep] > 0) & (k >= 0)
-            yield pd.DataFrame({
-                "doc_id": doc, "word_id": word.astype(np.int32),
-                "token": token.astype(np.int32),
-                "topic_id": pd.Series(np.where(ok, k, 0), dtype="Int32").mask(~ok)})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc, pa.int64()), pa.array(word.astype(np.int32), pa.int32()),
+                 pa.array(token.astype(np.int32), pa.int32()),
+                 pa.array(np.where(ok, k, 0).astype(np.int32), pa.int32(), mask=~ok)],
+                names=["doc_id", "word_id", "token", "topic_id"])
     return fn
 
 
@@ -193,7 +209,7 @@ def assign_tokens(weights: DataFrame, seed: int = 5, topics: int = TOPICS) -> Da
     """
     rows = weights.select("doc_id", F.col("word_id").cast("int"), F.col("count").cast("long"),
                           "weights")
-    return rows.mapInPandas(_token_batches(seed, topics), _TOKEN_SCHEMA)
+    return rows.mapInArrow(_token_batches(seed, topics), _TOKEN_SCHEMA)
 
 
 def two_part_assign(blocks: DataFrame, docs: DataFrame, topic_rows: DataFrame,
@@ -292,11 +308,14 @@ def init_word_topic_model(blocks: DataFrame, topics: int = 1250) -> DataFrame:
 
 
 def flat_dirichlet(seed: int, key: Column, topics: int = TOPICS) -> Column:
-    """Dirichlet(1, ..., 1) draw: normalised Exponential(1) draws."""
-    e = F.transform(F.sequence(F.lit(0), F.lit(topics - 1)),
-                    lambda t: -F.log(open_uniform(seed, "flat", key, t)))
-    total = F.aggregate(e, F.lit(0.0), lambda a, v: a + v)
-    return F.transform(e, lambda v: v / total)
+    """Dirichlet(1, ..., 1) draw: normalised Exponential(1) draws.
+
+    Unrolled over the topics into plain expressions, which code generation
+    compiles with the total computed once.
+    """
+    e = [-F.log(open_uniform(seed, "flat", key, F.lit(t))) for t in range(topics)]
+    total = sum(e[1:], e[0])
+    return F.array(*[v / total for v in e])
 
 
 def init_doc_topics(blocks: DataFrame, seed: int = 31, topics: int = TOPICS) -> DataFrame:
