@@ -51,7 +51,10 @@ def param_join_apply(data: DataFrame, models: DataFrame, *, datum_cols: Sequence
     pairs = model_join(data, prepared, data_key=data_key, model_key=model_key,
                        strategy=strategy, max_broadcast_rows=max_broadcast_rows,
                        condition=condition)
-    deltas = pairs.select(*datum_cols, F.explode_outer(apply()).alias(DELTA))
+    # the pair function is evaluated in a projection of its own, where code
+    # generation shares repeated subexpressions, and only then exploded
+    deltas = (pairs.select(*datum_cols, apply().alias("__deltas"))
+                   .select(*datum_cols, F.explode_outer("__deltas").alias(DELTA)))
     if combine is None:
         per = deltas.groupBy(*datum_cols).agg(F.collect_list(DELTA).alias("deltas"))
     else:

@@ -118,12 +118,15 @@ def topic_expectations(blocks: DataFrame, docs: DataFrame, topic_rows: DataFrame
             F.col("word_id").alias("__w"), F.col("topic_probs").alias("__tp"))
 
     def word_expectation():
-        # unrolled over the topics so that code generation compiles it and
-        # computes the total once
-        w = [F.get(F.col("doc_probs"), t) * F.get(F.col("__tp"), t) for t in range(topics)]
-        tot = sum(w[1:], w[0])
-        share = F.col("count") / tot
-        return F.when(tot > 0, F.array(F.array(*[v * share for v in w])))
+        # one fold: the total of the weights, then the normalised counts in
+        # its finish step, so the products are formed twice per word and the
+        # total once
+        def weights():
+            return F.zip_with("doc_probs", "__tp", lambda a, b: a * b)
+        return F.aggregate(
+            weights(), F.lit(0.0), lambda acc, v: acc + v,
+            lambda tot: F.when(tot > 0, F.array(F.transform(
+                weights(), lambda v: v / tot * F.col("count")))))
 
     return param_join_apply(
         data, topic_rows, datum_cols=["doc_id", "word_block_id"], data_key="word_id",

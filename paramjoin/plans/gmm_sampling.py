@@ -241,7 +241,8 @@ def gibbs_iterations(points: DataFrame, params: DataFrame, iterations: int = 3,
         .select("point_id", "membership", "data", F.current_timestamp().alias("recorded_at"))
     for it in range(iterations):
         s = seed + 1000 * it
-        imputed = gmm.impute_draw(pts, model, seed=s, d=d).select("point_id", "membership", "data")
+        imputed = (gmm.impute_draw(pts, model, seed=s, d=d)
+                   .select("point_id", "membership", "data").checkpoint(eager=True))
         drawn = gmm.membership_draw(imputed.withColumn("recorded_at", F.current_timestamp()),
                                     model, seed=s + 1, d=d)
         pts = (imputed.join(drawn, "point_id")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paramjoin.operators.latest import latest_one
 from paramjoin.operators.model_join import model_join
 from paramjoin.operators.param_join import DELTA, param_join_apply
-from paramjoin.plans import engine, gmm, linreg
+from paramjoin.plans import engine, gmm, lda, linreg
 from paramjoin.sources.tables import read_table
 from tests.conftest import table_dir
 
@@ -42,15 +42,21 @@ def test_mixture_matches_responsibilities(spark, data_root, folder):
 
 def test_topic_expectations_keep_token_totals(spark, data_root):
     base = table_dir(data_root, "sf0.001")
-    out = engine.topic_expectations(read_table(spark, base, "lda_blocks"),
-                                    read_table(spark, base, "lda_docs"),
-                                    read_table(spark, base, "lda_topic_rows"))
-    rows = out.collect()
-    assert rows
-    for r in rows:
-        assert all(v >= 0 for v in r["result"])
-    total = sum(sum(r["result"]) for r in rows)
-    assert total > 0
+    blocks, docs = read_table(spark, base, "lda_blocks"), read_table(spark, base, "lda_docs")
+    rows_t = read_table(spark, base, "lda_topic_rows")
+    got = {(r["datum_id"], r["block_id"]): r["result"]
+           for r in engine.topic_expectations(blocks, docs, rows_t).collect()}
+    # per block: tokens of the words whose topic weights are not all zero,
+    # from the separate weights job
+    w = lda.word_topic_weights(blocks, docs, rows_t)
+    exp = (w.where(F.aggregate("weights", F.lit(0.0), lambda a, v: a + v) > 0)
+            .groupBy("doc_id", (F.col("word_id") / 100).cast("int").alias("block"))
+            .agg(F.sum("count").alias("n")).collect())
+    assert exp
+    for r in exp:
+        res = got[(r["doc_id"], r["block"])]
+        assert all(v >= 0 for v in res)
+        assert abs(sum(res) - r["n"]) < 1e-6 * max(1, r["n"])
 
 
 def test_strategies_agree_on_built_rows(spark):
