@@ -464,7 +464,7 @@ def mix_posterior_job(spark: SparkSession, base: str) -> DataFrame:
     return mix_posterior(*_gp(spark, base))
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _DISTINCT_POINTS = """
 WITH pts AS (SELECT point_id, any_value(membership) AS membership, any_value(data) AS data

@@ -505,7 +505,7 @@ def gibbs_iterations_job(spark: SparkSession, base: str) -> DataFrame:
     return gibbs_iterations(*_bdt(spark, base), out_dir=out)
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _DISTINCT_BLOCKS = """
 WITH b AS (SELECT doc_id, word_block_id, any_value(words) AS words, any_value(counts) AS counts

@@ -436,7 +436,7 @@ def validate_points_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _USABLE = ("y IS NOT NULL AND x IS NOT NULL "
            "AND list_bool_and(list_transform(x, lambda v: v IS NOT NULL))")

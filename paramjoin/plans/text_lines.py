@@ -137,7 +137,7 @@ def generate_lines_job(spark: SparkSession, base: str, seed: int = 42) -> DataFr
     return lines
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- equivalent SQL (DuckDB)
 
 _LINE_RULE = r"""
 WITH s AS (SELECT file_name, line_no, value, string_split(coalesce(value, ''), '|') AS f FROM lr_lines),
