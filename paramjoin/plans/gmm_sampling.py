@@ -260,38 +260,59 @@ def gibbs_iterations(points: DataFrame, params: DataFrame, iterations: int = 3,
 
 # --------------------------------------------------------------------------- EM fit
 
+def _em_partials(model: list[tuple], d: int):
+    """Per partition: [n, total log-likelihood, sum r_k, sum r_k x, sum r_k x x^T]
+    as one flat array, computed in numpy on Arrow batches."""
+    mus = np.array([m[2] for m in model], dtype=float)
+    precs = np.array([m[3] for m in model], dtype=float)
+    consts = np.array([math.log(m[1]) - 0.5 * (d * math.log(2 * math.pi) + m[4])
+                       for m in model])
+    k = len(model)
+
+    def fn(batches):
+        n, ll = 0.0, 0.0
+        s0, s1, s2 = np.zeros(k), np.zeros((k, d)), np.zeros((k, d, d))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack([np.asarray(v, dtype=float) for v in pdf["data"]])
+            dx = x[:, None, :] - mus[None, :, :]
+            lw = consts[None, :] - 0.5 * np.einsum("mki,kij,mkj->mk", dx, precs, dx)
+            mx = lw.max(axis=1)
+            lse = mx + np.log(np.exp(lw - mx[:, None]).sum(axis=1))
+            r = np.exp(lw - lse[:, None])
+            n += len(x)
+            ll += lse.sum()
+            s0 += r.sum(axis=0)
+            s1 += r.T @ x
+            s2 += np.einsum("mk,mi,mj->kij", r, x, x)
+        flat = np.concatenate([[n, ll], s0, s1.ravel(), s2.ravel()])
+        yield pd.DataFrame({"s": [flat.tolist()]})
+    return fn
+
+
 def _em_stats(points: DataFrame, model: list[tuple], d: int) -> list:
-    """One pass: per component sum of resp, resp * x, resp * x x^T, plus the
-    total log-likelihood. The current model is inlined as constants."""
-    x = [F.get(F.col("data"), i) for i in range(d)]
-    logw = []
-    for _, w, mu, prec, logdet in model:
-        dx = [x[i] - F.lit(mu[i]) for i in range(d)]
-        quad = None
-        for i in range(d):
-            inner = None
-            for j in range(d):
-                t = F.lit(prec[i][j]) * dx[j]
-                inner = t if inner is None else inner + t
-            quad = dx[i] * inner if quad is None else quad + dx[i] * inner
-        logw.append(F.lit(math.log(w) - 0.5 * (d * math.log(2 * math.pi) + logdet)) - 0.5 * quad)
-    names = [f"__lw{k}" for k in range(len(model))]
-    df = points.select(*x, *[lw.alias(n) for lw, n in zip(logw, names)]) \
-        .toDF(*[f"__x{i}" for i in range(d)], *names)
-    mx = F.greatest(*[F.col(n) for n in names]) if len(names) > 1 else F.col(names[0])
-    df = df.withColumn("__mx", mx)
-    lse = F.col("__mx") + F.log(sum((F.exp(F.col(n) - F.col("__mx")) for n in names), F.lit(0.0)))
-    df = df.withColumn("__lse", lse)
-    df = df.select("__lse", *[f"__x{i}" for i in range(d)],
-                   *[F.exp(F.col(n) - F.col("__lse")).alias(f"__r{k}") for k, n in enumerate(names)])
-    aggs = [F.sum("__lse"), F.count(F.lit(1))]
-    for k in range(len(model)):
-        r = F.col(f"__r{k}")
-        aggs.append(F.sum(r))
-        aggs += [F.sum(r * F.col(f"__x{i}")) for i in range(d)]
-        aggs += [F.sum(r * F.col(f"__x{i}") * F.col(f"__x{j}")) for i in range(d)
-                 for j in range(i, d)]
-    return list(df.agg(*aggs).first())
+    """One pass over the points: totals of the E-step statistics.
+
+    Partials are summed position by position in Spark, so only the final
+    vector (size bounded by the model) reaches the driver, and the plan is
+    the same on every pass.
+    """
+    partial = points.mapInPandas(_em_partials(model, d), "s array<double>")
+    totals = (partial.select(F.posexplode("s").alias("i", "v"))
+                     .groupBy("i").agg(F.sum("v").alias("v")).collect())
+    flat = np.zeros(len(totals))
+    for r in totals:
+        flat[r["i"]] = r["v"]
+    k = len(model)
+    s0, s1 = flat[2:2 + k], flat[2 + k:2 + k + k * d].reshape(k, d)
+    s2 = flat[2 + k + k * d:].reshape(k, d, d)
+    out = [flat[1], flat[0]]
+    for j in range(k):
+        out.append(s0[j])
+        out += list(s1[j])
+        out += [s2[j, a, b] for a in range(d) for b in range(a, d)]
+    return out
 
 
 def _prep(rows: list[tuple]) -> list[tuple]:
