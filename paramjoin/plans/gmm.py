@@ -231,9 +231,9 @@ def log_likelihood(points: DataFrame, params: DataFrame, d: int = DIM) -> DataFr
 
 
 def membership_draw(points: DataFrame, params: DataFrame, seed: int = 11,
-                    d: int = DIM) -> DataFrame:
+                    d: int = DIM, prepared: DataFrame | None = None) -> DataFrame:
     """New cluster per point, drawn from its posterior component probabilities."""
-    pp = _per_point(points, params, d)
+    pp = _per_point(points, params, d, prepared)
     resp = F.transform("__l", lambda e: F.exp(e["log_weight"] - F.col("__lse")))
     k = categorical(resp, uniform(seed, "membership", F.col("point_id")))
     return pp.select("point_id", F.col("membership").alias("old_membership"),
@@ -243,11 +243,14 @@ def membership_draw(points: DataFrame, params: DataFrame, seed: int = 11,
 # --------------------------------------------------------------------------- imputation
 
 def _imputed(points: DataFrame, params: DataFrame, d: int = DIM,
-             seed: int | None = None) -> DataFrame:
+             seed: int | None = None, prepared: DataFrame | None = None) -> DataFrame:
     """Points with ``data`` replaced by the conditional mean (or a conditional
-    draw when ``seed`` is given) of their missing coordinates."""
+    draw when ``seed`` is given) of their missing coordinates. ``prepared``:
+    the output of :func:`pattern_models` for ``params``, when reused."""
     cluster_count(params)
-    prepared = pattern_models(params, d).select(
+    if prepared is None:
+        prepared = pattern_models(params, d)
+    prepared = prepared.select(
         F.col("cluster_id").alias("__cl"), F.col("pattern").alias("__pat"),
         F.col("mean").alias("__mu"), F.col("coef").alias("__coef"),
         F.col("chol").alias("__chol"), F.col("imputable").alias("__imp"))
@@ -275,8 +278,10 @@ def impute_mean(points: DataFrame, params: DataFrame, d: int = DIM) -> DataFrame
     return _imputed(points, params, d).select("point_id", "membership", "data", "n_missing")
 
 
-def impute_draw(points: DataFrame, params: DataFrame, seed: int = 13, d: int = DIM) -> DataFrame:
-    return _imputed(points, params, d, seed).select("point_id", "membership", "data", "n_missing")
+def impute_draw(points: DataFrame, params: DataFrame, seed: int = 13, d: int = DIM,
+                prepared: DataFrame | None = None) -> DataFrame:
+    return _imputed(points, params, d, seed, prepared).select("point_id", "membership", "data",
+                                                              "n_missing")
 
 
 def imputed_text(points: DataFrame, params: DataFrame, d: int = DIM) -> DataFrame:

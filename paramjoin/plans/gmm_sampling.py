@@ -241,15 +241,17 @@ def gibbs_iterations(points: DataFrame, params: DataFrame, iterations: int = 3,
         .select("point_id", "membership", "data", F.current_timestamp().alias("recorded_at"))
     for it in range(iterations):
         s = seed + 1000 * it
-        imputed = (gmm.impute_draw(pts, model, seed=s, d=d)
+        prepared = gmm.pattern_models(model, d).persist()
+        imputed = (gmm.impute_draw(pts, model, seed=s, d=d, prepared=prepared)
                    .select("point_id", "membership", "data").checkpoint(eager=True))
         drawn = gmm.membership_draw(imputed.withColumn("recorded_at", F.current_timestamp()),
-                                    model, seed=s + 1, d=d)
+                                    model, seed=s + 1, d=d, prepared=prepared)
         pts = (imputed.join(drawn, "point_id")
                       .select("point_id", F.col("new_membership").alias("membership"), "data",
                               F.current_timestamp().alias("recorded_at"))
                       .where(F.col("membership").isNotNull())
                       .checkpoint(eager=True))
+        prepared.unpersist()
         weights = gmm.mix_posterior(pts, model, seed=s + 2).select("cluster_id", "mix_prob")
         model = model.drop("mix_prob").join(weights, "cluster_id")
         model = mean_posterior(pts, model, seed=s + 3, d=d).drop("n_points")
