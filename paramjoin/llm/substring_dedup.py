@@ -239,10 +239,10 @@ def dedup_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         _shards(length), "id bigint, tie bigint, start int, stop int")
     ranges = copies.unionAll(overlaps).groupBy("id", "tie").agg(
         F.collect_list(F.struct("start", (F.col("stop") + length).alias("stop"))).alias("cut"))
-    whole = docs.select(F.struct("*").alias("row"), order_id(id_col).alias("id"), F.xxhash64(text).alias("tie"),
-                        text.alias("text"))
+    whole = docs.select(F.struct("*").alias("row"), order_id(id_col).alias("id"), F.xxhash64(text).alias("tie"))
     without = F.arrow_udf(_without, "struct<kept:binary,n_removed:bigint,n_spans:bigint>")
-    return whole.join(ranges, ["id", "tie"], "left").select("row", without("text", "cut.start", "cut.stop").alias("bytes"))
+    return whole.join(ranges, ["id", "tie"], "left").select(
+        "row", without(text_bytes(f"row.{text_col}"), "cut.start", "cut.stop").alias("bytes"))
 
 
 def substring_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
