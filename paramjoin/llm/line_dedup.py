@@ -93,9 +93,9 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     holders = suspects.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")) \
         .where("first < last").select("key", "first")
     drops = suspects.join(holders, "key").where("id > first").groupBy("id").agg(F.collect_set("key").alias("drop"))
-    rows = docs.select(F.struct("*").alias("row"), order_id(id_col).alias("id"), text_bytes(text_col).alias("text"))
+    rows = docs.select(F.struct("*").alias("row"), order_id(id_col).alias("id"))
     without = F.arrow_udf(_without, "struct<kept:string,n_lines:bigint,n_dropped:bigint>")
-    return rows.join(drops, "id", "left").select("row", without("text", "drop").alias("lines"))
+    return rows.join(drops, "id", "left").select("row", without(text_bytes(f"row.{text_col}"), "drop").alias("lines"))
 
 
 def line_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
