@@ -170,7 +170,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = docs.select(F.col(id_col), order_id(id_col).alias("id"),
                          F.arrow_udf(printed, "bigint")(text_bytes(text_col)).alias("fingerprint")).checkpoint()
     firsts = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
-    links = firsts.select("fingerprint").mapInArrow(_keyed(golay_errors()), "key bigint, print bigint") \
+    # A fingerprint has about 180 keys, so they are made in as many tasks as a large shuffle has.
+    spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = firsts.select("fingerprint").repartition(spread, "fingerprint").mapInArrow(_keyed(golay_errors()), "key bigint, print bigint") \
         .repartition("key").sortWithinPartitions("key").mapInArrow(_links(max_bits), "a bigint, b bigint").distinct()
     groups = components(links.select(F.col("b").alias("high"), F.col("a").alias("low")))
     groups = firsts.join(groups, firsts["fingerprint"] == groups["node"], "left") \

@@ -38,8 +38,8 @@ SHARD_BYTES = 2 << 20
 #: Texts are hashed together up to this many bytes at a time.
 BLOCK_BYTES = 4 << 20
 
-_SECTION = "least bigint, digest bigint, id bigint, tie bigint, start int, stop int, \
-inner boolean"
+_SECTION = "least bigint, digest bigint, id bigint, tie bigint, start int, stop int, " \
+           "inner boolean, copy boolean"
 
 
 def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
@@ -117,24 +117,66 @@ def _hashes_of(length: int, gram: int):
 
 
 def _suspects(shared, length: int, gram: int):
+    """Sections whose hash may occur again. Of equal ones in a batch all but the first are known copies."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, ties, texts = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_pylist()
+            found = []
             for block in _blocks(texts):
                 number, start, stop, least, inner = sections(texts[block], length, gram)
                 keep = maybe_repeated(shared.value, least)
-                number, start, stop, least = number[keep] + block.start, start[keep], stop[keep], least[keep]
+                number, start, stop = number[keep] + block.start, start[keep], stop[keep]
                 digest = np.array([xxhash.xxh3_64_intdigest(texts[n][a:b + length]) for n, a, b in zip(
                     number.tolist(), start.tolist(), stop.tolist(), strict=True)], np.uint64)
-                yield pa.record_batch([least.view(np.int64), digest.view(np.int64), ids[number], ties[number],
-                                       start.astype(np.int32), stop.astype(np.int32), pa.array(inner[keep])],
-                                      names=["least", "digest", "id", "tie", "start", "stop", "inner"])
+                found.append((least[keep].view(np.int64), digest.view(np.int64), number, start, stop, inner[keep]))
+            if not sum(len(x[0]) for x in found):
+                continue
+            least, digest, number, start, stop, inner = (np.concatenate(x) for x in zip(*found, strict=True))
+            order = np.lexsort((start, ties[number], ids[number], digest, least))
+            copy = np.zeros(len(order), bool)
+            copy[order[1:]] = (least[order][1:] == least[order][:-1]) & (digest[order][1:] == digest[order][:-1])
+            # Copies that follow one another in a text become one range.
+            goes_on = copy[1:] & copy[:-1] & (number[1:] == number[:-1]) & (start[1:] == stop[:-1] + 1)
+            head = np.flatnonzero(np.r_[True, ~goes_on][:len(copy)])
+            last = np.r_[head[1:], len(copy)] - 1
+            yield pa.record_batch([least[head], digest[head], ids[number[head]], ties[number[head]],
+                                   start[head].astype(np.int32), stop[last].astype(np.int32),
+                                   pa.array(inner[head]), pa.array(copy[head])],
+                                  names=["least", "digest", "id", "tie", "start", "stop", "inner", "copy"])
     return run
 
 
-def _cut(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Input sorted by hash, bytes and place. Copies come out as such; first sections only if
+    another one shares their hash or they may repeat themselves. One first section waits for the next batch."""
+    names = ["least", "id", "tie", "start", "stop", "copy"]
+    last = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
+        least, digest = rows["least"].to_numpy(), rows["digest"].to_numpy()
+        if not len(least):
+            continue
+        first = np.r_[True, (least[1:] != least[:-1]) | (digest[1:] != digest[:-1])]
+        firsts = np.flatnonzero(first)
+        near = least[firsts][1:] == least[firsts][:-1]
+        contested = rows["inner"].to_numpy()[firsts] | np.r_[False, near] | np.r_[near, False]
+        done = rows["done"].to_numpy() if last is not None else np.zeros(len(least), bool)
+        out = ~first
+        out[firsts[contested]] = True
+        out &= ~done
+        yield from rows.append_column("copy", pa.array(~first)).filter(pa.array(out)).select(names).to_batches()
+        at = int(firsts[-1])
+        last = rows.slice(at, 1).drop_columns(["done"] if "done" in rows.column_names else []) \
+            .append_column("done", pa.array([bool(done[at] or contested[-1])])).combine_chunks().to_batches()[0]
+
+
+def _texts(column: pa.Array) -> list[bytes]:
+    return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
+
+
+def _cut(texts: list[bytes], starts: pa.Array, stops: pa.Array) -> pa.Array:
     return pa.array([[t[a:b] for a, b in zip(s.as_py(), e.as_py(), strict=True)]
-                     for t, s, e in zip(texts.to_pylist(), starts, stops, strict=True)], pa.list_(pa.binary()))
+                     for t, s, e in zip(texts, starts, stops, strict=True)], pa.list_(pa.binary()))
 
 
 def repeated_starts(parts: list[tuple], length: int) -> Iterator[tuple]:
@@ -186,9 +228,9 @@ def _shards(length: int):
     return run
 
 
-def _without(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+def _without(texts: list[bytes], starts: pa.Array, stops: pa.Array) -> pa.Array:
     kept, removed, spans = [], [], []
-    for text, start, stop in zip(texts.to_pylist(), starts, stops, strict=True):
+    for text, start, stop in zip(texts, starts, stops, strict=True):
         start, out, at, n = start.as_py(), [], 0, 0
         for a, b in sorted(zip(start, stop.as_py(), strict=True)) if start else ():
             if a > at or not n:
@@ -220,29 +262,31 @@ def dedup_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows.mapInArrow(_suspects(shared, length, gram), _SECTION).write.parquet(path)
     found = spark.read.parquet(path)
 
-    place = F.struct("id", "tie", "start", "stop")
-    firsts = found.groupBy("least", "digest").agg(F.min(place).alias("first"), F.count("*").alias("n"),
-                                                      F.max("inner").alias("inner"))
-    copies = found.join(firsts.where("n > 1"), ["least", "digest"]).where(place != F.col("first")) \
-        .select("id", "tie", "start", "stop")
-    shared_hash = firsts.groupBy("least").agg(F.count("*").alias("kinds"), F.max("inner").alias("inner")) \
-        .where("kinds > 1 or inner").select("least")
-    contested = firsts.join(shared_hash, "least").groupBy("first.id", "first.tie").agg(
-        F.collect_list(F.struct("least", F.col("first.start").alias("start"),
-                                (F.col("first.stop") + length).alias("stop"))).alias("cut"))
-    texts = rows.join(contested, ["id", "tie"]).dropDuplicates(["id", "tie"])
-    parts = texts.select("id", "tie", F.explode(F.arrays_zip(
+    span = ["id", "tie", "start", "stop"]
+    classes = found.where("not copy").drop("copy").repartition("least") \
+        .sortWithinPartitions("least", "digest", *span).mapInArrow(
+            _classes, "least bigint, id bigint, tie bigint, start int, stop int, copy boolean")
+    contested = classes.where("not copy").groupBy("id", "tie").agg(
+        F.collect_list(F.struct("least", "start", (F.col("stop") + length).alias("stop"))).alias("cut"))
+
+    # Both joins below take whole rows, so that Spark shuffles the documents once and reads that shuffle twice.
+    def cut(row: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+        return _cut(_texts(row.field(text_col)), starts, stops)
+
+    def without(row: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+        return _without(_texts(row.field(text_col)), starts, stops)
+
+    whole = docs.select(F.struct("*").alias("row"), order_id(id_col).alias("id"), F.xxhash64(text).alias("tie"))
+    parts = whole.join(contested, ["id", "tie"]).dropDuplicates(["id", "tie"]).select("id", "tie", F.explode(F.arrays_zip(
         F.col("cut.least").alias("least"), F.col("cut.start").alias("start"),
-        F.arrow_udf(_cut, "array<binary>")("text", "cut.start", "cut.stop").alias("bytes"))).alias("part")) \
+        F.arrow_udf(cut, "array<binary>")("row", "cut.start", "cut.stop").alias("bytes"))).alias("part")) \
         .select("part.least", "id", "tie", "part.start", "part.bytes")
     overlaps = parts.repartition("least").sortWithinPartitions("least").mapInArrow(
         _shards(length), "id bigint, tie bigint, start int, stop int")
-    ranges = copies.unionAll(overlaps).groupBy("id", "tie").agg(
-        F.collect_list(F.struct("start", (F.col("stop") + length).alias("stop"))).alias("cut"))
-    whole = docs.select(F.struct("*").alias("row"), order_id(id_col).alias("id"), F.xxhash64(text).alias("tie"))
-    without = F.arrow_udf(_without, "struct<kept:binary,n_removed:bigint,n_spans:bigint>")
-    return whole.join(ranges, ["id", "tie"], "left").select(
-        "row", without(text_bytes(f"row.{text_col}"), "cut.start", "cut.stop").alias("bytes"))
+    ranges = found.where("copy").select(span).unionAll(classes.where("copy").select(span)).unionAll(overlaps) \
+        .groupBy("id", "tie").agg(F.collect_list(F.struct("start", (F.col("stop") + length).alias("stop"))).alias("cut"))
+    return whole.join(ranges, ["id", "tie"], "left").select("row", F.arrow_udf(
+        without, "struct<kept:binary,n_removed:bigint,n_spans:bigint>")("row", "cut.start", "cut.stop").alias("bytes"))
 
 
 def substring_dedup_report(spark: SparkSession, folder: str) -> DataFrame:
