@@ -152,7 +152,8 @@ def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["least", "id", "tie", "start", "stop", "copy"]
     last = None
     for batch in batches:
-        rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
+        rows = pa.Table.from_batches([batch]).append_column("done", pa.array(np.zeros(batch.num_rows, bool)))
+        rows = (pa.concat_tables([last, rows]) if last else rows).combine_chunks()
         least, digest = rows["least"].to_numpy(), rows["digest"].to_numpy()
         if not len(least):
             continue
@@ -160,14 +161,13 @@ def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         firsts = np.flatnonzero(first)
         near = least[firsts][1:] == least[firsts][:-1]
         contested = rows["inner"].to_numpy()[firsts] | np.r_[False, near] | np.r_[near, False]
-        done = rows["done"].to_numpy() if last is not None else np.zeros(len(least), bool)
+        done = rows["done"].to_numpy()
         out = ~first
         out[firsts[contested]] = True
         out &= ~done
         yield from rows.append_column("copy", pa.array(~first)).filter(pa.array(out)).select(names).to_batches()
         at = int(firsts[-1])
-        last = rows.slice(at, 1).drop_columns(["done"] if "done" in rows.column_names else []) \
-            .append_column("done", pa.array([bool(done[at] or contested[-1])])).combine_chunks().to_batches()[0]
+        last = rows.slice(at, 1).drop_columns(["done"]).append_column("done", pa.array([bool(done[at] or contested[-1])]))
 
 
 def _texts(column: pa.Array) -> list[bytes]:

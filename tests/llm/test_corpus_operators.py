@@ -9,6 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -154,6 +155,16 @@ def test_repeated_strings_go(documents, length, gram):
         == without_repeats(rows, length)
 
 
+def test_sections_settle_alike_in_batches_of_any_size():
+    pick = np.random.default_rng(11)
+    rows = sorted({tuple(r) for r in pick.integers(0, 4, (300, 6)).tolist()})
+    table = pa.table({n: pa.array([r[i] for r in rows], pa.int64()) for i, n in enumerate(
+        ["least", "digest", "id", "tie", "start", "stop"])}).append_column("inner", pa.array([r[0] == 3 for r in rows]))
+    settle = lambda size: [r for b in substring_dedup._classes(table.to_batches(size)) for r in b.to_pylist()]
+    key = lambda r: sorted(map(str, r))
+    assert len(settle(1000)) > 100 and all(key(settle(n)) == key(settle(1000)) for n in (1, 2, 7, 50))
+
+
 # Language
 
 def test_language_of_held_out_texts(spark):
