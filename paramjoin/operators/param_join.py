@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paramjoin.operators.model_join import DEFAULT_MAX_BROADCAST_ROWS, model_join
+from paramjoin.session import checkpoint_root
 
 DELTA = "delta"
 
@@ -47,8 +48,11 @@ def param_join_apply(data: DataFrame, models: DataFrame, *, datum_cols: Sequence
     ``apply`` is called with no arguments and returns a column over the
     joined pair row; data and model column names must not overlap.
     """
-    prepared = prepare(models) if prepare is not None else models
-    pairs = model_join(data, prepared, data_key=data_key, model_key=model_key,
+    if prepare is not None:
+        # stored once: the size check and the join below both read the stored rows
+        checkpoint_root(models.sparkSession)
+        models = prepare(models).checkpoint()
+    pairs = model_join(data, models, data_key=data_key, model_key=model_key,
                        strategy=strategy, max_broadcast_rows=max_broadcast_rows,
                        condition=condition)
     # the pair function is evaluated in a projection of its own, where code

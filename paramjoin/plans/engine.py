@@ -35,9 +35,7 @@ def regression_gradients(points: DataFrame, params: DataFrame) -> DataFrame:
     data = linreg.usable_points(latest_one(points, ["sample_id"], "ingested_at")) \
         .select("sample_id", "segment", "x", "y")
     models = linreg.model_side(params)
-    width = linreg.model_width(models)
-    if width is None:
-        width = models.agg(F.max(F.size("theta"))).first()[0] or 0
+    width = linreg.longest_model(models)
     return param_join_apply(
         data, models, datum_cols=["sample_id"], data_key="segment", model_key="model_segment",
         condition=F.size("theta") >= F.size("x"),

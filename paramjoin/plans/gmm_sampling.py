@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paramjoin.functions.random import (element_keys, np_gamma, np_normal, row_key,
+from paramjoin.functions.random import (categorical, uniform, element_keys, np_gamma, np_normal, row_key,
                                         standard_normal)
 from paramjoin.operators.model_join import DEFAULT_MAX_BROADCAST_ROWS, bounded_count
 from paramjoin.plans import gmm
@@ -30,6 +30,8 @@ from paramjoin.sources.tables import read_table
 
 DIM = gmm.DIM
 DRAWS_PER_TASK_ROW = 50_000
+#: Weight of the prior mean, in points.
+KAPPA0 = 0.01
 MODEL_SCHEMA = "cluster_id int, mix_prob double, mean array<double>, cov array<array<double>>"
 
 
@@ -182,7 +184,7 @@ def _mean_post_batches(seed: int, kappa0: float):
     return fn
 
 
-def mean_posterior(points: DataFrame, params: DataFrame, seed: int = 47, kappa0: float = 0.01,
+def mean_posterior(points: DataFrame, params: DataFrame, seed: int = 47, kappa0: float = KAPPA0,
                    d: int = DIM) -> DataFrame:
     """New mean per component from N(n xbar / (n + k0), cov / (n + k0)).
 
@@ -194,14 +196,18 @@ def mean_posterior(points: DataFrame, params: DataFrame, seed: int = 47, kappa0:
                           MODEL_SCHEMA + ", n_points bigint")
 
 
-def _cov_post_batches(seed: int, dof0: float, d: int):
+def _cov_post_batches(seed: int, dof0: float, d: int, kappa0: float | None):
     def fn(batches):
         for pdf in batches:
             if pdf.empty:
                 continue
             psi = np.stack([np.eye(d) + np.array([list(v) for v in s], dtype=float)
                             for s in pdf["scatter"]])
-            dof = dof0 + pdf["n"].to_numpy(dtype=float)
+            n = pdf["n"].to_numpy(dtype=float)
+            if kappa0 is not None:
+                xbar = np.stack([np.asarray(v, dtype=float) for v in pdf["xbar"]])
+                psi += (kappa0 * n / (kappa0 + n))[:, None, None] * xbar[:, :, None] * xbar[:, None, :]
+            dof = dof0 + n
             keys = element_keys(np.full(len(pdf), seed, dtype=np.uint64),
                                 pdf["cluster_id"].to_numpy().astype(np.uint64))
             w = np_inverse_wishart(psi, dof, keys)
@@ -211,14 +217,17 @@ def _cov_post_batches(seed: int, dof0: float, d: int):
     return fn
 
 
-def cov_posterior(points: DataFrame, params: DataFrame, seed: int = 53, d: int = DIM) -> DataFrame:
+def cov_posterior(points: DataFrame, params: DataFrame, seed: int = 53, d: int = DIM,
+                  kappa0: float | None = None) -> DataFrame:
     """New covariance per component from inverse-Wishart(I + S, D + 2 + n).
 
     S is the scatter of the component's complete assigned points about their
-    mean; the prior is inverse-Wishart(I, D + 2).
+    mean; the prior is inverse-Wishart(I, D + 2). With ``kappa0`` the mean is
+    integrated out under its prior N(0, cov / k0), which adds
+    k0 n / (k0 + n) xbar xbar^T: the draw to make before one of the mean.
     """
     st = _assigned_stats(points, params, d)
-    return st.mapInPandas(_cov_post_batches(seed, float(d + 2), d),
+    return st.mapInPandas(_cov_post_batches(seed, float(d + 2), d, kappa0),
                           MODEL_SCHEMA + ", n_points bigint")
 
 
@@ -228,34 +237,35 @@ def gibbs_iterations(points: DataFrame, params: DataFrame, iterations: int = 3,
                      seed: int = 59, d: int = DIM) -> tuple[DataFrame, DataFrame]:
     """Repeated sampling sweeps; returns (final model, final points).
 
-    One sweep: impute missing coordinates by conditional draws under each
-    point's current component, redraw memberships from the posterior given
-    the completed points, then redraw weights, means and covariances. The
-    points of every sweep are checkpointed to the shared checkpoint folder,
-    which cuts the lineage and survives executor loss; the model (one row per
-    component) is checkpointed likewise.
+    One sweep: redraw every point's membership from its observed coordinates,
+    fill its missing ones by conditional draws under the new component, then
+    redraw weights, covariances and means. The observed data stay beside the
+    completed ones, so every sweep fills the same gaps anew. A point without
+    any observed coordinate takes a membership by the mixing weights and stays
+    unfilled; it counts for the weights only. Completed points and the model
+    are checkpointed to the shared folder in every sweep, which cuts the
+    lineage and survives executor loss.
     """
     checkpoint_root(points.sparkSession)
     model = params.select("cluster_id", "mix_prob", "mean", "cov")
-    pts = gmm.distinct_points(points, d).where(F.col("membership").isNotNull()) \
-        .select("point_id", "membership", "data", F.current_timestamp().alias("recorded_at"))
+    observed = gmm.distinct_points(points, d).select("point_id", "membership", "data").checkpoint(eager=True)
+    pts = observed
     for it in range(iterations):
         s = seed + 1000 * it
         prepared = gmm.pattern_models(model, d).persist()
-        imputed = (gmm.impute_draw(pts, model, seed=s, d=d, prepared=prepared)
-                   .select("point_id", "membership", "data").checkpoint(eager=True))
-        drawn = gmm.membership_draw(imputed.withColumn("recorded_at", F.current_timestamp()),
-                                    model, seed=s + 1, d=d, prepared=prepared)
-        pts = (imputed.join(drawn, "point_id")
-                      .select("point_id", F.col("new_membership").alias("membership"), "data",
-                              F.current_timestamp().alias("recorded_at"))
-                      .where(F.col("membership").isNotNull())
-                      .checkpoint(eager=True))
+        drawn = gmm.membership_draw(observed, model, seed=s + 1, d=d, prepared=prepared)
+        prior = model.agg(F.sort_array(F.collect_list(F.struct("cluster_id", "mix_prob"))).alias("__prior"))
+        pick = categorical(F.transform("__prior", lambda c: c["mix_prob"]), uniform(s, "prior", F.col("point_id")))
+        assigned = (observed.drop("membership").join(drawn, "point_id", "left").crossJoin(F.broadcast(prior))
+                            .select("point_id", "data", F.coalesce(
+                                "new_membership", F.get("__prior", pick)["cluster_id"]).alias("membership")))
+        pts = (gmm.impute_draw(assigned, model, seed=s, d=d, prepared=prepared)
+                  .select("point_id", "membership", "data").checkpoint(eager=True))
         prepared.unpersist()
         weights = gmm.mix_posterior(pts, model, seed=s + 2).select("cluster_id", "mix_prob")
         model = model.drop("mix_prob").join(weights, "cluster_id")
-        model = mean_posterior(pts, model, seed=s + 3, d=d).drop("n_points")
-        model = cov_posterior(pts, model, seed=s + 4, d=d).drop("n_points")
+        model = cov_posterior(pts, model, seed=s + 4, d=d, kappa0=KAPPA0).drop("n_points")
+        model = mean_posterior(pts, model, seed=s + 3, d=d, kappa0=KAPPA0).drop("n_points")
         model = model.select("cluster_id", "mix_prob", "mean", "cov").checkpoint(eager=True)
     return model, pts
 

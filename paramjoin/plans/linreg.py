@@ -61,6 +61,11 @@ def model_width(models: DataFrame, limit: int = DEFAULT_MAX_BROADCAST_ROWS) -> i
     return int(w or 0)
 
 
+def longest_model(models: DataFrame) -> int:
+    """Longest weight vector of a model table of any size."""
+    return int(models.agg(F.max(F.size("theta"))).first()[0] or 0)
+
+
 def segment_pairs(points: DataFrame, params: DataFrame, strategy: str = "auto") -> DataFrame:
     """Usable (point row, model) pairs on equal segment, with ``r`` added."""
     return _pairs_and_width(points, params, strategy)[0]
@@ -79,8 +84,7 @@ def _pairs_and_width(points, params, strategy="auto"):
                        condition=F.size("theta") >= F.size("x"),
                        broadcastable=width is not None)
     if width is None:
-        shuffle_width = models.agg(F.max(F.size("theta"))).first()[0] or 0
-        return pairs.withColumn("r", dot_prefix("theta", "x") - F.col("y")), int(shuffle_width)
+        return pairs.withColumn("r", dot_prefix("theta", "x") - F.col("y")), longest_model(models)
     return pairs.withColumn("r", dot_prefix("theta", "x", width) - F.col("y")), width
 
 
@@ -139,7 +143,7 @@ def segment_gradient(points: DataFrame, params: DataFrame, strategy: str = "auto
                              total.alias("gradient"))
     pts = pts.withColumn("__rid", F.monotonically_increasing_id())
     pairs = segment_pairs(pts, params, "shuffle" if not small else strategy)
-    width = model_width(models) or 0
+    width = longest_model(models)
     grouped = (pairs.withColumn("__g", scale("x", F.col("r")))
                     .groupBy("__rid", "sample_id", "segment")
                     .agg(F.count(F.lit(1)).cast("int").alias("n_models"),
@@ -267,11 +271,11 @@ def gradient_descent(points: DataFrame, params: DataFrame, steps: int = DEFAULT_
             pairs = pairs.withColumn("r", dot_prefix("theta", "x", width) - F.col("y"))
             sums = (pairs.withColumn("__g", scale("x", F.col("r")))
                          .groupBy("model_id")
-                         .agg(F.count(F.lit(1)).alias("__n"),
-                              *elementwise_sum_aggs("__g", width))).collect()
+                         .agg(F.count(F.lit(1)).alias("__n"), *elementwise_sum_aggs("__g", width))
+                         .select("model_id", "__n", assemble_sum(width, F.lit(width)).alias("g"))).collect()
             for row in sums:
                 seg, th = state[row["model_id"]]
-                g = np.array([row[f"__s{i}"] or 0.0 for i in range(len(th))])
+                g = np.array(row["g"][:len(th)])
                 state[row["model_id"]] = (seg, th - rate * (1.0 / row["__n"]) * g)
     finally:
         pts.unpersist()

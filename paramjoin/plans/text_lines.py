@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paramjoin.functions.arrays import dot_prefix, mode_length, no_null_elements, scale
+from paramjoin.functions.arrays import (assemble_sum, dot_prefix, elementwise_sum_aggs, mode_length,
+                                        no_null_elements, scale)
 from paramjoin.operators.model_join import model_join
 from paramjoin.operators.seeding import dense_index
 from paramjoin.session import job_dir
@@ -66,10 +67,10 @@ def one_step_fit(lines: DataFrame, d: int = DEFAULT_FEATURES) -> DataFrame:
     """One full-batch gradient step of size 1 from zero weights on mean squared
     loss: w_j = mean(y * x_j). One aggregate over the parsed lines."""
     pts = parse_lines(lines, d).where(F.col("reason").isNull())
-    sums = pts.agg(F.count(F.lit(1)).alias("n"),
-                   *[F.sum(F.col("y") * F.get(F.col("x"), j)).alias(f"s{j}") for j in range(d)])
-    w = F.array(*[F.col(f"s{j}") / F.col("n") for j in range(d)])
-    return sums.where(F.col("n") > 0).select(F.posexplode(w).alias("j", "w")) \
+    sums = (pts.withColumn("__g", scale("x", "y")).groupBy(F.lit(1))
+               .agg(F.count(F.lit(1)).alias("n"), *elementwise_sum_aggs("__g", d)))
+    w = F.transform(assemble_sum(d, F.lit(d)), lambda s: s / F.col("n"))
+    return sums.select(F.posexplode(w).alias("j", "w")) \
                .select(F.col("j").cast("int"), "w")
 
 

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from paramjoin.functions.random import uniform
 from paramjoin.operators.quarantine import first_failure
 
-# plain ASCII decimal number: sign, digits, optional fraction, optional exponent
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-ID_PATTERN = r"^[0-9]+$"
+# plain ASCII decimal number: sign, digits, optional fraction, optional exponent.
+# \z, unlike $, does not match before a line ending, so "1.5\r" is no number.
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+ID_PATTERN = r"^[0-9]+\z"
 DEFAULT_FEATURES = 16
 
 
@@ -50,9 +51,9 @@ def parse_lines(lines: DataFrame, d: int = DEFAULT_FEATURES, value_col: str = "v
     ])
     valid = reason.isNull()
     out = (df.withColumn("reason", reason)
-             .withColumn("id", F.when(valid, f1.cast("long")))
-             .withColumn("x", F.when(valid, F.transform("__t", lambda t: F.trim(t).cast("double"))))
-             .withColumn("y", F.when(valid, F.trim(f3).cast("double")))
+             .withColumn("id", F.when(valid, f1.try_cast("long")))
+             .withColumn("x", F.when(valid, F.transform("__t", lambda t: F.trim(t).try_cast("double"))))
+             .withColumn("y", F.when(valid, F.trim(f3).try_cast("double")))
              .drop("__f", "__t"))
     return out
 
