@@ -18,6 +18,10 @@ block for topics, else NULL) and the result vector.
 
 from __future__ import annotations
 
+from itertools import product
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +32,8 @@ from paramjoin.operators.param_join import DELTA, param_join_apply
 from paramjoin.plans import gmm, lda, linreg
 from paramjoin.sources.tables import read_table
 
-RESULT_COLS = ["workload", "datum_id", "block_id", "result"]
+#: Here a component is prepared for every pattern of missing coordinates, 2^d in all.
+MAX_PATTERN_WIDTH = 12
 
 
 def regression_gradients(points: DataFrame, params: DataFrame) -> DataFrame:
@@ -47,14 +52,30 @@ def regression_gradients(points: DataFrame, params: DataFrame) -> DataFrame:
             assemble_sum(width, "__len").alias("result")))
 
 
+def _pattern_models(d: int):
+    """Per component and pattern of missing coordinates: the precision of the
+    observed ones, with zeros elsewhere, and the log of weight and norm."""
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for r in pdf.itertuples(index=False):
+                cov = np.array([list(row) for row in r.cov], float)
+                for seen in map(np.array, product([False, True], repeat=d)):
+                    if seen.any() and r.mix_prob and r.mix_prob > 0:
+                        own = cov[np.ix_(seen, seen)]
+                        prec = np.zeros((d, d))
+                        prec[np.ix_(seen, seen)] = np.linalg.inv(own)
+                        const = np.log(r.mix_prob) - 0.5 * (seen.sum() * gmm.LOG_2PI + np.linalg.slogdet(own)[1])
+                        out.append((r.cluster_id, "".join("01"[not s] for s in seen), r.mean, prec.ravel(), const))
+            yield pd.DataFrame(out, columns=["__cl", "__pat", "__mu", "__prec", "__const"])
+    return run
+
+
 def _mixture_prepare(d: int):
-    def prepare(params: DataFrame) -> DataFrame:
-        gmm.cluster_count(params)
-        return gmm.pattern_models(params, d).where(F.col("pattern") != "1" * d).select(
-            F.col("cluster_id").alias("__cl"), F.col("pattern").alias("__pat"),
-            F.col("mean").alias("__mu"), F.col("prec").alias("__prec"),
-            F.col("const").alias("__const"))
-    return prepare
+    if d > MAX_PATTERN_WIDTH:
+        raise ValueError(f"models per pattern need up to {MAX_PATTERN_WIDTH} dimensions; gmm.responsibilities takes any")
+    return lambda params: params.mapInPandas(
+        _pattern_models(d), "__cl int, __pat string, __mu array<double>, __prec array<double>, __const double")
 
 
 def _log_weight(d: int):

@@ -1,40 +1,43 @@
 """Gaussian-mixture jobs: model preparation, imputation, densities,
 responsibilities, membership draws, sufficient statistics and updates.
 
-A coordinate of a point is missing when it is NULL or exactly 0.0. Every
-computation that depends on which coordinates are missing goes through the
-point's *pattern*, a D-character string with '1' at missing positions.
-
-Preparation happens once per (cluster, pattern) on the small model table, in
-numpy: the inverse and log-determinant of the observed block, the
-conditional-mean coefficients S[m,o] S[o,o]^-1 and the Cholesky factor of
-the conditional covariance, each embedded in a D x D matrix with zeros
-elsewhere. Points then meet these prepared models by a broadcast equi-join
-on the pattern (and cluster), and all per-point arithmetic is an unrolled
-column expression compiled by whole-stage code generation; no Python runs
-per point. Points are de-duplicated by point_id (repeats are exact copies),
-which is the one shuffle of the data.
+A coordinate of a point is missing when it is NULL or exactly 0.0.
+
+Points meet the mixture inside their own task, on Arrow batches: the models
+are broadcast in blocks of bounded size, and the points of a batch that miss
+the same coordinates share one factorisation per component. So any number of
+dimensions works, and only patterns that occur are ever prepared. Points are
+de-duplicated by point_id (repeats are exact copies), which is the one shuffle
+of the data.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import reduce
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paramjoin.functions.arrays import format_vector
-from paramjoin.functions.random import (categorical, dirichlet_draw, row_key,
-                                        standard_normal, uniform)
-from paramjoin.operators.model_join import DEFAULT_MAX_BROADCAST_ROWS, bounded_count
+from paramjoin.functions.random import categorical, dirichlet_draw, element_keys, np_normal, row_key, uniform
 from paramjoin.operators.quarantine import first_failure, write_split
 from paramjoin.session import job_dir
 from paramjoin.sources.tables import read_table
 
 DIM = 6
-MAX_ENUMERATED_DIM = 12
+#: Models reach the tasks in blocks of at most this many bytes.
+MODEL_BLOCK_BYTES = 16 << 20
+#: Scores leave a task in batches of at most this many (point, component) pairs.
+SCORED_PAIRS = 1 << 16
 LOG_2PI = math.log(2.0 * math.pi)
 
 
@@ -85,7 +88,7 @@ def _prepare_batches(batches):
                 raise ValueError(f"cluster {rec.cluster_id}: covariance is singular")
             inv = np.linalg.inv(s)
             out.append((rec.cluster_id, rec.mix_prob, rec.mean, cov,
-                        [row.tolist() for row in inv], float(sign * math.exp(logdet))))
+                        [row.tolist() for row in inv], float(np.linalg.det(s))))
         yield pd.DataFrame(out, columns=["cluster_id", "mix_prob", "mean", "cov", "inv_cov",
                                          "determinant"])
 
@@ -96,192 +99,201 @@ def prepare_models(params: DataFrame) -> DataFrame:
     return params.mapInPandas(_prepare_batches, _PREP_SCHEMA)
 
 
-def _patterns(d: int) -> list[str]:
-    return ["".join("1" if (m >> i) & 1 else "0" for i in range(d)) for m in range(1 << d)]
-
-
-def _pattern_batches(d: int):
-    pats = _patterns(d)
-
-    def fn(batches):
-        for pdf in batches:
-            out = []
-            for rec in pdf.itertuples(index=False):
-                mu = np.asarray(rec.mean, dtype=float)
-                s = np.array([list(r) for r in rec.cov], dtype=float)
-                logmix = math.log(rec.mix_prob) if rec.mix_prob and rec.mix_prob > 0 else -math.inf
-                for pat in pats:
-                    miss = np.array([c == "1" for c in pat])
-                    obs = ~miss
-                    no, nm = int(obs.sum()), int(miss.sum())
-                    prec = np.zeros((d, d))
-                    coef = np.zeros((d, d))
-                    chol = np.zeros((d, d))
-                    const = float("nan")
-                    if no > 0:
-                        soo = s[np.ix_(obs, obs)]
-                        inv = np.linalg.inv(soo)
-                        _, logdet = np.linalg.slogdet(soo)
-                        prec[np.ix_(obs, obs)] = inv
-                        const = logmix - 0.5 * (no * LOG_2PI + logdet)
-                        if nm > 0:
-                            a = np.linalg.solve(soo, s[np.ix_(obs, miss)]).T
-                            coef[np.ix_(miss, obs)] = a
-                            cc = s[np.ix_(miss, miss)] - a @ s[np.ix_(obs, miss)]
-                            chol[np.ix_(miss, miss)] = np.linalg.cholesky(0.5 * (cc + cc.T))
-                    out.append((int(rec.cluster_id), pat, mu.tolist(), prec.ravel().tolist(),
-                                const, coef.ravel().tolist(), chol.ravel().tolist(),
-                                0 < nm < d))
-            yield pd.DataFrame(out, columns=["cluster_id", "pattern", "mean", "prec", "const",
-                                             "coef", "chol", "imputable"])
-    return fn
-
-
-_PATTERN_SCHEMA = ("cluster_id int, pattern string, mean array<double>, prec array<double>, "
-                   "const double, coef array<double>, chol array<double>, imputable boolean")
-
-
-def pattern_models(params: DataFrame, d: int = DIM) -> DataFrame:
-    """Prepared matrices per (cluster, missing pattern), all 2^d patterns."""
-    if d > MAX_ENUMERATED_DIM:
-        raise ValueError(f"pattern enumeration supports up to {MAX_ENUMERATED_DIM} dimensions")
-    return params.mapInPandas(_pattern_batches(d), _PATTERN_SCHEMA)
-
-
-def cluster_count(params: DataFrame) -> int:
-    n = bounded_count(params, DEFAULT_MAX_BROADCAST_ROWS)
-    if n is None:
-        raise ValueError("mixture model table is too large to broadcast")
-    return n
+# --------------------------------------------------------------------------- models in tasks
 
+class ModelBlock(NamedTuple):
+    """Some components of a mixture, by cluster id."""
+    ids: np.ndarray
+    log_mix: np.ndarray
+    means: np.ndarray
+    covs: np.ndarray
 
-# --------------------------------------------------------------------------- scoring
 
-def _pair_scores(points: DataFrame, params: DataFrame, d: int = DIM,
-                 prepared: DataFrame | None = None) -> DataFrame:
-    """One row per (point, cluster) with ``log_weight``.
+def model_blocks(params: DataFrame, d: int = DIM, block_bytes: int = MODEL_BLOCK_BYTES) -> list[Broadcast]:
+    """The mixture in blocks of bounded size, each broadcast on its own.
 
-    Points (one per point_id, not all missing) meet the prepared models of
-    their pattern by a broadcast equi-join; each pair's quadratic form is a
-    d x d unrolled expression.
+    The driver holds one block at a time, so neither the number of components
+    nor their width is limited; points meet the blocks one after the other.
     """
-    cluster_count(params)
-    if prepared is None:
-        prepared = pattern_models(params, d)
-    prepared = (prepared.where(F.col("pattern") != "1" * d)
-                .select("cluster_id", F.col("pattern").alias("__pat"), F.col("mean").alias("__mu"),
-                        F.col("prec").alias("__prec"), F.col("const").alias("__const")))
-    pts = distinct_points(points, d).where(F.col("n_missing") < d)
-    pairs = pts.join(F.broadcast(prepared), pts["pattern"] == prepared["__pat"])
-    x = [F.coalesce(F.get(F.col("data"), i), F.lit(0.0)) for i in range(d)]
-    dx = [x[i] - F.get(F.col("__mu"), i) for i in range(d)]
-    quad = None
-    for i in range(d):
-        inner = None
-        for j in range(d):
-            t = F.get(F.col("__prec"), i * d + j) * dx[j]
-            inner = t if inner is None else inner + t
-        term = dx[i] * inner
-        quad = term if quad is None else quad + term
-    return pairs.select("point_id", "membership", "cluster_id",
-                        (F.lit(d) - F.col("n_missing")).cast("int").alias("n_observed"),
-                        (F.col("__const") - F.lit(0.5) * quad).alias("log_weight"))
-
-
-def _per_point(points: DataFrame, params: DataFrame, d: int = DIM,
-               prepared: DataFrame | None = None) -> DataFrame:
-    """Per point: sorted (cluster_id, log_weight) list and its log-sum-exp.
-
-    The pairs are still hash-partitioned by point_id from the de-duplication,
-    so this aggregate adds no shuffle.
+    sc = params.sparkSession.sparkContext
+    rows = params.select("cluster_id", "mix_prob", "mean", "cov").toLocalIterator()
+    blocks = []
+    while part := list(islice(rows, max(1, block_bytes // (8 * d * (d + 2))))):
+        part.sort(key=lambda r: r["cluster_id"])
+        for r in part:
+            if np.shape(r["mean"]) != (d,) or np.shape(r["cov"]) != (d, d):
+                raise ValueError(f"cluster {r['cluster_id']}: mean and covariance must have {d} dimensions")
+        mix = np.array([r["mix_prob"] or 0.0 for r in part])
+        blocks.append(sc.broadcast(ModelBlock(
+            np.array([r["cluster_id"] for r in part]), np.log(mix, where=mix > 0, out=np.full(len(mix), -np.inf)),
+            np.array([r["mean"] for r in part], float), np.array([r["cov"] for r in part], float))))
+    return blocks
+
+
+def _matrix(data: pa.Array, d: int) -> np.ndarray:
+    """Points as rows; a missing coordinate is 0."""
+    return data.flatten().fill_null(0.0).to_numpy(zero_copy_only=False).reshape(-1, d)
+
+
+def _alike(keys: np.ndarray) -> list[np.ndarray]:
+    """Row numbers of each group of equal rows."""
+    of = np.unique(keys, axis=0, return_inverse=True)[1].ravel()
+    return np.split(np.argsort(of, kind="stable"), np.cumsum(np.bincount(of))[:-1])
+
+
+def log_weights(models: ModelBlock, x: np.ndarray) -> np.ndarray:
+    """Log of weight times density at the observed coordinates, per point and component.
+
+    Points with the same coordinates missing share one factorisation.
     """
-    pairs = _pair_scores(points, params, d, prepared)
-    agg = (pairs.groupBy("point_id")
-                .agg(F.first("membership").alias("membership"),
-                     F.first("n_observed").alias("n_observed"),
-                     F.max("log_weight").alias("__mx"),
-                     F.sort_array(F.collect_list(F.struct("cluster_id", "log_weight")))
-                      .alias("__l")))
-    sumexp = F.aggregate("__l", F.lit(0.0),
-                         lambda acc, e: acc + F.exp(e["log_weight"] - F.col("__mx")))
-    return agg.withColumn("__lse", F.col("__mx") + F.log(sumexp))
+    out = np.empty((len(x), len(models.ids)))
+    for rows in _alike(np.packbits(x != 0, axis=1)):
+        seen = x[rows[0]] != 0
+        factor = np.linalg.cholesky(models.covs[:, seen][:, :, seen])
+        away = x[rows][:, seen].T - models.means[:, seen, None]
+        const = models.log_mix - 0.5 * seen.sum() * LOG_2PI - np.log(np.diagonal(factor, axis1=1, axis2=2)).sum(axis=1)
+        out[rows] = (const[:, None] - 0.5 * (np.linalg.solve(factor, away) ** 2).sum(axis=1)).T
+    return out
+
+
+def conditional_fill(mean: np.ndarray, cov: np.ndarray, x: np.ndarray, keys: np.ndarray | None) -> np.ndarray:
+    """Points with the same coordinates missing, filled by conditional means, or by draws given keys."""
+    gone = x[0] == 0
+    if gone.all() or not gone.any():
+        return x
+    slope = np.linalg.solve(cov[~gone][:, ~gone], cov[~gone][:, gone])
+    filled = mean[gone] + (x[:, ~gone] - mean[~gone]) @ slope
+    if keys is not None:
+        rest = cov[gone][:, gone] - cov[gone][:, ~gone] @ slope
+        z = np_normal(element_keys(keys[:, None], np.flatnonzero(gone)[None, :]), 0)
+        filled += z @ np.linalg.cholesky((rest + rest.T) / 2).T
+    x[:, gone] = filled
+    return x
+
+
+# --------------------------------------------------------------------------- scoring
+
+def _scorer(block: Broadcast):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models = block.value
+        k, d = models.means.shape
+        step = max(1, SCORED_PAIRS // k)
+        for batch in batches:
+            for at in range(0, batch.num_rows, step):
+                part = batch.slice(at, step)
+                weights = log_weights(models, _matrix(part["data"], d))
+                pairs = pa.StructArray.from_arrays(
+                    [pa.array(np.tile(models.ids, len(weights)), pa.int32()), pa.array(weights.ravel())],
+                    ["cluster_id", "log_weight"])
+                offsets = pa.array(np.arange(len(weights) + 1) * k, pa.int32())
+                yield pa.record_batch([*part.columns, pa.ListArray.from_arrays(offsets, pairs)],
+                                      names=[*part.schema.names, "scores"])
+    return run
+
+
+def with_scores(points: DataFrame, blocks: list[Broadcast]) -> DataFrame:
+    """``points`` (unique, ``data`` of the models' length) plus ``scores``, the
+    (cluster_id, log_weight) of every component by cluster id, and ``total``,
+    the log of their summed weights. A point without any observed coordinate
+    scores by the mixing weights alone."""
+    kind = T.ArrayType(T.StructType().add("cluster_id", "integer").add("log_weight", "double"))
+    schema = T.StructType([*points.schema.fields, T.StructField("scores", kind)])
+    if not blocks:
+        return points.limit(0).select("*", F.lit(None).cast(kind).alias("scores"), F.lit(None).cast("double").alias("total"))
+    scored = reduce(DataFrame.unionAll, [points.mapInArrow(_scorer(b), schema) for b in blocks])
+    if len(blocks) > 1:
+        scored = scored.groupBy("point_id").agg(
+            *(F.first(c).alias(c) for c in points.columns if c != "point_id"),
+            F.sort_array(F.flatten(F.collect_list("scores"))).alias("scores")).select(*points.columns, "scores")
+    top = F.array_max(F.transform("scores", lambda e: e["log_weight"]))
+    scored = scored.withColumn("top", top)
+    total = F.aggregate("scores", F.lit(0.0), lambda acc, e: acc + F.exp(e["log_weight"] - F.col("top")))
+    return scored.withColumn("total", F.col("top") + F.log(total)).drop("top")
+
+
+def observed_points(points: DataFrame, d: int = DIM) -> DataFrame:
+    """The points of length d with at least one observed coordinate."""
+    return with_pattern(points.where(F.size("data") == d), d).where(F.col("n_missing") < d).select(
+        "point_id", "membership", "data", (F.lit(d) - F.col("n_missing")).cast("int").alias("n_observed"))
 
 
 def pair_log_density(points: DataFrame, params: DataFrame, d: int = DIM) -> DataFrame:
-    return _pair_scores(points, params, d).select("point_id", "cluster_id", "n_observed",
-                                                  "log_weight")
+    scored = with_scores(observed_points(points.dropDuplicates(["point_id"]), d), model_blocks(params, d))
+    return scored.select("point_id", "n_observed", F.explode("scores").alias("e")).select(
+        "point_id", "e.cluster_id", "n_observed", "e.log_weight")
 
 
-def responsibilities(points: DataFrame, params: DataFrame, d: int = DIM,
-                     prepared: DataFrame | None = None) -> DataFrame:
-    """Posterior probability of every component for every point.
+def posteriors(scored: DataFrame) -> DataFrame:
+    """Posterior probability of every component, from the output of :func:`with_scores`."""
+    return scored.select("point_id", "total", F.explode("scores").alias("e")).select(
+        "point_id", "e.cluster_id", F.exp(F.col("e.log_weight") - F.col("total")).alias("resp"))
 
-    ``prepared``: the output of :func:`pattern_models` for ``params``, when
-    the caller reuses it across calls.
-    """
-    pp = _per_point(points, params, d, prepared)
-    return (pp.select("point_id", "__lse", F.explode("__l").alias("__e"))
-              .select("point_id", F.col("__e.cluster_id").alias("cluster_id"),
-                      F.exp(F.col("__e.log_weight") - F.col("__lse")).alias("resp")))
+
+def responsibilities(points: DataFrame, params: DataFrame, d: int = DIM) -> DataFrame:
+    """Posterior probability of every component for every point."""
+    return posteriors(with_scores(observed_points(points.dropDuplicates(["point_id"]), d), model_blocks(params, d)))
 
 
 def log_likelihood(points: DataFrame, params: DataFrame, d: int = DIM) -> DataFrame:
-    return _per_point(points, params, d).select("point_id", "n_observed",
-                                                F.col("__lse").alias("loglik"))
+    return with_scores(observed_points(points.dropDuplicates(["point_id"]), d), model_blocks(params, d)).select(
+        "point_id", "n_observed", F.col("total").alias("loglik"))
 
 
-def membership_draw(points: DataFrame, params: DataFrame, seed: int = 11,
-                    d: int = DIM, prepared: DataFrame | None = None) -> DataFrame:
-    """New cluster per point, drawn from its posterior component probabilities."""
-    pp = _per_point(points, params, d, prepared)
-    resp = F.transform("__l", lambda e: F.exp(e["log_weight"] - F.col("__lse")))
+def drawn_cluster(seed: int) -> Column:
+    """A cluster drawn from the posterior probabilities of a scored point."""
+    resp = F.transform("scores", lambda e: F.exp(e["log_weight"] - F.col("total")))
     k = categorical(resp, uniform(seed, "membership", F.col("point_id")))
-    return pp.select("point_id", F.col("membership").alias("old_membership"),
-                     F.get(F.col("__l"), k)["cluster_id"].cast("int").alias("new_membership"))
+    return F.get(F.col("scores"), k)["cluster_id"].cast("int")
+
+
+def membership_draw(points: DataFrame, params: DataFrame, seed: int = 11, d: int = DIM) -> DataFrame:
+    """New cluster per point, drawn from its posterior component probabilities."""
+    return with_scores(observed_points(points.dropDuplicates(["point_id"]), d), model_blocks(params, d)).select(
+        "point_id", F.col("membership").alias("old_membership"), drawn_cluster(seed).alias("new_membership"))
 
 
 # --------------------------------------------------------------------------- imputation
 
-def _imputed(points: DataFrame, params: DataFrame, d: int = DIM,
-             seed: int | None = None, prepared: DataFrame | None = None) -> DataFrame:
-    """Points with ``data`` replaced by the conditional mean (or a conditional
-    draw when ``seed`` is given) of their missing coordinates. ``prepared``:
-    the output of :func:`pattern_models` for ``params``, when reused."""
-    cluster_count(params)
-    if prepared is None:
-        prepared = pattern_models(params, d)
-    prepared = prepared.select(
-        F.col("cluster_id").alias("__cl"), F.col("pattern").alias("__pat"),
-        F.col("mean").alias("__mu"), F.col("coef").alias("__coef"),
-        F.col("chol").alias("__chol"), F.col("imputable").alias("__imp"))
-    pts = distinct_points(points, d)
-    joined = pts.join(F.broadcast(prepared), (pts["membership"] == prepared["__cl"])
-                      & (pts["pattern"] == prepared["__pat"]))
-    x = [F.coalesce(F.get(F.col("data"), i), F.lit(0.0)) for i in range(d)]
-    dx = [x[j] - F.get(F.col("__mu"), j) for j in range(d)]
-    z = [standard_normal(seed, "impute", F.col("point_id"), j) for j in range(d)] \
-        if seed is not None else None
-    out = []
-    for i in range(d):
-        cond = F.get(F.col("__mu"), i)
-        for j in range(d):
-            cond = cond + F.get(F.col("__coef"), i * d + j) * dx[j]
-        if z is not None:
-            for j in range(d):
-                cond = cond + F.get(F.col("__chol"), i * d + j) * z[j]
-        miss = is_missing(F.get(F.col("data"), i))
-        out.append(F.when(F.col("__imp") & miss, cond).otherwise(x[i]))
-    return joined.withColumn("data", F.array(*out))
+def _filler(block: Broadcast, draw: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        models = block.value
+        d = models.means.shape[1]
+        for batch in batches:
+            member = batch["membership"].to_numpy()
+            at = np.minimum(np.searchsorted(models.ids, member), len(models.ids) - 1)
+            own = np.flatnonzero(models.ids[at] == member)
+            x, at = _matrix(batch["data"], d)[own], at[own]
+            keys = batch["key"].to_numpy()[own].view(np.uint64)
+            n_missing = (x == 0).sum(axis=1)
+            for rows in _alike(np.c_[at, np.packbits(x != 0, axis=1)]) if len(own) else []:
+                cluster = at[rows[0]]
+                x[rows] = conditional_fill(models.means[cluster], models.covs[cluster], x[rows],
+                                           keys[rows] if draw else None)
+            data = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1) * d, pa.int32()), pa.array(x.ravel()))
+            yield pa.record_batch([batch["point_id"].take(pa.array(own)), pa.array(member[own], pa.int32()), data,
+                                   pa.array(n_missing, pa.int32())],
+                                  names=["point_id", "membership", "data", "n_missing"])
+    return run
+
+
+def filled_points(points: DataFrame, blocks: list[Broadcast], seed: int | None = None) -> DataFrame:
+    """Unique points with missing coordinates filled under their current
+    cluster: by the conditional mean, or by a conditional draw given ``seed``.
+    Points of no known cluster give no row."""
+    schema = "point_id bigint, membership int, data array<double>, n_missing int"
+    rows = points.where("membership is not null").select(
+        "point_id", "membership", "data", row_key(seed or 0, "impute", F.col("point_id")).alias("key"))
+    if not blocks:
+        return points.sparkSession.createDataFrame([], schema)
+    return reduce(DataFrame.unionAll, [rows.mapInArrow(_filler(b, seed is not None), schema) for b in blocks])
 
 
 def impute_mean(points: DataFrame, params: DataFrame, d: int = DIM) -> DataFrame:
-    return _imputed(points, params, d).select("point_id", "membership", "data", "n_missing")
+    return filled_points(distinct_points(points, d), model_blocks(params, d))
 
 
-def impute_draw(points: DataFrame, params: DataFrame, seed: int = 13, d: int = DIM,
-                prepared: DataFrame | None = None) -> DataFrame:
-    return _imputed(points, params, d, seed, prepared).select("point_id", "membership", "data",
-                                                              "n_missing")
+def impute_draw(points: DataFrame, params: DataFrame, seed: int = 13, d: int = DIM) -> DataFrame:
+    return filled_points(distinct_points(points, d), model_blocks(params, d), seed)
 
 
 def imputed_text(points: DataFrame, params: DataFrame, d: int = DIM) -> DataFrame:

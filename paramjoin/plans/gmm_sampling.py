@@ -21,8 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paramjoin.functions.random import (categorical, uniform, element_keys, np_gamma, np_normal, row_key,
-                                        standard_normal)
+from paramjoin.functions.random import element_keys, np_gamma, np_normal, row_key, standard_normal
 from paramjoin.operators.model_join import DEFAULT_MAX_BROADCAST_ROWS, bounded_count
 from paramjoin.plans import gmm
 from paramjoin.session import checkpoint_root, job_dir
@@ -252,16 +251,11 @@ def gibbs_iterations(points: DataFrame, params: DataFrame, iterations: int = 3,
     pts = observed
     for it in range(iterations):
         s = seed + 1000 * it
-        prepared = gmm.pattern_models(model, d).persist()
-        drawn = gmm.membership_draw(observed, model, seed=s + 1, d=d, prepared=prepared)
-        prior = model.agg(F.sort_array(F.collect_list(F.struct("cluster_id", "mix_prob"))).alias("__prior"))
-        pick = categorical(F.transform("__prior", lambda c: c["mix_prob"]), uniform(s, "prior", F.col("point_id")))
-        assigned = (observed.drop("membership").join(drawn, "point_id", "left").crossJoin(F.broadcast(prior))
-                            .select("point_id", "data", F.coalesce(
-                                "new_membership", F.get("__prior", pick)["cluster_id"]).alias("membership")))
-        pts = (gmm.impute_draw(assigned, model, seed=s, d=d, prepared=prepared)
-                  .select("point_id", "membership", "data").checkpoint(eager=True))
-        prepared.unpersist()
+        blocks = gmm.model_blocks(model, d)
+        assigned = gmm.with_scores(observed, blocks).select("point_id", "data", gmm.drawn_cluster(s + 1).alias("membership"))
+        pts = gmm.filled_points(assigned, blocks, s).select("point_id", "membership", "data").checkpoint(eager=True)
+        for block in blocks:
+            block.unpersist()
         weights = gmm.mix_posterior(pts, model, seed=s + 2).select("cluster_id", "mix_prob")
         model = model.drop("mix_prob").join(weights, "cluster_id")
         model = cov_posterior(pts, model, seed=s + 4, d=d, kappa0=KAPPA0).drop("n_points")

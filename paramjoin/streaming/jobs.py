@@ -104,21 +104,16 @@ def points_stream_score(spark: SparkSession, points_path: str, params: DataFrame
 
     A point delivered again is dropped by streaming de-duplication on
     point_id (state in RocksDB, one small entry per point id, spread over
-    the shuffle partitions). The prepared per-pattern models are built once
-    per run and broadcast to every batch.
+    the shuffle partitions). The models are broadcast once per run.
     """
     scores_path, ckpt = _paths(out_dir, "scores", "_checkpoint")
     use_rocksdb_state(spark)
-    prepared = gmm.pattern_models(params).persist()
-    prepared.count()
+    blocks = gmm.model_blocks(params)
     stream = read_stream(spark, points_path, "gmm_points", files_per_batch) \
         .dropDuplicates(["point_id"])
     sink = batch_folder_sink(scores_path,
-                             lambda b: gmm.responsibilities(b, params, prepared=prepared))
-    try:
-        run_until_caught_up(stream.writeStream.foreachBatch(sink), ckpt)
-    finally:
-        prepared.unpersist()
+                             lambda b: gmm.posteriors(gmm.with_scores(gmm.observed_points(b), blocks)))
+    run_until_caught_up(stream.writeStream.foreachBatch(sink), ckpt)
     return read_batch_folders(spark, scores_path, SCORES_SCHEMA)
 
 

@@ -7,6 +7,9 @@ import math
 import os
 import tempfile
 
+# Spark runs one Python process per core, so matrix routines need no threads of their own.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
+
 import duckdb
 import pytest
 
