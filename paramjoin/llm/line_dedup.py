@@ -43,7 +43,7 @@ def _hashes(keys: list[bytes]) -> np.ndarray:
 
 
 def _batch_hashes(batch: pa.RecordBatch) -> np.ndarray:
-    return _hashes([k for t in batch.column(0).to_pylist() for k in long_keys(t)])
+    return np.concatenate([np.empty(0, np.uint64), *(_hashes(long_keys(t.as_py())) for t in batch.column(0))])
 
 
 def _suspects(shared):
@@ -51,13 +51,12 @@ def _suspects(shared):
         packed = shared.value
         for batch in batches:
             ids, keys = [], []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                own = long_keys(text)
-                keys += own
-                ids += [doc] * len(own)
-            keep = np.flatnonzero(maybe_repeated(packed, _hashes(keys)))
-            yield pa.record_batch([pa.array([ids[i] for i in keep], pa.int64()),
-                                   pa.array([keys[i] for i in keep], pa.binary())], names=["id", "key"])
+            for doc, text in zip(*batch.columns, strict=True):
+                own = long_keys(text.as_py())
+                found = np.flatnonzero(maybe_repeated(packed, _hashes(own)))
+                keys += [own[i] for i in found]
+                ids += [doc.as_py()] * len(found)
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(keys, pa.binary())], names=["id", "key"])
     return run
 
 
@@ -94,7 +93,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .where("first < last").select("key", "first")
     drops = suspects.join(holders, "key").where("id > first").groupBy("id").agg(F.collect_set("key").alias("drop"))
     rows = docs.select(F.struct("*").alias("row"), order_id(id_col).alias("id"))
-    without = F.arrow_udf(_without, "struct<kept:string,n_lines:bigint,n_dropped:bigint>")
+    # Marked so that a filter on the kept lines reads them instead of cutting every text a second time.
+    without = F.arrow_udf(_without, "struct<kept:string,n_lines:bigint,n_dropped:bigint>").asNondeterministic()
     return rows.join(drops, "id", "left").select("row", without(text_bytes(f"row.{text_col}"), "drop").alias("lines"))
 
 

@@ -61,7 +61,7 @@ def statistics(text: bytes) -> tuple[int, ...]:
 
 
 def _counted(texts: pa.Array) -> pa.Array:
-    rows = np.array([statistics(t) for t in texts.to_pylist()], np.int64).reshape(len(texts), len(COUNTS + _MORE))
+    rows = np.array([statistics(t.as_py()) for t in texts], np.int64).reshape(len(texts), len(COUNTS + _MORE))
     return pa.StructArray.from_arrays([pa.array(c) for c in rows.T], list(COUNTS + _MORE))
 
 
