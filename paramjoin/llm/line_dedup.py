@@ -6,8 +6,8 @@ stays only in the document with the smallest id.
 
 Pass one fills two Bloom filters with the keys' hashes (see repeat_filter).
 Pass two sends only the keys that may be repeats into the exact step: the
-smallest document id per key, combined before the shuffle, so that a line in a
-third of all documents is no burden. The rest of the text is never shuffled
+smallest document id per key, combined before the shuffle and matched in
+pieces, so that a line in a third of all documents is no burden. The rest of the text is never shuffled
 for the search; the lists of lines to drop then meet their documents once.
 """
 
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paramjoin.llm.documents import order_id, read_documents, text_bytes
+from paramjoin.llm.groups import with_smallest
 from paramjoin.llm.repeat_filter import FILTER_BITS, maybe_repeated, repeat_filter
 
 MIN_LENGTH = 10
@@ -89,9 +90,8 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         repeat_filter(docs.select(text_bytes(text_col).alias("text")), _batch_hashes, filter_bits))
     suspects = docs.select(order_id(id_col).alias("id"), text_bytes(text_col).alias("text")) \
         .mapInArrow(_suspects(shared), "id bigint, key binary")
-    holders = suspects.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")) \
-        .where("first < last").select("key", "first")
-    drops = suspects.join(holders, "key").where("id > first").groupBy("id").agg(F.collect_set("key").alias("drop"))
+    drops = with_smallest(suspects, "key", "id", "first").where("id > first") \
+        .groupBy("id").agg(F.collect_set("key").alias("drop"))
     rows = docs.select(F.struct("*").alias("row"), order_id(id_col).alias("id"))
     # Marked so that a filter on the kept lines reads them instead of cutting every text a second time.
     without = F.arrow_udf(_without, "struct<kept:string,n_lines:bigint,n_dropped:bigint>").asNondeterministic()

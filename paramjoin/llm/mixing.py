@@ -7,8 +7,9 @@ order, one random offset per source is added, and a document is emitted once
 for each whole number its stretch of the sum crosses. The copies of a source
 thus meet its target to within about one document.
 
-Positions come from a distributed ordering, so a source holding a third of all
-rows spreads over many tasks.
+Positions come from a distributed ordering, and a source's target reaches its
+documents by broadcast or in blocks of places, so a source holding a third of
+all rows spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paramjoin.llm.documents import read_documents
+from paramjoin.operators.model_join import fits_broadcast
 from paramjoin.operators.seeding import dense_index
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -26,6 +28,9 @@ SHARE = 1.5
 MOST_COPIES = 2.0
 #: Random offsets are multiples of 2^-16, so that whole rates stay exact.
 _STEPS = 1 << 16
+#: Up to this many sources go to every task; more meet their documents in blocks of BLOCK places.
+MOST_BROADCAST = 10_000
+BLOCK = 10_000
 
 
 def word_count(text: str = "text") -> Column:
@@ -75,14 +80,21 @@ def mix_sources(docs: DataFrame, size: Column, order_by: Sequence[str], source_c
     rows = rows.withColumn("missing", F.col("source").isNull())
     placed = dense_index(rows, ["missing", "source", "size", "tie"], "place")
     each = source_targets(placed.select("source", "size"), **targets)
-    starts = placed.groupBy("source").agg(F.min("place").alias("start"))
+    starts = placed.groupBy("source").agg(F.min("place").alias("start"), F.max("place").alias("last"))
     each = each.join(starts.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(_STEPS)) / F.lit(float(_STEPS))
-    each = each.select(F.col("source").alias("of"), "source_size", "target", "start", rate.alias("rate"),
-                       offset.alias("offset"))
+    each = each.select(F.col("source").alias("of"), "source_size", "target", "start", "last", rate.alias("rate"),
+                       offset.alias("offset")).checkpoint()
+    same = F.col("source").eqNullSafe(F.col("of"))
+    if fits_broadcast(each, MOST_BROADCAST):
+        each = F.broadcast(each)
+    else:
+        block = lambda place: F.floor(F.col(place) / BLOCK)
+        each = each.withColumn("block", F.explode(F.sequence(block("start"), block("last"))))
+        same &= block("place") == F.col("block")
     upto = lambda n: F.floor((F.col("place") - F.col("start") + n) * F.col("rate") + F.col("offset"))
-    return placed.join(each, F.col("source").eqNullSafe(F.col("of"))).select(
+    return placed.join(each, same).select(
         "row", "size", "source_size", "target", F.least(upto(1) - upto(0), F.ceil("rate")).cast("long").alias("copies"))
 
 

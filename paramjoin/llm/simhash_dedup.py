@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from paramjoin.llm.components import components
 from paramjoin.llm.documents import order_id, read_documents, text_bytes
+from paramjoin.llm.groups import with_smallest
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -177,8 +178,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = components(links.select(F.col("b").alias("high"), F.col("a").alias("low")))
     groups = firsts.join(groups, firsts["fingerprint"] == groups["node"], "left") \
         .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
-    names = groups.groupBy("component").agg(F.min("first").alias("component_id"))
-    return prints.join(groups.join(names, "component").select("fingerprint", "component_id"), "fingerprint") \
+    names = with_smallest(groups, "component", "first", "component_id")
+    return prints.join(names.select("fingerprint", "component_id"), "fingerprint") \
         .select(id_col, "fingerprint", "component_id")
 
 

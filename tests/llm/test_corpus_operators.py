@@ -18,6 +18,7 @@ from sentencepiece import sentencepiece_model_pb2
 from paramjoin.llm import (boosted_trees, fingerprints, language_id, license_scan, line_dedup, mixing, quality,
                            secret_scan, sentence_pieces, simhash_dedup, substring_dedup)
 from paramjoin.llm.components import components
+from paramjoin.llm.groups import with_smallest
 from paramjoin.llm.suffix_array import common_prefixes, suffix_array
 
 WORDS = "the of and river stone light water paper house green walks under over quiet early seven".split()
@@ -111,6 +112,25 @@ def test_mix_meets_targets_and_repeats(documents):
         assert abs((own["size"] * own.copies).sum() - own.target.iloc[0]) <= 2 * own["size"].max()
 
 
+def test_mix_is_the_same_with_too_many_sources_to_broadcast(documents, monkeypatch):
+    docs = documents([(i, prose(i, 1 + i % 9)) for i in range(200)] + [(None, "no source"), (None, None)])
+    run = lambda: sorted(mixing.mix_sources(docs, mixing.word_count(), ["doc_id", "text"])
+                         .selectExpr("coalesce(row.doc_id, -1)", "size", "target", "copies").collect())
+    want = run()
+    monkeypatch.setattr(mixing, "MOST_BROADCAST", 1)
+    monkeypatch.setattr(mixing, "BLOCK", 7)
+    assert len(want) == 202 and run() == want
+
+
+def test_smallest_value_of_a_large_group(spark):
+    rows = spark.range(2000).selectExpr("if(id % 3 = 0, 'hot', concat('k', id % 500)) as k", "5000 - id as v")
+    want = {}
+    for k, v in rows.collect():
+        want[k] = min(want.get(k, v), v)
+    got = with_smallest(rows, "k", "v", "least").collect()
+    assert len(got) == 2000 and all(r.least == want[r.k] for r in got)
+
+
 # Repeated byte strings
 
 def test_suffix_array_and_common_prefixes():
