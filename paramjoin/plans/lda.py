@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paramjoin.functions.random import (categorical, dirichlet_draw, element_keys, gamma_draw,
@@ -94,9 +94,17 @@ def topic_count(topic_rows: DataFrame) -> int:
 
 
 def _by_index(entries: Column, key: str, value: str, n: int) -> Column:
-    """Array of length n whose element t is ``value`` of the entry with key t."""
-    return F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
-                       lambda t: F.get(F.filter(entries, lambda e: e[key] == t), 0)[value])
+    """Array of length n whose element t is ``value`` of the entry with key t.
+
+    Where every key from 0 to n - 1 has its entry, sorting puts each in its
+    place; only rows with gaps are searched key by key.
+    """
+    placed = F.sort_array(entries)
+    whole = ((F.size(F.array_distinct(F.transform(entries, lambda e: e[key]))) == n)
+             & (F.size(entries) == n) & (F.get(placed, n - 1)[key] == n - 1))
+    return F.when(whole, F.transform(placed, lambda e: e[value])).otherwise(
+        F.transform(F.sequence(F.lit(0), F.lit(n - 1)),
+                    lambda t: F.get(F.filter(entries, lambda e: e[key] == t), 0)[value]))
 
 
 def word_topic_vectors(topic_rows: DataFrame, wbs: int = WORDS_PER_BLOCK,
@@ -121,10 +129,10 @@ def block_assembly(topic_rows: DataFrame) -> DataFrame:
                               _by_index(F.col("__l"), "topic_id", "probs", n).alias("topic_probs")))
 
 
-def _join_words(left: DataFrame, vectors: DataFrame) -> DataFrame:
+def _join_words(left: DataFrame, vectors: DataFrame, how: str = "inner") -> DataFrame:
     """Join on word_id; broadcast the word vectors only when their row count is bounded."""
     small = bounded_count(vectors, DEFAULT_MAX_BROADCAST_ROWS) is not None
-    return left.join(F.broadcast(vectors) if small else vectors, "word_id")
+    return left.join(F.broadcast(vectors) if small else vectors, "word_id", how)
 
 
 def word_topic_weights(blocks: DataFrame, docs: DataFrame, topic_rows: DataFrame,
@@ -147,6 +155,8 @@ def weights_for_counts(counts: DataFrame, usable: DataFrame, vectors: DataFrame,
 # --------------------------------------------------------------------------- draws
 
 _TOKEN_SCHEMA = "doc_id bigint, word_id int, token int, topic_id int"
+#: Weights and draws are held for this many (row or token, topic) cells at a time.
+MATRIX_CELLS = 1 << 20
 
 
 def _weight_matrix(col: pa.Array, n: int, topics: int) -> np.ndarray:
@@ -162,39 +172,85 @@ def _weight_matrix(col: pa.Array, n: int, topics: int) -> np.ndarray:
     return w
 
 
+def _row_slices(topics: int):
+    """Cuts Arrow batches so that a rows x topics matrix has at most ``MATRIX_CELLS`` cells."""
+    step = max(1, MATRIX_CELLS // topics)
+
+    def cut(batches):
+        for rb in batches:
+            for at in range(0, rb.num_rows, step):
+                part = rb.slice(at, step)
+                counts = np.maximum(pc.fill_null(part.column("count"), 0)
+                                    .to_numpy(zero_copy_only=False).astype(np.int64), 0)
+                yield part, counts, _weight_matrix(part.column("weights"), part.num_rows, topics)
+    return cut
+
+
+def _ids(rb: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(rb.column(c).to_numpy(zero_copy_only=False).astype(np.int64)
+                 for c in ("doc_id", "word_id"))
+
+
 def _token_batches(seed: int, topics: int):
-    """Per Arrow batch of (doc_id, word_id, count, weights) rows: expand each
-    row to its tokens and draw every token's topic in numpy."""
+    """Expand (doc_id, word_id, count, weights) rows to tokens and draw every
+    token's topic in numpy, a bounded number of tokens at a time."""
     seed_key = np.uint64(seed & 0xFFFFFFFFFFFFFFFF)
+    step = max(1, MATRIX_CELLS // topics)
 
     def fn(batches):
-        for rb in batches:
-            n = rb.num_rows
-            if n == 0:
-                continue
-            counts = np.maximum(pc.fill_null(rb.column("count"), 0)
-                                .to_numpy(zero_copy_only=False).astype(np.int64), 0)
-            w = _weight_matrix(rb.column("weights"), n, topics)
+        for rb, counts, w in _row_slices(topics)(batches):
+            docs, words = _ids(rb)
             cum = np.cumsum(w, axis=1)
             total = cum[:, -1]
             positive = w > 0
             last = np.where(positive.any(axis=1),
                             topics - 1 - np.argmax(positive[:, ::-1], axis=1), -1)
-            rep = np.repeat(np.arange(n), counts)
-            token = (np.arange(rep.size) - np.repeat(np.cumsum(counts) - counts, counts) + 1)
-            doc = rb.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)[rep]
-            word = rb.column("word_id").to_numpy(zero_copy_only=False).astype(np.int64)[rep]
-            key = element_keys(element_keys(element_keys(np.full(rep.size, seed_key), doc),
-                                            word), token)
-            target = np_uniform(key, 0) * total[rep]
-            k = (cum[rep] <= target[:, None]).sum(axis=1)
-            k = np.where(k < topics, k, last[rep])
-            ok = (total[rep] > 0) & (k >= 0)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc, pa.int64()), pa.array(word.astype(np.int32), pa.int32()),
-                 pa.array(token.astype(np.int32), pa.int32()),
-                 pa.array(np.where(ok, k, 0).astype(np.int32), pa.int32(), mask=~ok)],
-                names=["doc_id", "word_id", "token", "topic_id"])
+            ends = np.cumsum(counts)
+            for at in range(0, int(ends[-1]), step):
+                place = np.arange(at, min(at + step, int(ends[-1])))
+                rep = np.searchsorted(ends, place, side="right")
+                token = place - (ends - counts)[rep] + 1
+                doc, word = docs[rep], words[rep]
+                key = element_keys(element_keys(element_keys(np.full(rep.size, seed_key), doc),
+                                                word), token)
+                target = np_uniform(key, 0) * total[rep]
+                k = (cum[rep] <= target[:, None]).sum(axis=1)
+                k = np.where(k < topics, k, last[rep])
+                ok = (total[rep] > 0) & (k >= 0)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc, pa.int64()), pa.array(word.astype(np.int32), pa.int32()),
+                     pa.array(token.astype(np.int32), pa.int32()),
+                     pa.array(np.where(ok, k, 0).astype(np.int32), pa.int32(), mask=~ok)],
+                    names=["doc_id", "word_id", "token", "topic_id"])
+    return fn
+
+
+def _split_batches(seed: int, topics: int):
+    """One multinomial draw per (doc_id, word_id, count, weights) row, from a
+    generator keyed by (seed, doc, word)."""
+    def fn(batches):
+        bits = np.random.Philox(key=0)
+        draw, fresh = np.random.Generator(bits), bits.state
+        for rb, counts, w in _row_slices(topics)(batches):
+            docs, words = _ids(rb)
+            keys = element_keys(element_keys(np.full(len(docs), np.uint64(seed)), docs), words)
+            rows, drawn, n = [], [], []
+            total = w.sum(axis=1)
+            for i in np.flatnonzero((counts > 0) & (total > 0) & np.isfinite(total)):
+                fresh["state"]["key"][0] = keys[i]
+                bits.state = fresh
+                usable = np.flatnonzero(w[i] > 0)
+                own = draw.multinomial(counts[i], w[i, usable] / w[i, usable].sum())
+                got = np.flatnonzero(own)
+                rows.append(np.full(len(got), i))
+                drawn.append(usable[got])
+                n.append(own[got])
+            if rows:
+                rows = np.concatenate(rows)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(docs[rows]), pa.array(words[rows].astype(np.int32)),
+                     pa.array(np.concatenate(drawn).astype(np.int32)), pa.array(np.concatenate(n))],
+                    names=["doc_id", "word_id", "topic_id", "n"])
     return fn
 
 
@@ -203,13 +259,15 @@ def assign_tokens(weights: DataFrame, seed: int = 5, topics: int = TOPICS) -> Da
 
     Runs per partition on Arrow batches: the expansion to tokens, the keyed
     hash uniforms of (seed, doc, word, token) and the comparison with the
-    running sums of the weights are vectorised numpy. The output keeps the
-    input's partitioning by doc_id. A word whose weights are all zero (or
-    missing) gets NULL topics.
+    running sums of the weights are vectorised numpy. A word whose weights
+    are all zero (or missing) gets NULL topics.
     """
-    rows = weights.select("doc_id", F.col("word_id").cast("int"), F.col("count").cast("long"),
+    return _draw_columns(weights).mapInArrow(_token_batches(seed, topics), _TOKEN_SCHEMA)
+
+
+def _draw_columns(weights: DataFrame) -> DataFrame:
+    return weights.select("doc_id", F.col("word_id").cast("int"), F.col("count").cast("long"),
                           "weights")
-    return rows.mapInArrow(_token_batches(seed, topics), _TOKEN_SCHEMA)
 
 
 def two_part_assign(blocks: DataFrame, docs: DataFrame, topic_rows: DataFrame,
@@ -229,14 +287,53 @@ def multinomial_counts(blocks: DataFrame, docs: DataFrame, topic_rows: DataFrame
                        seed: int = 19, topics: int = TOPICS) -> DataFrame:
     """Per (doc, word) a multinomial split of its count across topics.
 
-    The sum of independent categorical token draws is exactly a multinomial
-    draw; the per-token rows are aggregated map-side in the same task (the
-    grouping keys include doc_id, so the existing partitioning is reused and
-    no token row is shuffled).
+    One draw per document word, however large its count: no token rows are
+    made and nothing is shuffled after the weights. A word whose weights are
+    all zero gives no row.
     """
-    toks = assign_tokens(word_topic_weights(blocks, docs, topic_rows, topics), seed, topics)
-    return (toks.where(F.col("topic_id").isNotNull())
-                .groupBy("doc_id", "word_id", "topic_id").agg(F.count(F.lit(1)).alias("n")))
+    weights = word_topic_weights(blocks, docs, topic_rows, topics)
+    return _draw_columns(weights).mapInArrow(_split_batches(seed, topics),
+                                             "doc_id bigint, word_id int, topic_id int, n bigint")
+
+
+# --------------------------------------------------------------------------- reports
+
+def doc_topic_summary(blocks: DataFrame, docs: DataFrame, topic_rows: DataFrame, k: int = 5,
+                      topics: int = TOPICS) -> DataFrame:
+    """Each document's ``k`` topics with the largest expected share of its tokens.
+
+    A token of a word belongs to a topic with the word's normalised topic
+    weight; nothing is drawn. Words whose weights are all zero are left out.
+    """
+    w = word_topic_weights(blocks, docs, topic_rows, topics) \
+        .withColumn("total", F.aggregate("weights", F.lit(0.0), lambda a, v: a + v)).where("total > 0")
+    per_topic = w.select("doc_id", "count", "total", F.posexplode("weights").alias("topic_id", "w")) \
+        .groupBy("doc_id", "topic_id").agg(F.sum(F.col("count") * F.col("w") / F.col("total")).alias("tokens"),
+                                           F.sum("count").alias("n_tokens"))
+    order = Window.partitionBy("doc_id").orderBy(F.desc("share"), "topic_id")
+    return per_topic.where("tokens > 0") \
+        .select("doc_id", "topic_id", (F.col("tokens") / F.col("n_tokens")).alias("share"), "n_tokens") \
+        .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
+        .select("doc_id", "rank", "topic_id", "share", "n_tokens")
+
+
+def document_perplexity(blocks: DataFrame, docs: DataFrame, topic_rows: DataFrame,
+                        topics: int = TOPICS) -> DataFrame:
+    """Log-likelihood and perplexity of every document's words under its topics.
+
+    Document probabilities are scaled to sum to 1 first. A word of
+    probability 0, or one that the model doesn't hold, makes the
+    log-likelihood minus infinity.
+    """
+    add = lambda a, v: a + v
+    scaled = usable_docs(docs, topics).withColumn("total", F.aggregate("doc_probs", F.lit(0.0), add)) \
+        .where("total > 0")
+    words = _join_words(doc_word_counts(blocks).join(scaled, "doc_id"),
+                        word_topic_vectors(topic_rows, topics=topics), "left")
+    p = F.aggregate(F.zip_with("doc_probs", "topic_probs", lambda a, b: a * b), F.lit(0.0), add) / F.col("total")
+    return words.select("doc_id", "count", F.when(p > 0, F.log(p)).otherwise(float("-inf")).alias("log_p")) \
+        .groupBy("doc_id").agg(F.sum("count").alias("n_tokens"), F.sum(F.col("count") * F.col("log_p")).alias("loglik")) \
+        .select("doc_id", "n_tokens", "loglik", F.exp(-F.col("loglik") / F.col("n_tokens")).alias("perplexity"))
 
 
 def topic_counts_per_doc(assignments: DataFrame, topics: int = TOPICS) -> DataFrame:
@@ -465,6 +562,17 @@ def multinomial_counts_job(spark: SparkSession, base: str) -> DataFrame:
     return multinomial_counts(*_bdt(spark, base))
 
 
+def doc_topic_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    """Write the summary table and return it."""
+    out = job_dir(spark, "lda_doc_topic_summary")
+    doc_topic_summary(*_bdt(spark, base)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def document_perplexity_job(spark: SparkSession, base: str) -> DataFrame:
+    return document_perplexity(*_bdt(spark, base))
+
+
 def init_word_topic_model_job(spark: SparkSession, base: str) -> DataFrame:
     return init_word_topic_model(read_table(spark, base, "lda_blocks"))
 
@@ -563,6 +671,25 @@ SELECT c.doc_id, c.word_id, c.count,
 FROM cnt c JOIN ud USING (doc_id) JOIN vec ON vec.word_id = c.word_id
 """
 
+DOC_TOPIC_SUMMARY_SQL = "WITH w AS (" + WORD_TOPIC_WEIGHTS_SQL + """),
+p AS (SELECT doc_id, t - 1 AS topic_id, sum(count * weights[t] / list_sum(weights)) AS tokens,
+             sum(count) AS n_tokens
+      FROM w, range(1, 21) r(t) WHERE list_sum(weights) > 0 GROUP BY doc_id, t),
+o AS (SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY tokens DESC, topic_id) AS rank,
+             topic_id, tokens / n_tokens AS share, n_tokens FROM p WHERE tokens > 0)
+SELECT doc_id, rank::INTEGER AS rank, topic_id::INTEGER AS topic_id, share, n_tokens::BIGINT AS n_tokens
+FROM o WHERE rank <= 5
+"""
+
+DOCUMENT_PERPLEXITY_SQL = "WITH w AS (" + WORD_TOPIC_WEIGHTS_SQL + """),
+s AS (SELECT doc_id, list_sum(arg_max_null(doc_probs, updated_at)) AS total FROM lda_docs GROUP BY doc_id),
+l AS (SELECT doc_id, count, list_sum(weights) / total AS p FROM w JOIN s USING (doc_id) WHERE total > 0),
+g AS (SELECT doc_id, sum(count)::BIGINT AS n_tokens,
+             sum(count * CASE WHEN p > 0 THEN ln(p) ELSE '-infinity'::DOUBLE END) AS loglik
+      FROM l GROUP BY doc_id)
+SELECT doc_id, n_tokens, loglik, exp(-loglik / n_tokens) AS perplexity FROM g
+"""
+
 DOCS_VALIDATE_SQL = """
 SELECT * FROM (
   SELECT doc_id, updated_at, doc_probs, CASE

@@ -37,6 +37,13 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("theta", _ARR_D),
         T.StructField("created_at", T.TimestampNTZType()),
     ]),
+    # changes to regression models; a null field is unchanged
+    "lr_updates": T.StructType([
+        T.StructField("model_id", T.LongType()),
+        T.StructField("segment", T.StringType()),
+        T.StructField("theta", _ARR_D),
+        T.StructField("updated_at", T.TimestampNTZType()),
+    ]),
     # mixture points; 0.0 or null elements mark missing coordinates
     "gmm_points": T.StructType([
         T.StructField("point_id", T.LongType()),

@@ -1,6 +1,6 @@
 """Stream jobs: ingest of labelled-point text lines, running gradient totals,
 mixture scoring of arriving points, topic assignment of arriving document
-blocks, and merging of mixture parameter changes.
+blocks, and merging of model changes.
 
 Each function takes the input path(s) and an output folder that holds the
 result tables and the stream checkpoint, runs until it has caught up with
@@ -18,16 +18,14 @@ from paramjoin.plans import gmm, lda, linreg
 from paramjoin.session import job_dir
 from paramjoin.sources.tables import read_table, table_path
 from paramjoin.sources.text_points import DEFAULT_FEATURES, parse_lines
-from paramjoin.streaming.runner import (batch_folder_sink, read_batch_folders, read_stream,
-                                        run_until_caught_up, use_rocksdb_state)
+from paramjoin.streaming.runner import (batch_folder_sink, read_batch_folders, read_newest_batch,
+                                        read_stream, run_until_caught_up, use_rocksdb_state)
 
 POINTS_SCHEMA = "file_name string, line_no bigint, id bigint, x array<double>, y double"
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, value string, reason string"
 TOTALS_SCHEMA = "model_id bigint, n_points bigint, gradient array<double>"
 SCORES_SCHEMA = "point_id bigint, cluster_id int, resp double"
 TOKENS_SCHEMA = "doc_id bigint, word_id int, token int, topic_id int"
-MODEL_SCHEMA = ("cluster_id int, mix_prob double, mean array<double>, "
-                "cov array<array<double>>, updated_at timestamp_ntz")
 
 
 def _paths(out_dir: str, *names: str) -> list[str]:
@@ -84,16 +82,10 @@ def stream_gradient_sum(spark: SparkSession, points_path: str, params: DataFrame
     pairs, width = linreg.segment_pairs_and_width(stream, params, strategy="broadcast")
     totals = linreg.per_model_totals(pairs, width).select("model_id", "n_points", "gradient")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(totals_path)
-
-    run_until_caught_up(totals.writeStream.outputMode("complete").foreachBatch(write), ckpt)
-    try:
-        return spark.read.parquet(totals_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], TOTALS_SCHEMA)
+    sink = batch_folder_sink(totals_path, lambda batch: batch)
+    run_until_caught_up(totals.writeStream.outputMode("complete").foreachBatch(sink), ckpt)
+    newest = read_newest_batch(spark, totals_path)
+    return spark.createDataFrame([], TOTALS_SCHEMA) if newest is None else newest
 
 
 # --------------------------------------------------------------------------- mixture
@@ -119,46 +111,53 @@ def points_stream_score(spark: SparkSession, points_path: str, params: DataFrame
 
 def param_stream_merge(spark: SparkSession, updates_path: str, params: DataFrame, out_dir: str,
                        files_per_batch: int | None = None) -> DataFrame:
-    """Merge arriving parameter changes into the model table.
+    """Merge arriving changes of mixture parameters into the model table."""
+    start = params.select("cluster_id", "mix_prob", "mean", "cov")
+    return merge_changes(spark, updates_path, "gmm_updates", start, ["mix_prob", "mean", "cov"], out_dir,
+                         files_per_batch)
+
 
-    Per cluster and field the streaming aggregate keeps the non-null value
-    of the change with the latest ``updated_at`` (``max_by``), so arrival
-    order and repeated deliveries do not matter. Its state is one row per
-    cluster. Every batch rewrites the model table: the starting table
-    overlaid with the merged changes.
+# --------------------------------------------------------------------------- model tables
+
+def weights_stream_merge(spark: SparkSession, updates_path: str, params: DataFrame, out_dir: str,
+                         files_per_batch: int | None = None) -> DataFrame:
+    """Merge arriving changes of regression models into the model table, so
+    that trained weights can be published while scoring runs."""
+    start = params.select("model_id", "segment", "theta", "created_at")
+    return merge_changes(spark, updates_path, "lr_updates", start, ["segment", "theta"], out_dir, files_per_batch)
+
+
+def merge_changes(spark: SparkSession, updates_path: str, table: str, start: DataFrame, fields: list[str],
+                  out_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Merge a stream of changes, laid out as ``table``, into the model table ``start``.
+
+    The first column of ``start`` is the key. Per key and field the streaming
+    aggregate keeps the non-null value of the change with the latest
+    ``updated_at`` (``max_by``), so arrival order and repeated deliveries do
+    not matter. Its state is one row per model. Every batch writes the whole
+    model table, the starting one overlaid with the merged changes, to a
+    folder of its own, so a complete table can be read at any time.
     """
     model_path, ckpt = _paths(out_dir, "model", "_checkpoint")
-    stream = read_stream(spark, updates_path, "gmm_updates", files_per_batch)
+    stream = read_stream(spark, updates_path, table, files_per_batch)
+    key = start.columns[0]
 
     def latest(field: str):
-        return F.max_by(F.col(field), F.when(F.col(field).isNotNull(), F.col("updated_at"))) \
-                .alias(field)
-
-    merged = stream.groupBy("cluster_id").agg(latest("mix_prob"), latest("mean"), latest("cov"),
-                                             F.max("updated_at").alias("updated_at"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        overlay(params, batch).write.mode("overwrite").parquet(model_path)
+        return F.max_by(F.col(field), F.when(F.col(field).isNotNull(), F.col("updated_at"))).alias(field)
 
-    run_until_caught_up(merged.writeStream.outputMode("complete").foreachBatch(write), ckpt)
-    try:
-        return spark.read.parquet(model_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return overlay(params, spark.createDataFrame([], MODEL_SCHEMA))
+    merged = stream.groupBy(key).agg(*map(latest, fields), F.max("updated_at").alias("updated_at"))
+    sink = batch_folder_sink(model_path, lambda changes: overlay(start, changes, fields))
+    run_until_caught_up(merged.writeStream.outputMode("complete").foreachBatch(sink), ckpt)
+    newest = read_newest_batch(spark, model_path)
+    return overlay(start, spark.createDataFrame([], merged.schema), fields) if newest is None else newest
 
 
-def overlay(params: DataFrame, changes: DataFrame) -> DataFrame:
-    """Starting model table with merged changes on top, field by field."""
-    start = params.select("cluster_id", F.col("mix_prob").alias("__mp"),
-                          F.col("mean").alias("__mu"), F.col("cov").alias("__cv"))
-    j = start.join(changes, "cluster_id", "full_outer")
-    return j.select("cluster_id",
-                    F.coalesce("mix_prob", "__mp").alias("mix_prob"),
-                    F.coalesce("mean", "__mu").alias("mean"),
-                    F.coalesce("cov", "__cv").alias("cov"),
-                    "updated_at")
+def overlay(start: DataFrame, changes: DataFrame, fields: list[str]) -> DataFrame:
+    """Model table with merged changes on top, field by field; its other columns stay."""
+    key = start.columns[0]
+    old = start.withColumnsRenamed({f: f"__{f}" for f in fields})
+    return old.join(changes, key, "full_outer").select(
+        *(F.coalesce(f, f"__{f}").alias(f) if f in fields else F.col(f) for f in start.columns), "updated_at")
 
 
 # --------------------------------------------------------------------------- topics
@@ -219,8 +218,25 @@ def param_stream_merge_job(spark: SparkSession, base: str) -> DataFrame:
                               job_dir(spark, "gmm_param_stream_merge"))
 
 
+def weights_stream_merge_job(spark: SparkSession, base: str) -> DataFrame:
+    return weights_stream_merge(spark, table_path(base, "lr_updates"),
+                                read_table(spark, base, "lr_params"),
+                                job_dir(spark, "lr_param_stream_merge"))
+
+
 def blocks_stream_assign_job(spark: SparkSession, base: str) -> DataFrame:
     return blocks_stream_assign(spark, table_path(base, "lda_blocks"),
                                 read_table(spark, base, "lda_docs"),
                                 read_table(spark, base, "lda_topic_rows"),
                                 job_dir(spark, "lda_blocks_stream_assign"))
+
+
+# --------------------------------------------------------------------------- equivalent SQL (DuckDB)
+
+WEIGHTS_STREAM_MERGE_SQL = """
+WITH c AS (SELECT model_id, arg_max(segment, updated_at) AS segment, arg_max(theta, updated_at) AS theta,
+                  max(updated_at) AS updated_at FROM lr_updates GROUP BY model_id)
+SELECT model_id, coalesce(c.segment, p.segment) AS segment, coalesce(c.theta, p.theta) AS theta,
+       p.created_at, c.updated_at
+FROM lr_params p FULL JOIN c USING (model_id)
+"""

@@ -14,7 +14,9 @@ Exactly-once output comes from two patterns:
   failure has the same input (the offsets are logged before it runs), so it
   replaces its own earlier, possibly partial, output and nothing else.
 * complete-mode aggregates: the running result lives in the state store;
-  every batch rewrites the whole (small, key-bounded) result table.
+  every batch writes the whole (small, key-bounded) result table to its own
+  folder. Readers take the newest one, so a complete table is there while the
+  next is written. Older versions stay until whoever owns the folder removes them.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from paramjoin.sources.tables import SCHEMAS
@@ -70,16 +73,32 @@ def batch_folder_sink(table_path: str,
     return write
 
 
+def _batch_folders(spark: SparkSession, table_path: str) -> DataFrame | None:
+    try:
+        return spark.read.option("basePath", table_path).parquet(f"{table_path.rstrip('/')}/batch_id=*")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return None
+
+
 def read_batch_folders(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
     """All committed batch folders of a table written by :func:`batch_folder_sink`.
 
     An empty stream leaves no folder; the result is then empty with ``schema``.
     """
-    try:
-        df = spark.read.option("basePath", table_path).parquet(f"{table_path.rstrip('/')}/batch_id=*")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    df = _batch_folders(spark, table_path)
+    if df is None:
         return spark.createDataFrame([], schema)
     cols = [f.split()[0] for f in schema.split(",")]
     return df.select(*cols)
+
+
+def read_newest_batch(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The table as the last batch wrote it, where each batch writes the whole
+    table; None before the first one."""
+    df = _batch_folders(spark, table_path)
+    if df is None:
+        return None
+    newest = df.agg(F.max("batch_id")).first()[0]
+    return df.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")

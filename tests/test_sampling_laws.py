@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,3 +115,32 @@ def test_documents_topic_assign_laws(spark, base):
     expect, var = p.sum(axis=0), (p * (1 - p)).sum(axis=0)
     assert np.all(np.abs(drawn - expect) <= 5 * np.sqrt(var))
     out.unpersist()
+
+
+def test_multinomial_counts_keep_totals_and_expected_shares(spark, data_root):
+    tables = [read_table(spark, table_dir(data_root, "sf0.001"), t) for t in ("lda_blocks", "lda_docs", "lda_topic_rows")]
+    drawn = {}
+    for r in lda.multinomial_counts(*tables).collect():
+        drawn.setdefault((r.doc_id, r.word_id), {})[r.topic_id] = r.n
+    expected, variance, total = np.zeros(20), np.zeros(20), np.zeros(20)
+    for r in lda.word_topic_weights(*tables).collect():
+        w = np.array(r.weights)
+        own = drawn.pop((r.doc_id, r.word_id), {})
+        assert sum(own.values()) == (r["count"] if w.sum() > 0 else 0)
+        assert all(w[t] > 0 and n > 0 for t, n in own.items())
+        if w.sum() > 0:
+            p = w / w.sum()
+            expected += r["count"] * p
+            variance += r["count"] * p * (1 - p)
+            total[list(own)] += list(own.values())
+    assert not drawn and (np.abs(total - expected) <= 5 * np.sqrt(variance)).all()
+
+
+def test_token_draws_do_not_depend_on_how_many_are_held_at_a_time(monkeypatch):
+    rows = pa.record_batch([pa.array([1, 1, 2]), pa.array([5, 6, 5], pa.int32()), pa.array([400, 0, 3]),
+                            pa.array([[0.2, 0.0, 0.8], [1.0, 1.0, 1.0], [0.0, 0.0, 0.0]])],
+                           names=["doc_id", "word_id", "count", "weights"])
+    draw = lambda: pa.Table.from_batches(lda._token_batches(3, 3)(iter([rows]))).to_pydict()
+    want = draw()
+    monkeypatch.setattr(lda, "MATRIX_CELLS", 7)
+    assert len(want["token"]) == 403 and draw() == want

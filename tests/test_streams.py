@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from paramjoin.plans import gmm, lda, linreg, text_lines
 from paramjoin.sources.tables import read_table
 from paramjoin.streaming import jobs
-from tests.conftest import same_rows, table_dir
+from tests.conftest import duck, same_rows, table_dir
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -94,6 +94,17 @@ def test_param_stream_merge(spark, data_root, folder):
     assert ok, why
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_weights_stream_merge(spark, data_root, folder):
+    base = table_dir(data_root, folder)
+    params = read_table(spark, base, "lr_params")
+    src, rest = _split(spark, base, "lr_updates", "updated_at", redeliver=True)
+    got = _twice(lambda out: jobs.weights_stream_merge(spark, src, params, out,
+                                                       files_per_batch=1), rest)
+    ok, why = same_rows(got, duck(base).execute(jobs.WEIGHTS_STREAM_MERGE_SQL).fetchdf())
+    assert ok, why
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_blocks_stream_assign(spark, data_root, folder):
     base = table_dir(data_root, folder)
