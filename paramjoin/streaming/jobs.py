@@ -19,7 +19,7 @@ from paramjoin.session import job_dir
 from paramjoin.sources.tables import read_table, table_path
 from paramjoin.sources.text_points import DEFAULT_FEATURES, parse_lines
 from paramjoin.streaming.runner import (batch_folder_sink, read_batch_folders, read_newest_batch,
-                                        read_stream, run_until_caught_up, use_rocksdb_state)
+                                        read_stream, rocksdb_state, run_until_caught_up)
 
 POINTS_SCHEMA = "file_name string, line_no bigint, id bigint, x array<double>, y double"
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, value string, reason string"
@@ -99,13 +99,13 @@ def points_stream_score(spark: SparkSession, points_path: str, params: DataFrame
     the shuffle partitions). The models are broadcast once per run.
     """
     scores_path, ckpt = _paths(out_dir, "scores", "_checkpoint")
-    use_rocksdb_state(spark)
     blocks = gmm.model_blocks(params)
     stream = read_stream(spark, points_path, "gmm_points", files_per_batch) \
         .dropDuplicates(["point_id"])
     sink = batch_folder_sink(scores_path,
                              lambda b: gmm.posteriors(gmm.with_scores(gmm.observed_points(b), blocks)))
-    run_until_caught_up(stream.writeStream.foreachBatch(sink), ckpt)
+    with rocksdb_state(spark):
+        run_until_caught_up(stream.writeStream.foreachBatch(sink), ckpt)
     return read_batch_folders(spark, scores_path, SCORES_SCHEMA)
 
 
@@ -174,7 +174,6 @@ def blocks_stream_assign(spark: SparkSession, blocks_path: str, docs: DataFrame,
     the input was cut into batches.
     """
     tokens_path, ckpt = _paths(out_dir, "tokens", "_checkpoint")
-    use_rocksdb_state(spark)
     usable = lda.usable_docs(docs).persist()
     vectors = lda.word_topic_vectors(topic_rows).persist()
     stream = read_stream(spark, blocks_path, "lda_blocks", files_per_batch) \
@@ -185,8 +184,9 @@ def blocks_stream_assign(spark: SparkSession, blocks_path: str, docs: DataFrame,
         return lda.assign_tokens(weights, seed)
 
     try:
-        run_until_caught_up(stream.writeStream.foreachBatch(batch_folder_sink(tokens_path, build)),
-                            ckpt)
+        with rocksdb_state(spark):
+            run_until_caught_up(stream.writeStream.foreachBatch(batch_folder_sink(tokens_path, build)),
+                                ckpt)
     finally:
         usable.unpersist()
         vectors.unpersist()

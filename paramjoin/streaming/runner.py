@@ -21,7 +21,8 @@ Exactly-once output comes from two patterns:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,13 +30,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from paramjoin.sources.tables import SCHEMAS
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large de-duplication state on local disk (RocksDB) rather than
-    on the JVM heap; only changes the provider of queries started later."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep large de-duplication state on local disk
+    (RocksDB) rather than on the JVM heap; the session's setting comes back after."""
+    before = spark.conf.get(STATE_PROVIDER)
+    spark.conf.set(STATE_PROVIDER, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_PROVIDER, before)
 
 
 def read_stream(spark: SparkSession, path: str, table: str,

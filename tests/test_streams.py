@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from paramjoin.plans import gmm, lda, linreg, text_lines
 from paramjoin.sources.tables import read_table
 from paramjoin.streaming import jobs
+from paramjoin.streaming.runner import ROCKSDB, STATE_PROVIDER
 from tests.conftest import duck, same_rows, table_dir
 
 FOLDERS = ["sf0.001", "odd"]
@@ -73,8 +74,10 @@ def test_points_stream_score(spark, data_root, folder):
     base = table_dir(data_root, folder)
     params = read_table(spark, base, "gmm_params")
     src, rest = _split(spark, base, "gmm_points", "point_id", redeliver=True)
+    provider = spark.conf.get(STATE_PROVIDER)
     got = _twice(lambda out: jobs.points_stream_score(spark, src, params, out,
                                                       files_per_batch=2), rest)
+    assert spark.conf.get(STATE_PROVIDER) == provider != ROCKSDB
     exp = gmm.responsibilities(read_table(spark, base, "gmm_points"), params).toPandas()
     ok, why = same_rows(got, exp)
     assert ok, why
