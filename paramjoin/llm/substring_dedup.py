@@ -121,6 +121,10 @@ def _suspects(shared, length: int, gram: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, ties, texts = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2).to_pylist()
+            # A repeated row is the same document, not a copy of it.
+            fresh = np.unique(np.stack([ids, ties]), axis=1, return_index=True)[1]
+            for again in np.delete(np.arange(len(ids)), fresh).tolist():
+                texts[again] = b""
             found = []
             for block in _blocks(texts):
                 number, start, stop, least, inner = sections(texts[block], length, gram)
@@ -162,7 +166,9 @@ def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         near = least[firsts][1:] == least[firsts][:-1]
         contested = rows["inner"].to_numpy()[firsts] | np.r_[False, near] | np.r_[near, False]
         done = rows["done"].to_numpy()
-        out = ~first
+        # A repeated row brings its first sections again, at the same place: they are no copies.
+        own = firsts[np.cumsum(first) - 1]
+        out = np.any([rows[c].to_numpy() != rows[c].to_numpy()[own] for c in ("id", "tie", "start")], axis=0)
         out[firsts[contested]] = True
         out &= ~done
         yield from rows.append_column("copy", pa.array(~first)).filter(pa.array(out)).select(names).to_batches()

@@ -175,6 +175,15 @@ def test_repeated_strings_go(documents, length, gram):
         == without_repeats(rows, length)
 
 
+@pytest.mark.parametrize("parts", [1, 3])
+def test_repeated_rows_are_one_document(documents, parts):
+    own, other = prose(1, 40), prose(2, 40)
+    rows = [(1, own), (None, other), (2, own)] * 3
+    got = substring_dedup.dedup_substrings(documents(rows).coalesce(1) if parts == 1 else documents(rows).repartition(parts))
+    kept = sorted((r.doc_id or 0, bytes(r.kept).decode()) for r in got.select("row.doc_id", "bytes.kept").collect())
+    assert kept == [(0, other)] * 3 + [(1, own)] * 3 + [(2, "")] * 3
+
+
 def test_sections_settle_alike_in_batches_of_any_size():
     pick = np.random.default_rng(11)
     rows = sorted({tuple(r) for r in pick.integers(0, 4, (300, 6)).tolist()})
