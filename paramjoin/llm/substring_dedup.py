@@ -13,7 +13,10 @@ never cross documents and are judged on the text as it came.
    A suffix array of the shard (see suffix_array) puts equal strings side by
    side, and permuted common prefixes tell where they agree for LENGTH bytes:
    of each such group all but the earliest are repeats.
-4. The repeats' ranges meet their documents, which lose the bytes they cover.
+4. A hash with more sections than a shard holds, as at the edges of a passage
+   that many documents share, is settled string by string: each string's
+   digest is a key of its own, so the group spreads over all tasks.
+5. The repeats' ranges meet their documents, which lose the bytes they cover.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paramjoin.llm.documents import order_id, read_documents, text_bytes
@@ -37,6 +40,8 @@ GRAM = 24
 SHARD_BYTES = 2 << 20
 #: Texts are hashed together up to this many bytes at a time.
 BLOCK_BYTES = 4 << 20
+#: So many strings are compared by their digests at a time.
+BLOCK_STRINGS = 1 << 18
 
 _SECTION = "least bigint, digest bigint, id bigint, tie bigint, start int, stop int, " \
            "inner boolean, copy boolean"
@@ -234,6 +239,52 @@ def _shards(length: int):
     return run
 
 
+def _strings(text_col: str, length: int):
+    """Ranges of string starts in the cut sections of (id, tie, row, cut). The earliest start of each string in a
+    block comes with the string's digest; the others are known copies, keyed by their place."""
+    def settled(ids, ties, starts, digests):
+        ids, ties, starts = np.concatenate(ids), np.concatenate(ties), np.concatenate(starts)
+        high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+        order = np.lexsort((starts, ties, ids, low, high))
+        copy = np.zeros(len(order), bool)
+        copy[order[1:]] = (high[order][1:] == high[order][:-1]) & (low[order][1:] == low[order][:-1])
+        goes_on = copy[1:] & copy[:-1] & (ids[1:] == ids[:-1]) & (ties[1:] == ties[:-1]) & (starts[1:] == starts[:-1] + 1)
+        head = np.flatnonzero(np.r_[True, ~goes_on])
+        last = np.r_[head[1:], len(copy)] - 1
+        copy = copy[head]
+        return pa.record_batch([np.where(copy, ties[head], high[head]), np.where(copy, starts[head], low[head]),
+                                ids[head], ties[head], starts[head].astype(np.int32), starts[last].astype(np.int32),
+                                pa.array(copy)], names=["high", "low", "id", "tie", "start", "stop", "copy"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, ties, starts, digests = [], [], [], []
+        for batch in batches:
+            texts = _texts(batch.column(2).field(text_col))
+            for doc, tie, text, cut in zip(*(c.to_pylist() for c in batch.columns[:2]), texts, batch.column(3), strict=True):
+                for part in cut.as_py():
+                    for at in range(part["start"], part["stop"] - length + 1, BLOCK_STRINGS):
+                        own = np.arange(at, min(at + BLOCK_STRINGS, part["stop"] - length + 1))
+                        ids.append(np.full(len(own), doc))
+                        ties.append(np.full(len(own), tie))
+                        starts.append(own)
+                        digests += [xxhash.xxh3_128_digest(text[a:a + length]) for a in own.tolist()]
+                        if len(digests) >= BLOCK_STRINGS:
+                            yield settled(ids, ties, starts, digests)
+                            ids, ties, starts, digests = [], [], [], []
+        if digests:
+            yield settled(ids, ties, starts, digests)
+    return run
+
+
+def _later_strings(strings: DataFrame) -> DataFrame:
+    """Ranges of all string starts but the earliest of each digest; starts in a row become one range."""
+    place = ["id", "tie", "start"]
+    nth = F.row_number().over(Window.partitionBy("high", "low").orderBy(*place))
+    run = F.col("start") - F.row_number().over(Window.partitionBy("id", "tie").orderBy("start"))
+    return strings.withColumn("nth", nth).where("copy or nth > 1").withColumn("run", run) \
+        .groupBy("id", "tie", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("run")
+
+
 def _without(texts: list[bytes], starts: pa.Array, stops: pa.Array) -> pa.Array:
     kept, removed, spans = [], [], []
     for text, start, stop in zip(texts, starts, stops, strict=True):
@@ -269,13 +320,19 @@ def dedup_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     found = spark.read.parquet(path)
 
     span = ["id", "tie", "start", "stop"]
-    classes = found.where("not copy").drop("copy").repartition("least") \
+    firsts = found.where("not copy").drop("copy")
+    # At most one hash for every SHARD_BYTES of sections, so the list is small.
+    large = F.broadcast(firsts.groupBy("least").agg(F.sum(F.col("stop") - F.col("start") + length).alias("size"))
+                        .where(F.col("size") > SHARD_BYTES).select("least").checkpoint())
+    classes = firsts.join(large, "least", "left_anti").repartition("least") \
         .sortWithinPartitions("least", "digest", *span).mapInArrow(
             _classes, "least bigint, id bigint, tie bigint, start int, stop int, copy boolean")
-    contested = classes.where("not copy").groupBy("id", "tie").agg(
-        F.collect_list(F.struct("least", "start", (F.col("stop") + length).alias("stop"))).alias("cut"))
 
-    # Both joins below take whole rows, so that Spark shuffles the documents once and reads that shuffle twice.
+    def per_document(sections: DataFrame, *more: str) -> DataFrame:
+        return sections.groupBy("id", "tie").agg(
+            F.collect_list(F.struct(*more, "start", (F.col("stop") + length).alias("stop"))).alias("cut"))
+
+    # The joins below take whole rows, so that Spark shuffles the documents once and reads that shuffle again.
     def cut(row: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
         return _cut(_texts(row.field(text_col)), starts, stops)
 
@@ -283,14 +340,18 @@ def dedup_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         return _without(_texts(row.field(text_col)), starts, stops)
 
     whole = docs.select(F.struct("*").alias("row"), order_id(id_col).alias("id"), F.xxhash64(text).alias("tie"))
+    contested = per_document(classes.where("not copy"), "least")
     parts = whole.join(contested, ["id", "tie"]).dropDuplicates(["id", "tie"]).select("id", "tie", F.explode(F.arrays_zip(
         F.col("cut.least").alias("least"), F.col("cut.start").alias("start"),
         F.arrow_udf(cut, "array<binary>")("row", "cut.start", "cut.stop").alias("bytes"))).alias("part")) \
         .select("part.least", "id", "tie", "part.start", "part.bytes")
     overlaps = parts.repartition("least").sortWithinPartitions("least").mapInArrow(
         _shards(length), "id bigint, tie bigint, start int, stop int")
-    ranges = found.where("copy").select(span).unionAll(classes.where("copy").select(span)).unionAll(overlaps) \
-        .groupBy("id", "tie").agg(F.collect_list(F.struct("start", (F.col("stop") + length).alias("stop"))).alias("cut"))
+    crowded = per_document(firsts.join(large, "least", "left_semi").select(span).distinct())
+    strings = whole.join(crowded, ["id", "tie"]).dropDuplicates(["id", "tie"]).select("id", "tie", "row", "cut").mapInArrow(
+        _strings(text_col, length), "high bigint, low bigint, id bigint, tie bigint, start int, stop int, copy boolean")
+    ranges = per_document(found.where("copy").select(span).unionAll(classes.where("copy").select(span))
+                          .unionAll(overlaps).unionAll(_later_strings(strings).select(span)))
     return whole.join(ranges, ["id", "tie"], "left").select("row", F.arrow_udf(
         without, "struct<kept:binary,n_removed:bigint,n_spans:bigint>")("row", "cut.start", "cut.stop").alias("bytes"))
 

@@ -175,6 +175,31 @@ def test_repeated_strings_go(documents, length, gram):
         == without_repeats(rows, length)
 
 
+def test_no_task_sorts_a_large_group_of_sections(documents, monkeypatch):
+    most, shards = 2000, substring_dedup._shards
+
+    def watched(length):
+        def run(batches):
+            sizes = Counter()
+
+            def seen():
+                for batch in batches:
+                    for part in batch.to_pylist():
+                        sizes[part["least"]] += len(part["bytes"])
+                        assert sizes[part["least"]] <= most
+                    yield batch
+            yield from shards(length)(seen())
+        return run
+
+    monkeypatch.setattr(substring_dedup, "SHARD_BYTES", most)
+    monkeypatch.setattr(substring_dedup, "_shards", watched)
+    passage = prose(1, 30)
+    rows = [(i, prose(100 + i, 20) + passage + prose(200 + i, 20 + i % 5)) for i in range(60)]
+    rows += [(60, "ab" * 3000), (61, rows[5][1]), (62, "b" * 150 + "ab" * 90), (63, None)]
+    got = substring_dedup.dedup_substrings(documents(rows + rows[:3]).repartition(5)).select("row.doc_id", "bytes.kept")
+    assert {k: bytes(v) for k, v in by_id(got, "kept").items()} == without_repeats(rows, 100)
+
+
 @pytest.mark.parametrize("parts", [1, 3])
 def test_repeated_rows_are_one_document(documents, parts):
     own, other = prose(1, 40), prose(2, 40)
