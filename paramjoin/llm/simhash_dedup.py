@@ -153,10 +153,12 @@ def _links(most: int):
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row per input row: its id, `fingerprint` (a whole number) and
-    `component_id`, the smallest document id reachable over fingerprints that
-    differ in at most `max_bits` (4 or fewer) bits.
+                    shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, carried: tuple[str, ...] = ()) -> DataFrame:
+    """One row per input row: its id, the `carried` columns, `fingerprint` (a
+    whole number), `component_id`, the smallest document id reachable over
+    fingerprints that differ in at most `max_bits` (4 or fewer) bits, and
+    `component`, which tells groups apart even if their smallest ids are equal
+    or missing.
 
     Texts without words, missing ones included, share fingerprint 0. Rows with
     one id stay separate rows; missing ids come last and are never a
@@ -168,7 +170,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def printed(texts: pa.Array) -> pa.Array:
         return pa.array(np.array([fingerprint(t, shingle_words) for t in texts.to_pylist()], np.uint64).view(np.int64))
 
-    prints = docs.select(F.col(id_col), order_id(id_col).alias("id"),
+    prints = docs.select(F.col(id_col), *carried, order_id(id_col).alias("id"),
                          F.arrow_udf(printed, "bigint")(text_bytes(text_col)).alias("fingerprint")).checkpoint()
     firsts = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
     # A fingerprint has about 180 keys, so they are made in as many tasks as a large shuffle has.
@@ -179,8 +181,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     groups = firsts.join(groups, firsts["fingerprint"] == groups["node"], "left") \
         .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     names = with_smallest(groups, "component", "first", "component_id")
-    return prints.join(names.select("fingerprint", "component_id"), "fingerprint") \
-        .select(id_col, "fingerprint", "component_id")
+    return prints.join(names.select("fingerprint", "component_id", "component"), "fingerprint") \
+        .select(id_col, *carried, "fingerprint", "component_id", "component")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
