@@ -38,7 +38,7 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _IDENTIFIER = re.compile(
     r"""(?<![a-z])(?:user(?:_?name)?|login|account(?:_?id)?|client_?id|access_?key(?:_?id)?)"""
     r"""["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""", re.ASCII | re.IGNORECASE)
-_LOOSE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{32,}={0,2}")
+_LOOSE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}={0,2}")
 _ENDPOINT = re.compile(r"""(?<![A-Za-z0-9])[A-Za-z][A-Za-z0-9+.-]{1,20}://[^\s"'<>]+""")
 _BLANK_LINE = re.compile(r"\n[\x20\t\r]*\n")
 

@@ -58,6 +58,13 @@ def test_weak_parts_need_a_partner_in_their_scope():
     assert kinds("see https://example.com/page") == [] and kinds(f"only {loose}") == [] and kinds("login: bob") == []
 
 
+@pytest.mark.parametrize("name", ["AWS_SECRET_ACCESS_KEY=", "AccountKey="])
+def test_a_secret_right_after_its_name_is_found(name):
+    loose = "Zx9/" * 10
+    text = f"AKIA{'A1B2' * 4}\n{name}{loose}"
+    assert ("loose_secret", len(text) - 40, len(text)) in secret_scan.find_secrets(text)
+
+
 # Lines
 
 def shared_lines_dropped(rows):
