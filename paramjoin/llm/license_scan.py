@@ -136,31 +136,59 @@ class LicenceAutomaton:
         return found, self._chained(runs)
 
     def _chained(self, runs: list[tuple[int, int, int]]) -> list[Match]:
-        """Chain runs that go on in the same notice; keep chains that cover enough of it."""
-        open_chains: dict[str, list[int]] = {}
-        out = []
-
-        def close(label: str) -> None:
-            start, end, _, covered = open_chains.pop(label)
+        """Chain runs that go on in the same notice; keep chains that cover enough of it.
+
+        A run that goes back in the notice may repeat words of a clause or begin
+        the notice anew. So the chains before it stay open and it opens another;
+        of chains that share words the one that covers most counts.
+        """
+        # By label and the last word reached in the notice: start, end, words covered, end of the last run seen.
+        open_chains: dict[str, dict[int, list[int]]] = {}
+        closed: dict[str, list[Match]] = {}
+
+        def close(label: str, chain: list[int]) -> None:
+            start, end, covered, _ = chain
             if covered >= LEAST_COVER * self.sizes[label]:
-                out.append(Match(label, start, end, min(1.0, covered / self.sizes[label])))
+                closed.setdefault(label, []).append(Match(label, start, end, min(1.0, covered / self.sizes[label])))
 
         for start, end, state in runs:
             if self.place[state] is None:
                 continue
             label, last = self.place[state]
-            chain = open_chains.get(label)
-            if chain and (start - chain[1] > MOST_GAP or last <= chain[2]):
-                close(label)
-                chain = None
-            if chain:
-                chain[3] += min(end - max(start, chain[1]), last - chain[2])
-                chain[1], chain[2] = end, last
-            else:
-                open_chains[label] = [start, end, last, end - start]
-        for label in list(open_chains):
-            close(label)
-        return out
+            chains, longest = {}, None
+            for reached, chain in open_chains.get(label, {}).items():
+                if start - chain[3] > MOST_GAP:
+                    close(label, chain)
+                    continue
+                chain[3] = end
+                if last <= reached:
+                    chains[reached] = chain
+                    continue
+                chain[2] += min(end - max(start, chain[1]), last - reached)
+                chain[1] = end
+                if longest and longest[2] >= chain[2]:
+                    chain, longest = longest, chain
+                if longest:
+                    close(label, longest)
+                longest = chain
+            longest = longest or [start, end, end - start, end]
+            if last in chains:
+                low, longest = sorted((chains[last], longest), key=lambda c: c[2])
+                close(label, low)
+            open_chains[label] = chains | {last: longest}
+        for label, chains in open_chains.items():
+            for chain in chains.values():
+                close(label, chain)
+        out = []
+        for matches in closed.values():
+            own = []
+            for match in sorted(matches, key=lambda m: m.start):
+                if not own or match.start >= own[-1].end:
+                    own.append(match)
+                elif match.cover > own[-1].cover:
+                    own[-1] = match
+            out += own
+        return sorted(out, key=lambda m: m.start)
 
 
 def find_licences(docs: DataFrame, automaton: LicenceAutomaton | None = None, id_col: str = "doc_id",

@@ -7,7 +7,8 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Notices as their licences word them, by label.
+#: Notices as their licences word them, by label. The BSD notice lacks its clause on binary forms: with it, the
+#: two-clause licence, which ends there, would cover enough to pass for the three-clause one.
 NOTICES = {
     "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without

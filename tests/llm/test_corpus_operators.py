@@ -393,6 +393,24 @@ def test_reworded_notices_are_found(documents):
     assert got[2].notices == [] and got[3].n_words == 0
 
 
+def test_a_notice_that_repeats_its_own_words_and_names_an_organisation():
+    two = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+        that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice,
+        this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
+        copyright notice, this list of conditions and the following disclaimer in the documentation and/or other
+        materials provided with the distribution."""
+    three = two + """ 3. Neither the name of Example Inc. nor the names of its contributors may be used to endorse or
+        promote products derived from this software without specific prior written permission."""
+    automaton = license_scan.LicenceAutomaton()
+    found = lambda text: [(m.label, m.start) for m in automaton.scan(license_scan.words(text.encode()))[1]]
+    size = len(license_scan.words(three.encode()))
+    assert found(three) == [("bsd-3", 0)] and found(two) == []
+    assert found(f"{three}\n{three}") == [("bsd-3", 0), ("bsd-3", size)]
+    assert found(f"the above copyright notice, this list of conditions\n{three}") == [("bsd-3", 8)]
+    assert found(f"{license_scan.NOTICES['mit']} " * 3) == [
+        ("mit", i * automaton.sizes["mit"]) for i in range(3)]
+
+
 # Fingerprints
 
 def test_collision_rate_is_the_weighted_jaccard_similarity():
