@@ -7,7 +7,8 @@ reported only when a complementary part lies near them in the same scope:
 
 * `identifier` (an assigned user, account or client id) needs a secret;
 * `loose_secret` (a long bare token mixing cases and digits) needs an identifier;
-* `endpoint` (a URL of a service) needs a secret that is strong or was linked.
+* `endpoint` (a URL of a service) needs a secret that is strong or was linked;
+  hex digits within a URL are often just part of an address and do not count.
 
 A scope is a block of text without a blank line; "near" means at most REACH
 code points between the two parts. The parts of one text are sorted by start,
@@ -85,8 +86,10 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         keys = [(s, e) for k, s, e in strong if k != "access"]
         ids = _Parts(names + [(s, e) for k, s, e in strong if k == "access"], blanks)
         linked = [span for span in loose if ids.near(*span)]
+        ends = [e for _, e in urls]
+        in_url = lambda start: (at := bisect_right(ends, start)) < len(urls) and urls[at][0] <= start
         any_secret, sure = _Parts(keys + loose, blanks), _Parts(
-            [(s, e) for k, s, e in strong if k == "assign"] + linked, blanks)
+            [(s, e) for k, s, e in strong if k == "assign" or k == "hex" and not in_url(s)] + linked, blanks)
         found += [("identifier", *span) for span in names if any_secret.near(*span)]
         found += [("loose_secret", *span) for span in linked]
         found += [("endpoint", *span) for span in urls if sure.near(*span)]

@@ -65,6 +65,12 @@ def test_a_secret_right_after_its_name_is_found(name):
     assert ("loose_secret", len(text) - 40, len(text)) in secret_scan.find_secrets(text)
 
 
+def test_an_endpoint_beside_a_hex_secret_is_found():
+    kinds = lambda text: [k for k, _, _ in secret_scan.find_secrets(text)]
+    assert kinds(f"https://db.example.com/x {'0a1b' * 8}") == ["endpoint", "hex"]
+    assert kinds(f"https://example.com/{'0a1b' * 8} and https://example.com/y") == ["hex"]
+
+
 # Lines
 
 def shared_lines_dropped(rows):
