@@ -27,8 +27,8 @@ from paramjoin.llm.documents import read_documents
 ORDER = 4
 TRAIN_DOCS = 600
 UNKNOWN = "und"
-#: Texts are scored together up to this many bytes at a time.
-BLOCK_BYTES = 8 << 20
+#: Bytes are counted and scored in blocks of this size; a longer text is cut.
+BLOCK_BYTES = 1 << 20
 
 
 class Level(NamedTuple):
@@ -39,9 +39,30 @@ class Level(NamedTuple):
     escapes: np.ndarray
 
 
-def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Every byte with the ORDER bytes before it as one number, and where each text starts."""
-    data = [b"\n" * ORDER + t.lower().encode() for t in texts]
+def pieces(texts: list[str]) -> Iterator[tuple[int, bytes]]:
+    """The number of each text with its bytes, at most BLOCK_BYTES at a time, each piece after the ORDER bytes before it."""
+    for i, text in enumerate(texts):
+        data = b"\n" * ORDER + text.lower().encode()
+        for at in range(0, max(1, len(data) - ORDER), BLOCK_BYTES):
+            yield i, data[at:at + BLOCK_BYTES + ORDER]
+
+
+def blocks(texts: list[str]) -> Iterator[tuple[list[int], list[bytes]]]:
+    """Pieces of texts together, up to BLOCK_BYTES."""
+    owners, data, size = [], [], 0
+    for i, piece in pieces(texts):
+        if data and size + len(piece) > BLOCK_BYTES:
+            yield owners, data
+            owners, data, size = [], [], 0
+        owners.append(i)
+        data.append(piece)
+        size += len(piece)
+    if data:
+        yield owners, data
+
+
+def grams(data: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte with the ORDER bytes before it as one number, and where each piece starts."""
     starts = np.cumsum([0] + [len(d) for d in data[:-1]])
     joined = np.frombuffer(b"".join(data), np.uint8).astype(np.uint64)
     out = joined.copy()
@@ -53,9 +74,10 @@ def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            keys, n = np.unique(grams([text])[0][ORDER:], return_counts=True)
-            yield pa.record_batch([pa.array([lang] * len(keys), pa.string()), keys.view(np.int64), n],
-                                  names=["lang", "gram", "n"])
+            for _, piece in pieces([text]):
+                keys, n = np.unique(grams([piece])[0][ORDER:], return_counts=True)
+                yield pa.record_batch([pa.array([lang] * len(keys), pa.string()), keys.view(np.int64), n],
+                                      names=["lang", "gram", "n"])
 
 
 def _levels(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> list[Level]:
@@ -119,26 +141,25 @@ def train(labelled: DataFrame, docs_per_language: int = TRAIN_DOCS) -> tuple[lis
     return langs, _levels({lang: (keys[of == i], n[of == i]) for i, lang in enumerate(langs)}) if langs else []
 
 
+def _score(langs: list[str], levels: list[Level], texts: pa.Array) -> pa.StructArray:
+    """The language that codes each text in the fewest bits, and its share of the likelihood."""
+    bits = np.zeros((len(texts), len(langs)))
+    for owners, data in blocks([t or "" for t in texts.to_pylist()]):
+        keys, starts = grams(data)
+        unique, back = np.unique(keys, return_inverse=True)
+        own = code_lengths(levels, unique)[back]
+        for k in range(ORDER):
+            own[starts + k] = 0
+        np.add.at(bits, owners, np.add.reduceat(own, starts, axis=0, dtype=np.float64))
+    best = bits.argmin(axis=1)
+    behind = np.minimum(bits - bits.min(axis=1, keepdims=True), 1000)
+    return pa.StructArray.from_arrays([pa.array([langs[b] for b in best], pa.string()),
+                                       pa.array(1 / np.exp2(-behind).sum(axis=1))], ["lang", "score"])
+
+
 def _scorer(shared):
     def score(texts: pa.Array) -> pa.Array:
-        langs, levels = shared.value
-        texts, totals = [t or "" for t in texts.to_pylist()], []
-        at = size = 0
-        for i, text in enumerate(texts):
-            size += len(text)
-            if size >= BLOCK_BYTES or i == len(texts) - 1:
-                keys, starts = grams(texts[at:i + 1])
-                unique, back = np.unique(keys, return_inverse=True)
-                bits = code_lengths(levels, unique)[back]
-                for k in range(ORDER):
-                    bits[starts + k] = 0
-                totals.append(np.add.reduceat(bits, starts, axis=0, dtype=np.float64))
-                at, size = i + 1, 0
-        bits = np.concatenate(totals) if totals else np.empty((0, len(langs)))
-        best = bits.argmin(axis=1)
-        behind = np.minimum(bits - bits.min(axis=1, keepdims=True), 1000)
-        return pa.StructArray.from_arrays([pa.array([langs[b] for b in best], pa.string()),
-                                           pa.array(1 / np.exp2(-behind).sum(axis=1))], ["lang", "score"])
+        return _score(*shared.value, texts)
     return F.arrow_udf(score, "struct<lang:string,score:double>")
 
 

@@ -246,7 +246,7 @@ def test_language_of_held_out_texts(spark):
 
 def test_code_lengths_are_those_of_one_tree():
     text = "abracadabra abracad"
-    keys, n = np.unique(language_id.grams([text])[0][language_id.ORDER:], return_counts=True)
+    keys, n = np.unique(language_id.grams([next(language_id.pieces([text]))[1]])[0][language_id.ORDER:], return_counts=True)
     levels = language_id._levels({"x": (keys, n)})
     data = b"\n" * language_id.ORDER + text.encode()
     follow = defaultdict(Counter)
@@ -265,10 +265,24 @@ def test_code_lengths_are_those_of_one_tree():
     other = "cadabra braz!"
     data = b"\n" * language_id.ORDER + other.encode()
     want = [bits(data[at - language_id.ORDER:at], data[at]) for at in range(language_id.ORDER, len(data))]
-    got = language_id.code_lengths(levels, language_id.grams([other])[0][language_id.ORDER:])[:, 0]
+    got = language_id.code_lengths(levels, language_id.grams([next(language_id.pieces([other]))[1]])[0][language_id.ORDER:])[:, 0]
     assert got == pytest.approx(want, rel=1e-4)
 
 
+def test_long_texts_score_the_same_in_blocks(spark, monkeypatch):
+    model = (["aa", "bb"], language_id._levels(
+        {lang: np.unique(language_id.grams([next(language_id.pieces([text]))[1]])[0][language_id.ORDER:], return_counts=True)
+         for lang, text in (("aa", prose(1, 3000)), ("bb", prose(2, 3000)[::-1]))}))
+    texts = pa.array([prose(3, 2000), None, "é" * 301, "", prose(4, 900)[::-1], "x"])
+
+    whole = language_id._score(*model, texts)
+    monkeypatch.setattr(language_id, "BLOCK_BYTES", 97)
+    cut = language_id._score(*model, texts)
+    assert cut.field("lang") == whole.field("lang")
+    assert cut.field("score").to_pylist() == pytest.approx(whole.field("score").to_pylist())
+    assert max(len(b"".join(data)) for _, data in language_id.blocks(texts.to_pylist()[:1])) <= 97 + language_id.ORDER
+
+
 # Quality
 
 def test_statistics_of_a_text():
