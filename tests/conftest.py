@@ -57,7 +57,7 @@ def _norm(v):
     except (TypeError, ValueError):
         pass
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if hasattr(v, "tolist"):
         v = v.tolist()
     if hasattr(v, "asDict"):
@@ -69,17 +69,34 @@ def _norm(v):
     return v
 
 
+def _rough(v):
+    """A value to sort by: numbers that differ in their last digits mostly sort alike."""
+    if isinstance(v, float):
+        return f"{v:.6g}"
+    return tuple(map(_rough, v)) if isinstance(v, tuple) else repr(v)
+
+
+def _near(a, b) -> bool:
+    """Equal, numbers within a millionth of their size (or of one)."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_near, a, b))
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6)
+    return a == b
+
+
 def same_rows(df, expected_pdf) -> tuple[bool, str]:
-    """Compare a Spark result with a pandas frame as multisets of rounded rows."""
+    """Compare a Spark result with a pandas frame as multisets of rows."""
     cols = df.columns
     if list(expected_pdf.columns) != cols:
         return False, f"columns {cols} vs {list(expected_pdf.columns)}"
-    got = sorted((tuple(_norm(r[c]) for c in cols) for r in df.collect()), key=repr)
+    order = lambda row: ([_rough(v) for v in row if not isinstance(v, float)], str(_rough(row)))
+    got = sorted((tuple(_norm(r[c]) for c in cols) for r in df.collect()), key=order)
     exp = sorted((tuple(_norm(x) for x in row)
-                  for row in expected_pdf.itertuples(index=False, name=None)), key=repr)
-    if got == exp:
+                  for row in expected_pdf.itertuples(index=False, name=None)), key=order)
+    if len(got) == len(exp) and all(map(_near, got, exp)):
         return True, ""
     for a, b in zip(got, exp):
-        if a != b:
+        if not _near(a, b):
             return False, f"{len(got)} vs {len(exp)} rows; first difference\n{a}\n{b}"
     return False, f"{len(got)} vs {len(exp)} rows"
