@@ -21,7 +21,8 @@ import os
 import re
 import struct
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, pairwise
 from typing import BinaryIO
 
 import numpy as np
@@ -40,9 +41,9 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 FILE_BYTES = 32 << 20
 #: Texts are encoded together up to this many characters at a time.
-BATCH_CHARS = 4 << 20
-#: A tokenizer remembers the ids of words until their texts reach this size.
-KNOWN_CHARS = 8 << 20
+BATCH_CHARS = 2 << 20
+#: A tokenizer remembers the ids of so many words: the first it meets, so mostly the common ones.
+KNOWN_WORDS = 400_000
 
 # Magic numbers of the seekable format: its skippable frame for the table, one for other data, and the last four bytes.
 TABLE_FRAME, INDEX_FRAME, LAST_BYTES = 0x184D2A5E, 0x184D2A5D, b"\xb1\xea\x92\x8f"
@@ -62,24 +63,43 @@ class Encoder:
         before = rules["pre_tokenizer"] or {}
         self.by_word = not (rules["normalizer"] or rules["truncation"] or rules["padding"] or rules["post_processor"]) \
             and all(before.get(k) == v for k, v in _BYTE_LEVEL.items())
+        vocabulary = self.tokenizer.get_vocab()
+        #: Whether an id begins with a space, by id; the vocabulary writes a space as Ġ.
+        self.spaced = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.spaced[[i for token, i in vocabulary.items() if token[:1] == "Ġ"]] = True
         self.known: dict[str, bytes] = {}
-        self.size = 0
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids after a space. Words without a space inside are encoded as one text."""
+        inside = [w for w in words if " " in w]
+        yield from zip(inside, self._ids([" " + w for w in inside]), strict=True)
+        plain = [w for w in words if " " not in w]
+        if plain:
+            ids = self._ids([" " + " ".join(plain)])[0]
+            cuts = [*(4 * np.flatnonzero(self.spaced[np.frombuffer(ids, "<u4")])).tolist(), len(ids)]
+            yield from zip(plain, (ids[a:b] for a, b in pairwise(cuts)), strict=True)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as bytes."""
         if not self.by_word:
             return self._ids(texts)
-        if self.size > KNOWN_CHARS:
-            self.known, self.size = {}, 0
         cut = [_WORD_START.split(t) for t in texts]
         firsts = self._ids([words.pop(0) for words in cut])
         new = list(set(chain.from_iterable(cut)) - self.known.keys())
-        self.known.update(zip(new, self._ids([" " + w for w in new]), strict=True))
-        self.size += sum(map(len, new))
-        return [first + b"".join(map(self.known.__getitem__, words)) for first, words in zip(firsts, cut, strict=True)]
+        self.known.update(self._words(new))
+        out = [first + b"".join(map(self.known.__getitem__, words)) for first, words in zip(firsts, cut, strict=True)]
+        for word in new[:max(0, len(self.known) - KNOWN_WORDS)]:
+            del self.known[word]
+        return out
+
+
+@lru_cache(maxsize=1)
+def _encoder(blob: bytes) -> Encoder:
+    """The tokenizer that a worker process keeps from task to task."""
+    return Encoder(blob)
 
 
 def _frame(magic: int, data: bytes) -> bytes:
@@ -103,12 +123,12 @@ class TokenFileWriter:
         self._add(self.zstd.compress(tokens), tokens)
         self.ids.append(doc_id)
 
-    def close(self) -> bytes:
-        """The whole file."""
+    def body(self) -> bytes:
+        """The whole file but for LAST_BYTES."""
         known = [i for i in self.ids if i is not None]
         self._add(_frame(INDEX_FRAME, struct.pack("<Q", self.number) + np.array(known, "<i8").tobytes()), b"")
         table = np.array(self.table, "<u4").tobytes() + struct.pack("<IB", len(self.table), CHECKSUMS)
-        return b"".join(self.frames) + _frame(TABLE_FRAME, table + LAST_BYTES)
+        return b"".join([*self.frames, _frame(TABLE_FRAME, table + LAST_BYTES)[:-len(LAST_BYTES)]])
 
 
 class TokenFile:
@@ -150,13 +170,16 @@ class TokenFile:
 
 
 def _encoded(encoder: Encoder, batch: pa.RecordBatch) -> Iterator[tuple[int | None, bytes]]:
-    ids, texts = batch.column(0).to_pylist(), [t or "" for t in batch.column(1).to_pylist()]
-    at = size = 0
-    for i, text in enumerate(texts):
-        size += len(text)
-        if size >= BATCH_CHARS or i == len(texts) - 1:
-            yield from zip(ids[at:i + 1], encoder.encode(texts[at:i + 1]), strict=True)
-            at, size = i + 1, 0
+    """Each document's id and token ids, a bounded number of characters at a time."""
+    ids, texts, size = [], [], 0
+    for doc_id, text in zip(batch.column(0), batch.column(1)):
+        ids.append(doc_id.as_py())
+        texts.append(text.as_py() or "")
+        size += len(texts[-1])
+        if size >= BATCH_CHARS:
+            yield from zip(ids, encoder.encode(texts), strict=True)
+            ids, texts, size = [], [], 0
+    yield from zip(ids, encoder.encode(texts), strict=True)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID,
@@ -173,22 +196,21 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     last = struct.pack("<I", end_id)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, first = Encoder(shared.value), TaskContext.get().partitionId() << 32
-        out = TokenFileWriter(first)
+        encoder, out = _encoder(shared.value), TokenFileWriter(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for doc_id, tokens in _encoded(encoder, batch):
                 out.add(doc_id, tokens + last)
                 if out.size >= file_bytes:
-                    yield pa.record_batch([pa.array([out.close()])], names=["file"])
+                    yield pa.record_batch([pa.array([out.body()])], names=["file"])
                     out = TokenFileWriter(out.number + 1)
         if out.ids:
-            yield pa.record_batch([pa.array([out.close()])], names=["file"])
+            yield pa.record_batch([pa.array([out.body()])], names=["file"])
 
     order = [F.col("id").isNull(), F.col("id"), F.xxhash64("content")]
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("content"))
     files = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, "file binary")
     # One record a file: the writer's line separator is what the format puts at a file's end.
-    files.select(F.expr("substring(file, 1, length(file) - 4)").cast("string")).write \
+    files.select(F.col("file").cast("string")).write \
         .option("maxRecordsPerFile", 1).option("encoding", "ISO-8859-1") \
         .option("lineSep", LAST_BYTES.decode("latin-1")).text(path)
 

@@ -22,13 +22,16 @@ def ids_of(text):
     return np.array([*ids, token_files.END_ID], "<u4").tobytes()
 
 
-def test_words_encoded_once_give_the_same_ids():
+@pytest.mark.parametrize("known", [400_000, 10])
+def test_words_encoded_once_give_the_same_ids(monkeypatch, known):
+    monkeypatch.setattr(token_files, "KNOWN_WORDS", known)
     with open(FILE, "rb") as f:
         encoder = token_files.Encoder(f.read())
     parts = ["a", "é", " ", "  ", "\n", "\x1c", "\x85", "'s", "1", "²", "中", "!", "_", "<|endoftext|>", "\xa0", "word", "𝟙"]
     pick = random.Random(1)
     texts = ["".join(pick.choices(parts, k=pick.randrange(14))) for _ in range(20_000)]
-    assert encoder.by_word and encoder.encode(texts) == encoder._ids(texts)
+    got = encoder.encode(texts[:9000]) + encoder.encode(texts[9000:])
+    assert encoder.by_word and got == encoder._ids(texts) and len(encoder.known) <= known
 
 
 def test_single_documents_are_read_alone():
@@ -36,7 +39,7 @@ def test_single_documents_are_read_alone():
     tokens = [np.arange(n, dtype="<u4").tobytes() for n in (3, 1, 5000, 2)]
     for doc_id, data in zip((4, 9, 9, None), tokens):
         out.add(doc_id, data)
-    blob = out.close()
+    blob = out.body() + token_files.LAST_BYTES
     file = token_files.TokenFile(io.BytesIO(blob))
     assert (len(file), file.number, list(file.find(9)), list(file.find(5)), file.doc_id(3)) == (4, 7, [1, 2], [], None)
     assert [file.tokens(i) for i in range(4)] == tokens and file.starts.tolist() == [0, 3, 4, 5004, 5006]
