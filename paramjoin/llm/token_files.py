@@ -88,12 +88,19 @@ class Encoder:
             return self._ids(texts)
         cut = [_WORD_START.split(t) for t in texts]
         firsts = self._ids([words.pop(0) for words in cut])
-        new = list(set(chain.from_iterable(cut)) - self.known.keys())
+        words = pa.array(list(chain.from_iterable(cut)), pa.string()).dictionary_encode()
+        if not len(words):
+            return firsts
+        distinct = words.dictionary.to_pylist()
+        new = [w for w in distinct if w not in self.known]
         self.known.update(self._words(new))
-        out = [first + b"".join(map(self.known.__getitem__, words)) for first, words in zip(firsts, cut, strict=True)]
+        ids = pa.array([self.known[w] for w in distinct], pa.large_binary()).take(words.indices)
         for word in new[:max(0, len(self.known) - KNOWN_WORDS)]:
             del self.known[word]
-        return out
+        _, starts, data = ids.buffers()
+        cuts = np.frombuffer(starts, np.int64)[np.cumsum([0, *map(len, cut)])].tolist()
+        data = memoryview(data)
+        return [b"".join((first, data[a:b])) for first, (a, b) in zip(firsts, pairwise(cuts), strict=True)]
 
 
 @lru_cache(maxsize=1)
