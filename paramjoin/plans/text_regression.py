@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paramjoin.plans.linreg import DEFAULT_STEPS, LEARNING_RATE
 from paramjoin.plans.text import bag_of_words
-from paramjoin.session import checkpoint_root, job_dir
+from paramjoin.session import checkpoint_root, job_dir, stored
 from paramjoin.sources.tables import read_table
 
 
@@ -39,7 +39,7 @@ def fit_words(features: DataFrame, steps: int = DEFAULT_STEPS, rate: float = LEA
     cells = features.drop("token")
     n = cells.select("doc_id").distinct().count()
     words = features.groupBy("word_id", "token").agg(F.count("*").alias("n_documents"), F.sum(F.col("y") * F.col("x")).alias("xy"))
-    weights = words.select("word_id", "token", "n_documents", "xy", F.lit(0.0).alias("weight")).checkpoint()
+    weights = stored(words.select("word_id", "token", "n_documents", "xy", F.lit(0.0).alias("weight")))
     for step in range(steps):
         if step == 0:
             gradient = -F.col("xy")
@@ -51,8 +51,8 @@ def fit_words(features: DataFrame, steps: int = DEFAULT_STEPS, rate: float = LEA
                 .agg(F.sum(F.col("fitted") * F.col("x")).alias("xf"))
             gradient = F.col("xf") - F.col("xy")
             moved = weights.join(sums, "word_id")
-        weights = moved.select("word_id", "token", "n_documents", "xy",
-                               (F.col("weight") - F.lit(rate / max(n, 1)) * gradient).alias("weight")).checkpoint()
+        weights = stored(moved.select("word_id", "token", "n_documents", "xy",
+                                      (F.col("weight") - F.lit(rate / max(n, 1)) * gradient).alias("weight")))
     return weights.select("token", "weight", "n_documents")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: str = "*", shuffle_partitions: int = 8,
@@ -58,3 +58,15 @@ def job_dir(spark: SparkSession, name: str) -> str:
     """A new, unique output folder for one run of a job, under the checkpoint root."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/jobs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str = "step") -> DataFrame:
+    """``df`` written under the checkpoint root and read back.
+
+    Loops use this rather than ``checkpoint()``, which keeps Spark's estimate of
+    the size: estimates of joins multiply from step to step until they no longer
+    fit in memory. A written table has its true size.
+    """
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

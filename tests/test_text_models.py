@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from paramjoin.plans import text_regression
+from paramjoin.plans import text_regression, topic_fit
 
 DOCS = "doc_id bigint, text string"
 
@@ -38,3 +38,43 @@ def test_word_weights_match_dense_descent(spark, steps):
 def test_no_labelled_words(spark):
     none = text_regression.word_features(spark.createDataFrame([(1, "a text")], DOCS), spark.createDataFrame([], "doc_id bigint, y double"))
     assert text_regression.fit_words(none, 2).count() == 0
+
+
+def made_up_texts(n):
+    """Texts from three vocabularies that share one word."""
+    pick = np.random.default_rng(4)
+    kinds = ["abcdefgh", "ijklmnop", "qrstuvwx"]
+    return [(i, " ".join([*pick.choice(list(kinds[i % 3]), 40), "it"]), i % 3) for i in range(n)]
+
+
+@pytest.mark.parametrize("topics", [3, 40])
+def test_topics_explain_words_as_well_as_the_true_groups(spark, tmp_path, topics):
+    texts = made_up_texts(30)
+    docs = spark.createDataFrame([t[:2] for t in texts] + [(98, None), (99, "...")], DOCS)
+    model = topic_fit.fit_topics_to_texts(docs, str(tmp_path), topics).collect()
+    shares = spark.read.parquet(str(tmp_path / "shares")).collect()
+    probs, mixes = Counter(), Counter()
+    for r in model:
+        probs[r.topic_id, r.token] += r.prob
+    for r in shares:
+        mixes[r.doc_id, r.topic_id] += r.share
+    for table, ids in ((probs, range(topics)), (mixes, range(30))):
+        sums = Counter()
+        for (i, _), value in table.items():
+            sums[i] += value
+        assert sorted(sums) == list(ids) and list(sums.values()) == pytest.approx([1] * len(ids))
+    groups = [Counter() for _ in range(3)]
+    for _, text, kind in texts:
+        groups[kind].update(words(text))
+    by_topic, by_group = 0, 0
+    for i, text, kind in texts:
+        for w in words(text):
+            by_topic += np.log(sum(mixes[i, t] * probs[t, w] for t in range(topics)))
+            by_group += np.log(groups[kind][w] / groups[kind].total())
+    assert by_topic >= by_group - 1e-6
+
+
+def test_equal_texts_make_one_topic(spark, tmp_path):
+    docs = spark.createDataFrame([(i, "one text") for i in range(4)], DOCS)
+    model = topic_fit.fit_topics_to_texts(docs, str(tmp_path), 2).collect()
+    assert sorted((r.topic_id, r.token, round(r.prob, 9)) for r in model) == [(t, w, 0.5) for t in (0, 1) for w in ("one", "text")]
