@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from paramjoin.functions.arrays import format_vector
 from paramjoin.functions.random import categorical, dirichlet_draw, element_keys, np_normal, row_key, uniform
+from paramjoin.operators.moments import group_moments
 from paramjoin.operators.quarantine import first_failure, write_split
 from paramjoin.session import job_dir
 from paramjoin.sources.tables import read_table
@@ -325,23 +326,9 @@ def validate_points(points: DataFrame, params: DataFrame, d: int = DIM) -> DataF
 
 
 def cluster_stats(points: DataFrame, d: int = DIM) -> DataFrame:
-    """Count, mean and scatter matrix per current cluster over complete points.
-
-    One aggregate: scatter[i][j] = n * covar_pop(x_i, x_j), which Spark merges
-    with a numerically stable update across partitions.
-    """
+    """Count, mean and scatter matrix per current cluster over complete points."""
     pts = complete_points(points, d).where(F.col("membership").isNotNull())
-    x = [F.get(F.col("data"), i) for i in range(d)]
-    aggs = [F.count(F.lit(1)).alias("n")] + [F.avg(x[i]).alias(f"m{i}") for i in range(d)]
-    aggs += [F.covar_pop(x[i], x[j]).alias(f"c{i}_{j}") for i in range(d) for j in range(i, d)]
-    st = pts.groupBy(F.col("membership").alias("cluster_id")).agg(*aggs)
-
-    def cell(i, j):
-        a, b = min(i, j), max(i, j)
-        return F.col(f"c{a}_{b}") * F.col("n")
-    scatter = F.array(*[F.array(*[cell(i, j) for j in range(d)]) for i in range(d)])
-    return st.select("cluster_id", "n", F.array(*[F.col(f"m{i}") for i in range(d)]).alias("mean"),
-                     scatter.alias("scatter"))
+    return group_moments(pts.withColumnRenamed("membership", "cluster_id"), "cluster_id", "data", d)
 
 
 def model_refresh(params: DataFrame, updates: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -56,6 +57,8 @@ def _norm(v):
             return v.to_pydatetime().replace(tzinfo=None)
     except (TypeError, ValueError):
         pass
+    if type(v) is datetime.date:
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if hasattr(v, "tolist"):
