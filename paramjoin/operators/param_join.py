@@ -2,11 +2,13 @@
 
 ``param_join_apply`` is the whole model-to-data pattern in one call:
 
-1. ``prepare`` runs on the model table once per model (never per pair);
-2. models and data meet on key expressions (``model_key`` is evaluated on
-   the prepared models, ``data_key`` on the data) through
+1. ``model_key`` is evaluated on the models as given, then ``prepare`` runs on
+   them once per model (under ``naive`` once per pair, after the join); it must
+   keep the columns it gets;
+2. models and data meet on their keys through
    :func:`paramjoin.operators.model_join.model_join`, by broadcast when the
-   prepared model table passes its size check, else by shuffle;
+   prepared model table passes its size check, else by shuffle; without keys
+   every datum meets every model;
 3. ``apply`` maps every matching pair to zero or more deltas: a column
    expression giving an array (of structs or numbers) per pair;
 4. ``combine`` reduces the deltas of each datum: aggregate expressions over
@@ -31,10 +33,11 @@ from paramjoin.operators.model_join import DEFAULT_MAX_BROADCAST_ROWS, model_joi
 from paramjoin.session import checkpoint_root
 
 DELTA = "delta"
+KEY = "__key"
 
 
 def param_join_apply(data: DataFrame, models: DataFrame, *, datum_cols: Sequence[str],
-                     data_key, model_key,
+                     data_key=None, model_key=None,
                      apply: Callable[[], Column],
                      prepare: Callable[[DataFrame], DataFrame] | None = None,
                      combine: Sequence[Column] | None = None,
@@ -48,11 +51,16 @@ def param_join_apply(data: DataFrame, models: DataFrame, *, datum_cols: Sequence
     ``apply`` is called with no arguments and returns a column over the
     joined pair row; data and model column names must not overlap.
     """
-    if prepare is not None:
+    if prepare is not None and strategy != "naive":
+        if model_key is not None:
+            models = models.withColumn(KEY, model_key if isinstance(model_key, Column) else F.col(model_key))
+            model_key = KEY
         # stored once: the size check and the join below both read the stored rows
         checkpoint_root(models.sparkSession)
-        models = prepare(models).checkpoint()
-    pairs = model_join(data, models, data_key=data_key, model_key=model_key,
+        models, prepare = prepare(models).checkpoint(), None
+        if model_key is not None and KEY not in models.columns:
+            raise ValueError("prepare must keep the columns of the models")
+    pairs = model_join(data, models, data_key=data_key, model_key=model_key, prepare=prepare,
                        strategy=strategy, max_broadcast_rows=max_broadcast_rows,
                        condition=condition)
     # the pair function is evaluated in a projection of its own, where code

@@ -4,10 +4,10 @@ key expressions, model preparation, pair function and per-datum combiner.
 
 * regression: latest points meet the models of their segment; the pair
   function is the squared-loss gradient, combined by elementwise sum;
-* mixture: points meet the components prepared for their pattern of
-  missing coordinates (keyed by that pattern, so no key-free pairing is
-  needed); the pair function is the log of weight times density, the
-  deltas are collected and normalised into the posterior vector;
+* mixture: every point meets every component, without keys; the pair function
+  is the log of weight times density at the observed coordinates, for which
+  points of a batch that miss the same ones share a factorisation; the deltas
+  are collected and normalised into the posterior vector;
 * topics: the words of document blocks, with their document's
   probabilities, meet the topic vector of the word; the pair function gives
   each word's expected topic counts, combined by elementwise sum per block.
@@ -18,10 +18,8 @@ block for topics, else NULL) and the result vector.
 
 from __future__ import annotations
 
-from itertools import product
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +28,9 @@ from paramjoin.functions.arrays import (assemble_sum, dot_prefix, elementwise_su
 from paramjoin.operators.latest import latest_one
 from paramjoin.operators.param_join import DELTA, param_join_apply
 from paramjoin.plans import gmm, lda, linreg
+from paramjoin.session import stored
 from paramjoin.sources.tables import read_table
 
-#: Here a component is prepared for every pattern of missing coordinates, 2^d in all.
-MAX_PATTERN_WIDTH = 12
-
-
 def regression_gradients(points: DataFrame, params: DataFrame) -> DataFrame:
     data = linreg.usable_points(latest_one(points, ["sample_id"], "ingested_at")) \
         .select("sample_id", "segment", "x", "y")
@@ -52,49 +47,27 @@ def regression_gradients(points: DataFrame, params: DataFrame) -> DataFrame:
             assemble_sum(width, "__len").alias("result")))
 
 
-def _pattern_models(d: int):
-    """Per component and pattern of missing coordinates: the precision of the
-    observed ones, with zeros elsewhere, and the log of weight and norm."""
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for r in pdf.itertuples(index=False):
-                cov = np.array([list(row) for row in r.cov], float)
-                for seen in map(np.array, product([False, True], repeat=d)):
-                    if seen.any() and r.mix_prob and r.mix_prob > 0:
-                        own = cov[np.ix_(seen, seen)]
-                        prec = np.zeros((d, d))
-                        prec[np.ix_(seen, seen)] = np.linalg.inv(own)
-                        const = np.log(r.mix_prob) - 0.5 * (seen.sum() * gmm.LOG_2PI + np.linalg.slogdet(own)[1])
-                        out.append((r.cluster_id, "".join("01"[not s] for s in seen), r.mean, prec.ravel(), const))
-            yield pd.DataFrame(out, columns=["__cl", "__pat", "__mu", "__prec", "__const"])
-    return run
-
-
-def _mixture_prepare(d: int):
-    if d > MAX_PATTERN_WIDTH:
-        raise ValueError(f"models per pattern need up to {MAX_PATTERN_WIDTH} dimensions; gmm.responsibilities takes any")
-    return lambda params: params.mapInPandas(
-        _pattern_models(d), "__cl int, __pat string, __mu array<double>, __prec array<double>, __const double")
-
-
-def _log_weight(d: int):
-    x = [F.coalesce(F.get(F.col("data"), i), F.lit(0.0)) for i in range(d)]
-    dx = [x[i] - F.get(F.col("__mu"), i) for i in range(d)]
-    quad = None
-    for i in range(d):
-        inner = None
-        for j in range(d):
-            t = F.get(F.col("__prec"), i * d + j) * dx[j]
-            inner = t if inner is None else inner + t
-        quad = dx[i] * inner if quad is None else quad + dx[i] * inner
-    return F.array(F.struct(F.col("__cl").alias("cluster_id"),
-                            (F.col("__const") - F.lit(0.5) * quad).alias("lw")))
+def _log_weight(params: DataFrame, d: int):
+    """Pair function: the component and its log weight at the point, in any number of dimensions."""
+    blocks = gmm.model_blocks(params, d)
+
+    def run(data: pa.Array, clusters: pa.Array) -> pa.Array:
+        x, wanted = data.flatten().fill_null(0.0).to_numpy(zero_copy_only=False).reshape(-1, d), clusters.to_numpy()
+        out = np.full(len(x), -np.inf)
+        for block in blocks:
+            models = block.value
+            for at, cluster in enumerate(models.ids):
+                rows = np.flatnonzero(wanted == cluster)
+                if len(rows):
+                    out[rows] = gmm.log_weights(gmm.ModelBlock(*(part[at:at + 1] for part in models)), x[rows])[:, 0]
+        return pa.array(out)
+
+    weight = F.arrow_udf(run, "double")
+    return lambda: F.array(F.struct("cluster_id", weight("data", "cluster_id").alias("lw")))
 
 
 def mixture_posteriors(points: DataFrame, params: DataFrame, d: int = gmm.DIM) -> DataFrame:
-    data = gmm.distinct_points(points, d).where(F.col("n_missing") < d) \
-        .select("point_id", "data", "pattern")
+    data = gmm.distinct_points(points, d).where(F.col("n_missing") < d).select("point_id", "data")
 
     def finalize(per: DataFrame) -> DataFrame:
         srt = F.sort_array("deltas")
@@ -105,9 +78,8 @@ def mixture_posteriors(points: DataFrame, params: DataFrame, d: int = gmm.DIM) -
                           F.lit(None).cast("int").alias("block_id"),
                           F.transform(ex, lambda v: v / total).alias("result"))
 
-    return param_join_apply(data, params, datum_cols=["point_id"], data_key="pattern",
-                            model_key="__pat", prepare=_mixture_prepare(d),
-                            apply=lambda: _log_weight(d), finalize=finalize)
+    return param_join_apply(data, params.where("mix_prob > 0").select("cluster_id"), datum_cols=["point_id"],
+                            apply=_log_weight(params, d), finalize=finalize)
 
 
 def topic_expectations(blocks: DataFrame, docs: DataFrame, topic_rows: DataFrame,
@@ -115,8 +87,8 @@ def topic_expectations(blocks: DataFrame, docs: DataFrame, topic_rows: DataFrame
     """Expected topic counts per document block.
 
     The data side is one row per (document block, word) with the word's
-    count and its document's probabilities; the model side is prepared once
-    into one topic vector per global word id, and the two meet on word id
+    count and its document's probabilities; the model side has
+    one topic vector per global word id, and the two meet on word id
     (broadcast when the vocabulary passes the size check, else shuffled).
     Each pair gives the word's expected topic counts, summed per block.
     """
@@ -132,9 +104,8 @@ def topic_expectations(blocks: DataFrame, docs: DataFrame, topic_rows: DataFrame
                           F.col("z.counts").cast("double").alias("count"))
                   .where(F.col("word_id").isNotNull() & (F.col("count") > 0)))
 
-    def prepare(rows: DataFrame) -> DataFrame:
-        return lda.word_topic_vectors(rows, wbs, topics).select(
-            F.col("word_id").alias("__w"), F.col("topic_probs").alias("__tp"))
+    vectors = stored(lda.word_topic_vectors(topic_rows, wbs, topics).select(
+        F.col("word_id").alias("__w"), F.col("topic_probs").alias("__tp")))
 
     def word_expectation():
         # one fold: the total of the weights, then the normalised counts in
@@ -148,8 +119,8 @@ def topic_expectations(blocks: DataFrame, docs: DataFrame, topic_rows: DataFrame
                 weights(), lambda v: v / tot * F.col("count")))))
 
     return param_join_apply(
-        data, topic_rows, datum_cols=["doc_id", "word_block_id"], data_key="word_id",
-        model_key="__w", prepare=prepare, apply=word_expectation,
+        data, vectors, datum_cols=["doc_id", "word_block_id"], data_key="word_id",
+        model_key="__w", apply=word_expectation,
         combine=elementwise_sum_aggs(DELTA, topics),
         finalize=lambda per: per.select(
             F.lit("lda").alias("workload"), F.col("doc_id").alias("datum_id"),

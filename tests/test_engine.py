@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paramjoin.operators.latest import latest_one
 from paramjoin.operators.model_join import model_join
 from paramjoin.operators.param_join import DELTA, param_join_apply
-from paramjoin.plans import engine, gmm, lda, linreg
+from paramjoin.plans import engine, gmm, lda, linreg, method_comparison
 from paramjoin.sources.tables import read_table
 from tests.conftest import table_dir
 
@@ -88,3 +88,44 @@ def test_keyless_join_needs_a_checked_model_table(spark):
     assert model_join(data, models).count() == 5
     with pytest.raises(ValueError):
         model_join(data, models, max_broadcast_rows=2)
+
+
+def test_posteriors_of_wide_points(spark):
+    rng = np.random.default_rng(1)
+    d = 40
+    a = rng.normal(size=(2, d, d))
+    params = spark.createDataFrame([(c, 0.5, rng.normal(size=d).tolist(), (m @ m.T / d + np.eye(d)).tolist()) for c, m in enumerate(a)],
+                                   "cluster_id int, mix_prob double, mean array<double>, cov array<array<double>>")
+    x = rng.normal(size=(30, d)) * (rng.random((30, d)) < 0.7)
+    points = spark.createDataFrame([(i, 0, v.tolist()) for i, v in enumerate(x)], "point_id bigint, membership int, data array<double>")
+    got = {r.datum_id: r.result for r in engine.mixture_posteriors(points, params, d).collect()}
+    exp = {i: [None, None] for i in range(30)}
+    for r in gmm.responsibilities(points, params, d).collect():
+        exp[r.point_id][r.cluster_id] = r.resp
+    assert got.keys() == exp.keys() and all(np.allclose(got[i], exp[i], atol=1e-12) for i in exp)
+
+
+def test_keys_come_from_the_models_before_they_are_prepared(spark):
+    data = spark.createDataFrame([(1, "a")], "id int, k string")
+    models = spark.createDataFrame([(1, "a")], "mid int, mk string")
+    rename = lambda m: m.withColumn("mk", F.lit("other"))
+    joined = param_join_apply(data, models, datum_cols=["id"], data_key="k", model_key="mk", prepare=rename, apply=lambda: F.array("mk"))
+    assert [tuple(r) for r in joined.collect()] == [(1, ["other"])]
+    with pytest.raises(ValueError):
+        param_join_apply(data, models, datum_cols=["id"], data_key="k", model_key="mk", prepare=lambda m: m.select("mid"), apply=lambda: F.array("mid"))
+
+
+def test_methods_agree_and_count_their_preparations(spark, data_root):
+    base = table_dir(data_root, "odd")
+    rows = method_comparison.method_comparison_job(spark, base).collect()
+    params = {r.cluster_id: r for r in read_table(spark, base, "gmm_params").collect()}
+    own = {}
+    for r in gmm.complete_points(read_table(spark, base, "gmm_points")).collect():
+        if r.membership in params:
+            away = np.array(r.data) - params[r.membership].mean
+            own.setdefault(r.membership, []).append(away @ np.linalg.solve(np.array(params[r.membership].cov), away))
+    assert len(rows) == 3 * len(own)
+    for r in rows:
+        n = len(own[r.cluster_id])
+        assert (r.n_points, r.n_prepared) == (n, n if r.method == "naive" else 1)
+        assert np.isclose(r.mean_d2, np.mean(own[r.cluster_id]))
