@@ -14,6 +14,7 @@ fit does.
 
 from __future__ import annotations
 
+import logging
 import math
 
 import numpy as np
@@ -24,9 +25,10 @@ from pyspark.sql import functions as F
 from paramjoin.functions.random import element_keys, np_gamma, np_normal, row_key, standard_normal
 from paramjoin.operators.model_join import DEFAULT_MAX_BROADCAST_ROWS, bounded_count
 from paramjoin.plans import gmm
-from paramjoin.session import checkpoint_root, job_dir
+from paramjoin.session import checkpoint_root, job_dir, stored
 from paramjoin.sources.tables import read_table
 
+log = logging.getLogger(__name__)
 DIM = gmm.DIM
 DRAWS_PER_TASK_ROW = 50_000
 #: Weight of the prior mean, in points.
@@ -267,8 +269,9 @@ def gibbs_iterations(points: DataFrame, params: DataFrame, iterations: int = 3,
 # --------------------------------------------------------------------------- EM fit
 
 def _em_partials(model: list[tuple], d: int):
-    """Per partition: [n, total log-likelihood, sum r_k, sum r_k x, sum r_k x x^T]
-    as one flat array, computed in numpy on Arrow batches."""
+    """Per partition: [n, total log-likelihood, sum r_k, sum r_k a, sum r_k a a^T]
+    as one flat array, computed in numpy on Arrow batches; a is a point's distance
+    from the component's current mean, so large means don't cost digits."""
     mus = np.array([m[2] for m in model], dtype=float)
     precs = np.array([m[3] for m in model], dtype=float)
     consts = np.array([math.log(m[1]) - 0.5 * (d * math.log(2 * math.pi) + m[4])
@@ -283,15 +286,16 @@ def _em_partials(model: list[tuple], d: int):
                 continue
             x = np.stack([np.asarray(v, dtype=float) for v in pdf["data"]])
             dx = x[:, None, :] - mus[None, :, :]
-            lw = consts[None, :] - 0.5 * np.einsum("mki,kij,mkj->mk", dx, precs, dx)
+            lw = np.stack([consts[j] - 0.5 * ((dx[:, j] @ precs[j]) * dx[:, j]).sum(axis=1) for j in range(k)], axis=1)
             mx = lw.max(axis=1)
             lse = mx + np.log(np.exp(lw - mx[:, None]).sum(axis=1))
             r = np.exp(lw - lse[:, None])
             n += len(x)
             ll += lse.sum()
             s0 += r.sum(axis=0)
-            s1 += r.T @ x
-            s2 += np.einsum("mk,mi,mj->kij", r, x, x)
+            for j in range(k):
+                s1[j] += r[:, j] @ dx[:, j]
+                s2[j] += (r[:, j, None] * dx[:, j]).T @ dx[:, j]
         flat = np.concatenate([[n, ll], s0, s1.ravel(), s2.ravel()])
         yield pd.DataFrame({"s": [flat.tolist()]})
     return fn
@@ -332,9 +336,21 @@ def _prep(rows: list[tuple]) -> list[tuple]:
     return out
 
 
+def _moved(old: list[tuple], new: list[tuple]) -> float:
+    """The largest change of a weight (times ten) or of a mean's coordinate."""
+    return max((max(10 * abs(a[1] - b[1]), *(abs(u - v) for u, v in zip(a[2], b[2]))) for a, b in zip(old, new)), default=0.0)
+
+
+def mean_log_likelihood(points: DataFrame, rows: list[tuple], d: int = DIM) -> float:
+    """The mean log-likelihood of complete points under model rows."""
+    stats = _em_stats(gmm.complete_points(points, d).select("data"), _prep(rows), d)
+    return stats[0] / stats[1]
+
+
 def em_fit(points: DataFrame, params: DataFrame, max_iter: int = 100, tol: float = 1e-7,
-           d: int = DIM, reg: float = 0.0) -> tuple[list[tuple], float, float]:
-    """EM on the complete points, started from ``params``.
+           d: int = DIM, reg: float = 0.0, settled: float = 0.005) -> tuple[list[tuple], float, float]:
+    """EM on the complete points, started from ``params``, until the likelihood
+    and the parameters (within ``settled``) stand still.
 
     Returns (model rows, start mean log-likelihood, final mean log-likelihood).
     Every EM step does not lower the likelihood, so the fit is never worse
@@ -357,10 +373,10 @@ def em_fit(points: DataFrame, params: DataFrame, max_iter: int = 100, tol: float
             start_ll = ll
         if ll >= best[1]:
             best = (rows, ll)
-        if prev is not None and abs(ll - prev) < tol:
+        new = _m_step(rows, stats[2:], n, d, reg)
+        if prev is not None and abs(ll - prev) < tol and _moved(rows, new) < settled:
             break
-        prev = ll
-        rows = _m_step(rows, stats[2:], n, d, reg)
+        prev, rows = ll, new
     return best[0], start_ll, best[1]
 
 
@@ -373,21 +389,48 @@ def _m_step(rows, sums, n, d, reg):
         if s0 <= 1e-12:
             new.append((cid, w, mu, cov))
             continue
-        m = np.array(s[1:1 + d]) / s0
+        shift = np.array(s[1:1 + d]) / s0
         second = np.zeros((d, d))
         pos = 1 + d
         for i in range(d):
             for j in range(i, d):
                 second[i, j] = second[j, i] = s[pos] / s0
                 pos += 1
-        c = second - np.outer(m, m) + reg * np.eye(d)
+        m = np.array(mu) + shift
+        c = second - np.outer(shift, shift) + reg * np.eye(d)
         c = 0.5 * (c + c.T)
         new.append((cid, s0 / n, m.tolist(), c.tolist()))
     return new
 
 
+def with_likely_cluster(points: DataFrame, params: DataFrame, d: int = DIM) -> DataFrame:
+    """Unique points with at least one observed coordinate; those of no known cluster take the likeliest one."""
+    known = params.select(F.col("cluster_id").alias("known"))
+    seen = gmm.distinct_points(points, d).where(F.col("n_missing") < d).join(known, F.col("membership") == F.col("known"), "left")
+    best = F.get(F.sort_array(F.transform("scores", lambda e: F.struct(-e["log_weight"], e["cluster_id"].alias("c")))), 0)["c"]
+    lost = gmm.with_scores(seen.where("known is null").select("point_id", "data"), gmm.model_blocks(params, d))
+    return seen.where("known is not null").select("point_id", "membership", "data").unionAll(
+        lost.select("point_id", best.alias("membership"), "data"))
+
+
+def fit_from_imputed(points: DataFrame, params: DataFrame, d: int = DIM) -> DataFrame:
+    """The mixture fitted to all points, their gaps filled once by conditional means under ``params``.
+
+    Logs how well this fit and the fit to complete points alone explain the complete points.
+    """
+    filled = stored(gmm.filled_points(with_likely_cluster(points, params, d), gmm.model_blocks(params, d)))
+    rows, _, _ = em_fit(filled, params, d=d)
+    _, _, alone = em_fit(points, params, d=d)
+    log.info("mean log-likelihood of complete points: %s under the fit to all, %s under the fit to complete points",
+             mean_log_likelihood(points, rows, d), alone)
+    return _model_table(points.sparkSession, rows)
+
+
 def fit(spark: SparkSession, points: DataFrame, params: DataFrame, **kw) -> DataFrame:
-    rows, _, _ = em_fit(points, params, **kw)
+    return _model_table(spark, em_fit(points, params, **kw)[0])
+
+
+def _model_table(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     total = sum(r[1] for r in rows)
     return spark.createDataFrame([(int(c), float(w / total), m, v) for c, w, m, v in rows],
                                  MODEL_SCHEMA)
@@ -407,12 +450,18 @@ def inverse_wishart_draws_job(spark: SparkSession, base: str) -> DataFrame:
     return inverse_wishart_draws(read_table(spark, base, "gmm_params"))
 
 
+def _filled(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """All assigned points, their gaps filled by conditional draws, and the mixture."""
+    points, params = _gp(spark, base)
+    return gmm.impute_draw(points, params), params
+
+
 def mean_posterior_job(spark: SparkSession, base: str) -> DataFrame:
-    return mean_posterior(*_gp(spark, base))
+    return mean_posterior(*_filled(spark, base))
 
 
 def cov_posterior_job(spark: SparkSession, base: str) -> DataFrame:
-    return cov_posterior(*_gp(spark, base))
+    return cov_posterior(*_filled(spark, base))
 
 
 def gibbs_iterations_job(spark: SparkSession, base: str) -> DataFrame:
@@ -423,5 +472,9 @@ def gibbs_iterations_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def fit_from_imputed_job(spark: SparkSession, base: str) -> DataFrame:
+    return fit_from_imputed(*_gp(spark, base))
+
+
 def fit_job(spark: SparkSession, base: str) -> DataFrame:
     return fit(spark, *_gp(spark, base))
