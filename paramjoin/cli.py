@@ -30,20 +30,28 @@ from paramjoin.sources.text_points import (DEFAULT_FEATURES, generate_points, pa
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines with the file they came from and a per-file line number."""
+    """Text lines with the file they came from and a number that ascends within each file."""
     raw = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file_name"))
     return raw.select("file_name", F.monotonically_increasing_id().alias("line_no"), "value")
 
 
 def lr_gradients(lines: DataFrame, strategy: str, d: int) -> DataFrame:
-    """Per valid line: its gradient under the zero start model (one model, key 0)."""
+    """Per valid line: its gradient under the zero start model.
+
+    ``local`` ships the model to every task. ``global`` shuffles points and
+    model by key: every point meets the one model, so the model has a copy for
+    each of the keys over which the points are spread.
+    """
     spark = lines.sparkSession
-    pts = parse_lines(lines, d).where(F.col("reason").isNull()) \
-        .select("file_name", "line_no", "id", "x", "y", F.lit(0).alias("__k"))
-    start = spark.range(1).select(F.lit(0).alias("__mk"),
-                                  F.array_repeat(F.lit(0.0), d + 1).alias("theta"))
-    pairs = model_join(pts, start, data_key="__k", model_key="__mk",
-                       strategy="broadcast" if strategy == "local" else "shuffle")
+    pts = parse_lines(lines, d).where(F.col("reason").isNull()).select("file_name", "line_no", "id", "x", "y")
+    start = spark.range(1).select(F.array_repeat(F.lit(0.0), d + 1).alias("theta"))
+    if strategy == "local":
+        pairs = model_join(pts, start, strategy="broadcast")
+    else:
+        keys = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        copies = start.select("theta", F.explode(F.sequence(F.lit(0), F.lit(keys - 1))).alias("copy"))
+        pairs = model_join(pts, copies, data_key=F.pmod(F.xxhash64("file_name", "line_no"), F.lit(keys)).cast("int"),
+                           model_key="copy", strategy="shuffle")
     r = dot_prefix("theta", "x", d + 1) - F.col("y")
     return pairs.select("file_name", "line_no", "id", scale("x", r).alias("gradient"))
 

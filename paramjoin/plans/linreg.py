@@ -15,6 +15,8 @@ models of one segment fold the segment's model array within the row.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +31,10 @@ from paramjoin.operators.latest import latest_all, latest_one
 from paramjoin.operators.model_join import (DEFAULT_MAX_BROADCAST_ROWS, bounded_count,
                                             model_join, models_by_key)
 from paramjoin.operators.quarantine import first_failure, write_split
-from paramjoin.session import job_dir
+from paramjoin.session import job_dir, stored
 from paramjoin.sources.tables import read_table
 
+log = logging.getLogger(__name__)
 LEARNING_RATE = 0.1
 DEFAULT_STEPS = 10
 POINT_COLS = ["sample_id", "segment", "x", "y", "observed_at", "ingested_at"]
@@ -288,12 +291,14 @@ def minibatch_gradient(points: DataFrame, params: DataFrame, fraction: float = 0
                        seed: int = 7) -> DataFrame:
     """Mean gradient per model over a seeded Bernoulli sample of usable pairs.
 
-    Each pair's keep decision is a keyed hash of (seed, scan row id, model),
-    so a rerun on the same input layout keeps the same pairs.
+    Each pair's keep decision is a keyed hash of (seed, row content, number
+    among equal rows, model), so the same rows give the same sample in any order
+    and on any layout.
     """
-    pts = points.withColumn("__rid", F.monotonically_increasing_id())
+    equal = points.groupBy(*points.columns).agg(F.count(F.lit(1)).alias("__n"))
+    pts = equal.select("*", F.explode(F.sequence(F.lit(1), F.col("__n").cast("int"))).alias("__copy"))
     pairs, width = _pairs_and_width(pts, params)
-    kept = pairs.where(uniform(seed, "minibatch", F.col("__rid"), F.col("model_id"))
+    kept = pairs.where(uniform(seed, "minibatch", F.xxhash64(*points.columns), F.col("__copy"), F.col("model_id"))
                        < F.lit(fraction))
     tot = per_model_totals(kept, width)
     return tot.select("model_id", F.col("n_points").alias("n_sampled"),
@@ -328,8 +333,9 @@ def segment_fit(points: DataFrame, min_points: int = _FIT_D + 1) -> DataFrame:
     segment; a second pass measures the mean squared error of the fit.
     """
     latest = latest_one(points, ["sample_id"], "ingested_at")
-    pts = latest.where(F.col("segment").isNotNull() & F.col("y").isNotNull()
-                       & no_null_elements("x") & (F.size("x") == _FIT_D))
+    # stored once: of two equally late rows, the fit and its error must see the same one
+    pts = stored(latest.where(F.col("segment").isNotNull() & F.col("y").isNotNull()
+                              & no_null_elements("x") & (F.size("x") == _FIT_D)).select("segment", "x", "y"))
     z = [F.get(F.col("x"), i) for i in range(_FIT_D)] + [F.lit(1.0)]
     k = _FIT_D + 1
     zz = [F.sum(z[i] * z[j]) for i in range(k) for j in range(i, k)]
@@ -436,7 +442,7 @@ def validate_points_job(spark: SparkSession, base: str) -> DataFrame:
     """Write clean points and the quarantine; return the quarantine."""
     out = job_dir(spark, "lr_points_validate")
     checked = validate_points(read_table(spark, base, "lr_points"))
-    write_split(checked, "reason", f"{out}/clean", f"{out}/quarantine")
+    log.info("points by reason: %s", write_split(checked, "reason", f"{out}/clean", f"{out}/quarantine"))
     return spark.read.parquet(f"{out}/quarantine")
 
 

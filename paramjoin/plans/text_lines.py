@@ -4,6 +4,8 @@ generating text lines."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,12 @@ from paramjoin.functions.arrays import (assemble_sum, dot_prefix, elementwise_su
                                         no_null_elements, scale)
 from paramjoin.operators.model_join import model_join
 from paramjoin.operators.seeding import dense_index
-from paramjoin.session import job_dir
+from paramjoin.session import job_dir, stored
 from paramjoin.sources.tables import read_table
 from paramjoin.sources.text_points import (DEFAULT_FEATURES, generate_points, parse_lines,
                                            points_to_text)
 
+log = logging.getLogger(__name__)
 POINT_COLS = ["file_name", "line_no", "id", "x", "y"]
 
 
@@ -47,7 +50,10 @@ def quarantine_lines(lines: DataFrame, d: int = DEFAULT_FEATURES) -> DataFrame:
 
 def scan_count(lines: DataFrame, d: int = DEFAULT_FEATURES) -> DataFrame:
     """One row: lines, valid lines, invalid lines (single pass)."""
-    parsed = parse_lines(lines, d)
+    return count_parsed(parse_lines(lines, d))
+
+
+def count_parsed(parsed: DataFrame) -> DataFrame:
     return parsed.agg(F.count(F.lit(1)).alias("n_lines"),
                       F.count("id").alias("n_valid")) \
                  .withColumn("n_invalid", F.col("n_lines") - F.col("n_valid"))
@@ -89,7 +95,7 @@ def points_as_text(points: DataFrame) -> DataFrame:
 
 def ingest_job(spark: SparkSession, base: str) -> DataFrame:
     out = job_dir(spark, "lr_lines_ingest")
-    ingest_lines(read_table(spark, base, "lr_lines"), f"{out}/points", f"{out}/quarantine")
+    log.info("lines: %s", ingest_lines(read_table(spark, base, "lr_lines"), f"{out}/points", f"{out}/quarantine"))
     return spark.read.parquet(f"{out}/points")
 
 
@@ -98,11 +104,15 @@ def quarantine_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scan_count_job(spark: SparkSession, base: str) -> DataFrame:
-    return scan_count(read_table(spark, base, "lr_lines"))
+    """Parse every line once, keep the result as a table, and count from it."""
+    parsed = stored(parse_lines(read_table(spark, base, "lr_lines")).select(*POINT_COLS, "reason"), "lr_lines_parsed")
+    return count_parsed(parsed)
 
 
 def text_gradient_job(spark: SparkSession, base: str) -> DataFrame:
-    return text_gradient(read_table(spark, base, "lr_lines"), read_table(spark, base, "lr_params"))
+    found = stored(text_gradient(read_table(spark, base, "lr_lines"), read_table(spark, base, "lr_params")), "lr_text_gradient")
+    log.info("gradients: %d", found.count())
+    return found
 
 
 def one_step_fit_job(spark: SparkSession, base: str) -> DataFrame:

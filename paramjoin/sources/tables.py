@@ -1,7 +1,7 @@
 """Declared schemas of the workload tables and a reader that applies them.
 
-Reading with a declared schema skips inference and makes a changed input
-file fail loudly at the scan instead of deep inside a job.
+A declared column that a file lacks is an error when the table is read; Spark
+alone would read it as nulls.
 """
 
 from __future__ import annotations
@@ -103,7 +103,11 @@ def table_path(base_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``base_dir`` with its declared schema."""
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    found = spark.read.parquet(path)
+    if name not in SCHEMAS:
+        return found
+    missing = set(SCHEMAS[name].names) - set(found.columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return spark.read.schema(SCHEMAS[name]).parquet(path)

@@ -29,3 +29,12 @@ def test_lr_methods_agree_with_direct_formula(spark, capsys):
         assert np.allclose(outs["global"][int(i)], want)
     assert cli.main(["lr_read_time", lines, "--features", "4"]) == 0
     assert "valid: 500" in capsys.readouterr().out
+    assert cli.main(["mllib_lr", lines, "--features", "4"]) == 0
+    fit = [float(line.split("=")[1]) for line in capsys.readouterr().out.splitlines() if line.startswith("w[")]
+    assert np.allclose(fit, -np.mean(list(outs["local"].values()), axis=0))
+
+
+def test_global_method_shuffles_points_and_model(spark, tmp_path):
+    spark.createDataFrame([("1|1,2|3",)], "value string").write.text(str(tmp_path / "lines"))
+    plan = cli.lr_gradients(cli.read_lines(spark, str(tmp_path / "lines")), "global", 2)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "NestedLoop" not in plan
