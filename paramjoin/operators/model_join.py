@@ -10,7 +10,7 @@ Physical strategies:
 ``broadcast``
     The model table is shipped to every task (``BroadcastHashJoin``); the data
     side is never shuffled, so a hot key costs nothing extra. The model table
-    is counted first and refused above ``max_broadcast_rows``.
+    is measured first and refused above ``max_broadcast_rows`` or MAX_BROADCAST_BYTES.
 ``shuffle``
     Both sides are hash-partitioned on the key (shuffle hash join). AQE splits
     skewed partitions of the data side.
@@ -34,8 +34,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 256 << 20
 STRATEGIES = ("broadcast", "shuffle", "auto", "naive")
 
 _DKEY = "__data_key"
@@ -51,8 +53,25 @@ def bounded_count(df: DataFrame, limit: int) -> int | None:
     return n if n <= limit else None
 
 
-def fits_broadcast(df: DataFrame, limit: int = DEFAULT_MAX_BROADCAST_ROWS) -> bool:
-    return bounded_count(df, limit) is not None
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    """About how many bytes a value takes."""
+    if isinstance(kind, T.StructType):
+        return sum((_value_bytes(value.getField(f.name), f.dataType) for f in kind), F.lit(0))
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, (T.ArrayType, T.StructType, T.StringType, T.BinaryType)):
+        sizes = F.transform(value, lambda v: _value_bytes(v, kind.elementType))
+        return F.coalesce(F.aggregate(sizes, F.lit(0), lambda a, b: a + b), F.lit(0))
+    if isinstance(kind, T.ArrayType):
+        return F.coalesce(F.size(value) * 8, F.lit(0))
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0)) + 8
+    return F.lit(8)
+
+
+def fits_broadcast(df: DataFrame, limit: int = DEFAULT_MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether a table has at most ``limit`` rows that together take at most about ``max_bytes``."""
+    size = sum((_value_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema), F.lit(0)).cast("long")
+    n, total = df.limit(limit + 1).agg(F.count(F.lit(1)), F.sum(size)).first()
+    return n <= limit and (total or 0) <= max_bytes
 
 
 def _as_col(k) -> Column:

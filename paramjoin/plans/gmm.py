@@ -316,7 +316,7 @@ def validate_points(points: DataFrame, params: DataFrame, d: int = DIM) -> DataF
     """One row per point_id with ``reason`` (NULL when valid)."""
     ids = params.select(F.col("cluster_id").alias("__cl")).distinct()
     pts = points.dropDuplicates(["point_id"])
-    joined = pts.join(F.broadcast(ids), pts["membership"] == ids["__cl"], "left")
+    joined = pts.join(ids, pts["membership"] == ids["__cl"], "left")
     reason = first_failure([
         ("null_data", F.col("data").isNull()),
         ("bad_length", F.size("data") != d),
@@ -367,7 +367,7 @@ def mix_posterior(points: DataFrame, params: DataFrame, seed: int = 17,
     counts = (points.where(F.col("membership").isNotNull())
                     .groupBy("membership").agg(F.countDistinct("point_id").alias("n")))
     per = (params.select("cluster_id")
-                 .join(F.broadcast(counts), F.col("cluster_id") == F.col("membership"), "left")
+                 .join(counts, F.col("cluster_id") == F.col("membership"), "left")
                  .select("cluster_id", F.coalesce("n", F.lit(0)).alias("n_points")))
     packed = per.agg(F.sort_array(F.collect_list(F.struct("cluster_id", "n_points"))).alias("s"))
     shapes = F.transform("s", lambda e: e["n_points"].cast("double") + F.lit(prior))

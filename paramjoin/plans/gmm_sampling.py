@@ -51,7 +51,7 @@ def _draw_rows(params: DataFrame, n: int, cols: list[str]) -> DataFrame:
     large n is generated by many tasks.
     """
     chunks = max(1, math.ceil(n / DRAWS_PER_TASK_ROW))
-    k = _checked_clusters(params)
+    k = params.count()
     spread = (params.select(*cols, F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("__c"))
                     .repartition(max(1, min(k * chunks, 10_000)), "cluster_id", "__c"))
     lo = F.col("__c") * F.lit(DRAWS_PER_TASK_ROW) + F.lit(1)
@@ -143,7 +143,6 @@ def inverse_wishart_draws(params: DataFrame, n: int = 2_000, dof: int = 20,
 
 
 def _width(params: DataFrame) -> int:
-    _checked_clusters(params)
     d = params.agg(F.max(F.size("mean"))).first()[0]
     if not d:
         raise ValueError("no component has a mean")
@@ -158,7 +157,7 @@ def _assigned_stats(points: DataFrame, params: DataFrame, d: int) -> DataFrame:
     stats = gmm.cluster_stats(points, d).withColumnRenamed("mean", "__xbar")
     zero_vec = F.array_repeat(F.lit(0.0), d)
     zero_mat = F.array_repeat(zero_vec, d)
-    return (params.join(F.broadcast(stats), "cluster_id", "left")
+    return (params.join(stats, "cluster_id", "left")
                   .select("cluster_id", "mix_prob", "mean", "cov",
                           F.coalesce("n", F.lit(0)).alias("n"),
                           F.coalesce("__xbar", zero_vec).alias("xbar"),

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from paramjoin.functions.random import (categorical, dirichlet_draw, element_keys, gamma_draw,
                                         np_uniform, open_uniform, row_key, uniform)
 from paramjoin.operators.latest import latest_one
-from paramjoin.operators.model_join import DEFAULT_MAX_BROADCAST_ROWS, bounded_count
+from paramjoin.operators.model_join import DEFAULT_MAX_BROADCAST_ROWS, fits_broadcast
 from paramjoin.operators.quarantine import first_failure, write_split
 from paramjoin.session import job_dir
 from paramjoin.sources.tables import read_table
@@ -130,8 +130,8 @@ def block_assembly(topic_rows: DataFrame) -> DataFrame:
 
 
 def _join_words(left: DataFrame, vectors: DataFrame, how: str = "inner") -> DataFrame:
-    """Join on word_id; broadcast the word vectors only when their row count is bounded."""
-    small = bounded_count(vectors, DEFAULT_MAX_BROADCAST_ROWS) is not None
+    """Join on word_id; broadcast the word vectors only when their size is bounded."""
+    small = fits_broadcast(vectors)
     return left.join(F.broadcast(vectors) if small else vectors, "word_id", how)
 
 

@@ -28,8 +28,8 @@ from paramjoin.functions.arrays import (assemble_sum, dot_prefix, drop_prefixed,
                                         all_finite, scale)
 from paramjoin.functions.random import uniform
 from paramjoin.operators.latest import latest_all, latest_one
-from paramjoin.operators.model_join import (DEFAULT_MAX_BROADCAST_ROWS, bounded_count,
-                                            model_join, models_by_key)
+from paramjoin.operators.model_join import (DEFAULT_MAX_BROADCAST_ROWS, MAX_BROADCAST_BYTES,
+                                            fits_broadcast, model_join, models_by_key)
 from paramjoin.operators.quarantine import first_failure, write_split
 from paramjoin.session import job_dir, stored
 from paramjoin.sources.tables import read_table
@@ -53,13 +53,13 @@ def model_side(params: DataFrame) -> DataFrame:
 
 
 def model_width(models: DataFrame, limit: int = DEFAULT_MAX_BROADCAST_ROWS) -> int | None:
-    """Longest weight vector of a model table of checked size, else None.
+    """Longest weight vector of a model table small enough to broadcast, else None.
 
     One action reads at most limit + 1 model rows for both the size check and
     the width.
     """
-    n, w = models.limit(limit + 1).agg(F.count(F.lit(1)), F.max(F.size("theta"))).first()
-    if n > limit:
+    n, w, cells = models.limit(limit + 1).agg(F.count(F.lit(1)), F.max(F.size("theta")), F.sum(F.size("theta"))).first()
+    if n > limit or 8 * (cells or 0) > MAX_BROADCAST_BYTES:
         return None
     return int(w or 0)
 
@@ -131,7 +131,7 @@ def segment_gradient(points: DataFrame, params: DataFrame, strategy: str = "auto
     grouped by a per-row id taken at the scan.
     """
     models = model_side(params)
-    small = bounded_count(models, DEFAULT_MAX_BROADCAST_ROWS) is not None
+    small = fits_broadcast(models)
     pts = usable_points(points)
     if small and strategy in ("auto", "broadcast"):
         packed = models_by_key(models, "model_segment", ["model_id", "theta"], "__models",
@@ -194,7 +194,7 @@ def unmatched_points(points: DataFrame, params: DataFrame) -> DataFrame:
     """Point rows that no model can serve, with the reason."""
     per_segment = (params.groupBy(F.col("segment").alias("__seg"))
                          .agg(F.max(F.size("theta")).alias("__maxlen")))
-    joined = points.join(F.broadcast(per_segment), points["segment"] == per_segment["__seg"],
+    joined = points.join(per_segment, points["segment"] == per_segment["__seg"],
                          "left")
     reason = (F.when(F.col("segment").isNull(), F.lit("no_segment"))
                 .when(F.col("__seg").isNull(), F.lit("no_model"))
@@ -249,42 +249,21 @@ def gradient_descent(points: DataFrame, params: DataFrame, steps: int = DEFAULT_
                      rate: float = LEARNING_RATE) -> DataFrame:
     """Full-batch gradient steps per model; one row per (model, position).
 
-    Each step is one aggregate job over the persisted usable points joined to
-    the broadcast model table; only the per-model totals (one row per model)
-    come back, and the weights are updated from them, as MLlib's gradient
-    descent does. The model table's size is checked before it is collected.
+    The weights stay a table from step to step, so neither the number of models
+    nor their width is bound to the driver's memory.
     """
-    spark = points.sparkSession
-    models = model_side(params)
-    width = model_width(models)
-    if width is None:
-        raise ValueError("model table too large for per-step broadcast")
-    state = {r["model_id"]: (r["model_segment"], None if r["theta"] is None
-                             else np.asarray(r["theta"], dtype=float))
-             for r in models.collect()}
-    pts = usable_points(points).select("segment", "x", "y").persist()
-    schema = "model_id bigint, model_segment string, theta array<double>"
-    try:
-        for _ in range(steps):
-            cur = spark.createDataFrame(
-                [(k, seg, None if th is None else th.tolist()) for k, (seg, th) in state.items()],
-                schema)
-            pairs = pts.join(F.broadcast(cur), (F.col("segment") == F.col("model_segment"))
-                             & (F.size("theta") >= F.size("x")))
-            pairs = pairs.withColumn("r", dot_prefix("theta", "x", width) - F.col("y"))
-            sums = (pairs.withColumn("__g", scale("x", F.col("r")))
-                         .groupBy("model_id")
-                         .agg(F.count(F.lit(1)).alias("__n"), *elementwise_sum_aggs("__g", width))
-                         .select("model_id", "__n", assemble_sum(width, F.lit(width)).alias("g"))).collect()
-            for row in sums:
-                seg, th = state[row["model_id"]]
-                g = np.array(row["g"][:len(th)])
-                state[row["model_id"]] = (seg, th - rate * (1.0 / row["__n"]) * g)
-    finally:
-        pts.unpersist()
-    rows = [(k, i, float(v)) for k, (_, th) in state.items() if th is not None
-            for i, v in enumerate(th)]
-    return spark.createDataFrame(rows, "model_id bigint, pos int, theta double")
+    models = stored(model_side(params))
+    width = longest_model(models)
+    pts = stored(usable_points(points).select("segment", "x", "y"))
+    for _ in range(steps):
+        pairs, _ = _pairs_and_width(pts, models.withColumnRenamed("model_segment", "segment"))
+        sums = pairs.withColumn("__g", scale("x", F.col("r"))).groupBy("model_id") \
+            .agg(F.count(F.lit(1)).alias("n"), *elementwise_sum_aggs("__g", width)) \
+            .select("model_id", "n", assemble_sum(width, F.lit(width)).alias("g"))
+        moved = F.zip_with("theta", F.slice("g", 1, F.size("theta")), lambda t, g: t - rate * g / F.col("n"))
+        models = stored(models.join(sums, "model_id", "left").select(
+            "model_id", "model_segment", F.when(F.col("n").isNull(), F.col("theta")).otherwise(moved).alias("theta")))
+    return models.select("model_id", F.posexplode("theta").alias("pos", "theta"))
 
 
 def minibatch_gradient(points: DataFrame, params: DataFrame, fraction: float = 0.1,
@@ -347,7 +326,7 @@ def segment_fit(points: DataFrame, min_points: int = _FIT_D + 1) -> DataFrame:
     fits = stats.mapInPandas(_solve_normal_equations, _FIT_SCHEMA)
     pred = F.aggregate(F.zip_with("w", "x", lambda a, b: a * b), F.lit(0.0),
                        lambda s, v: s + v) + F.col("b")
-    mse = (pts.join(F.broadcast(fits.select(F.col("segment").alias("__seg"), "w", "b")),
+    mse = (pts.join(fits.select(F.col("segment").alias("__seg"), "w", "b"),
                     F.col("segment") == F.col("__seg"))
               .groupBy("__seg").agg(F.avg((pred - F.col("y")) ** 2).alias("mse")))
     return fits.join(mse, fits["segment"] == mse["__seg"]).select("segment", "n_points", "w",

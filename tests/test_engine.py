@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paramjoin.operators.latest import latest_one
-from paramjoin.operators.model_join import model_join
+from paramjoin.operators.model_join import fits_broadcast, model_join
 from paramjoin.operators.param_join import DELTA, param_join_apply
 from paramjoin.plans import engine, gmm, lda, linreg, method_comparison
 from paramjoin.sources.tables import read_table
@@ -129,3 +129,9 @@ def test_methods_agree_and_count_their_preparations(spark, data_root):
         n = len(own[r.cluster_id])
         assert (r.n_points, r.n_prepared) == (n, n if r.method == "naive" else 1)
         assert np.isclose(r.mean_d2, np.mean(own[r.cluster_id]))
+
+
+def test_wide_models_are_not_broadcast(spark):
+    models = spark.range(20).select("id", F.array_repeat(F.lit(1.0), 1000).alias("w"), F.array(F.array_repeat(F.lit(1.0), 5)).alias("m"))
+    assert fits_broadcast(models) and fits_broadcast(models, max_bytes=20 * 8048)
+    assert not fits_broadcast(models, max_bytes=20 * 8048 - 1) and not fits_broadcast(models, limit=19)
