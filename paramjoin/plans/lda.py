@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paramjoin.functions.arrays import UNROLLED_WIDTH
 from paramjoin.functions.random import (categorical, dirichlet_draw, element_keys, gamma_draw,
                                         np_uniform, open_uniform, row_key, uniform)
 from paramjoin.operators.latest import latest_one
@@ -191,6 +192,16 @@ def _ids(rb: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
                  for c in ("doc_id", "word_id"))
 
 
+def _first_above(cum: np.ndarray, row: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """For each token the number of its row's running sums that don't exceed the target, by halving."""
+    low, high = np.zeros(len(row), np.int64), np.full(len(row), cum.shape[1])
+    for _ in range(cum.shape[1].bit_length()):
+        middle = (low + high) // 2
+        right = (low < high) & (cum[row, np.minimum(middle, cum.shape[1] - 1)] <= target)
+        low, high = np.where(right, middle + 1, low), np.where(right, high, middle)
+    return low
+
+
 def _token_batches(seed: int, topics: int):
     """Expand (doc_id, word_id, count, weights) rows to tokens and draw every
     token's topic in numpy, a bounded number of tokens at a time."""
@@ -214,7 +225,7 @@ def _token_batches(seed: int, topics: int):
                 key = element_keys(element_keys(element_keys(np.full(rep.size, seed_key), doc),
                                                 word), token)
                 target = np_uniform(key, 0) * total[rep]
-                k = (cum[rep] <= target[:, None]).sum(axis=1)
+                k = _first_above(cum, rep, target)
                 k = np.where(k < topics, k, last[rep])
                 ok = (total[rep] > 0) & (k >= 0)
                 yield pa.RecordBatch.from_arrays(
@@ -258,7 +269,7 @@ def assign_tokens(weights: DataFrame, seed: int = 5, topics: int = TOPICS) -> Da
     """One row per token (1..count) with a topic drawn from the word's weights.
 
     Runs per partition on Arrow batches: the expansion to tokens, the keyed
-    hash uniforms of (seed, doc, word, token) and the comparison with the
+    hash uniforms of (seed, doc, word, token) and the search in the
     running sums of the weights are vectorised numpy. A word whose weights
     are all zero (or missing) gets NULL topics.
     """
@@ -337,14 +348,16 @@ def document_perplexity(blocks: DataFrame, docs: DataFrame, topic_rows: DataFram
 
 
 def topic_counts_per_doc(assignments: DataFrame, topics: int = TOPICS) -> DataFrame:
-    """(doc_id, n_tokens, counts[topics]) over assigned tokens."""
-    counts = [F.sum(F.when(F.col("topic_id") == t, 1).otherwise(0)).alias(f"__c{t}")
-              for t in range(topics)]
-    agg = (assignments.where(F.col("topic_id").isNotNull())
-                      .groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_tokens"), *counts))
-    return agg.select("doc_id", "n_tokens",
-                      F.array(*[F.col(f"__c{t}").cast("double") for t in range(topics)])
-                       .alias("counts"))
+    """(doc_id, n_tokens, counts[topics]) over assigned tokens.
+
+    Counts travel as rows of the topics that occur; the others are filled in last.
+    """
+    per = assignments.where(F.col("topic_id").isNotNull()).groupBy("doc_id", "topic_id").agg(F.count(F.lit(1)).alias("n")) \
+        .groupBy("doc_id").agg(F.sum("n").alias("n_tokens"), F.collect_list(
+            F.struct(F.col("topic_id").cast("int").alias("t"), F.col("n").cast("double").alias("n"))).alias("found"))
+    absent = F.array_except(F.sequence(F.lit(0), F.lit(topics - 1)), F.transform("found", lambda e: e["t"]))
+    whole = F.sort_array(F.concat("found", F.transform(absent, lambda t: F.struct(t.alias("t"), F.lit(0.0).alias("n")))))
+    return per.select("doc_id", "n_tokens", F.transform(whole, lambda e: e["n"]).alias("counts"))
 
 
 def doc_step(assignments: DataFrame, seed: int = 23, prior: float = 1.0,
@@ -407,9 +420,11 @@ def init_word_topic_model(blocks: DataFrame, topics: int = 1250) -> DataFrame:
 def flat_dirichlet(seed: int, key: Column, topics: int = TOPICS) -> Column:
     """Dirichlet(1, ..., 1) draw: normalised Exponential(1) draws.
 
-    Unrolled over the topics into plain expressions, which code generation
-    compiles with the total computed once.
+    Few topics are unrolled into plain expressions, which code generation
+    compiles with the total computed once; more are drawn on Arrow batches.
     """
+    if topics > UNROLLED_WIDTH:
+        return dirichlet_draw(F.array_repeat(F.lit(1.0), topics), row_key(seed, "flat", key))
     e = [-F.log(open_uniform(seed, "flat", key, F.lit(t))) for t in range(topics)]
     total = sum(e[1:], e[0])
     return F.array(*[v / total for v in e])
