@@ -11,6 +11,7 @@ words stand consecutively.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -51,8 +52,8 @@ class LicenceAutomaton:
     def __init__(self, notices: Mapping[str, str] = NOTICES, phrases: Mapping[str, str] = PHRASES):
         self.next: list[dict[bytes, int]] = [{}]
         self.link, self.length = [-1], [0]
-        #: A notice that holds a state's runs, and the word where they end in it.
-        self.place: list[tuple[str, int] | None] = [None]
+        #: The notices that hold a state's runs, with the word where they first end in each.
+        self.place: list[dict[str, int]] = [{}]
         self.sizes = {label: len(words(text.encode())) for label, text in notices.items()}
         for label, text in notices.items():
             self._add(words(text.encode()), label)
@@ -72,8 +73,8 @@ class LicenceAutomaton:
         for at, word in enumerate(text):
             last = self._extend(last, word)
             state = last
-            while label and state and self.place[state] is None:
-                self.place[state] = label, at
+            while label and state and label not in self.place[state]:
+                self.place[state][label] = at
                 state = self.link[state]
 
     def _extend(self, last: int, word: bytes) -> int:
@@ -98,13 +99,13 @@ class LicenceAutomaton:
         self.next.append(following)
         self.length.append(length)
         self.link.append(0)
-        self.place.append(None)
+        self.place.append({})
         return len(self.next) - 1
 
     def _split(self, last: int, known: int, word: bytes) -> int:
         """A state of its own for the shorter runs of a state."""
         short = self._state(dict(self.next[known]), self.length[last] + 1)
-        self.place[short] = self.place[known]
+        self.place[short] = dict(self.place[known])
         self.link[short], self.link[known] = self.link[known], short
         while last >= 0 and self.next[last].get(word) == known:
             self.next[last][word] = short
@@ -151,10 +152,7 @@ class LicenceAutomaton:
             if covered >= LEAST_COVER * self.sizes[label]:
                 closed.setdefault(label, []).append(Match(label, start, end, min(1.0, covered / self.sizes[label])))
 
-        for start, end, state in runs:
-            if self.place[state] is None:
-                continue
-            label, last = self.place[state]
+        for start, end, label, last in ((s, e, *held) for s, e, state in runs for held in self.place[state].items()):
             chains, longest = {}, None
             for reached, chain in open_chains.get(label, {}).items():
                 if start - chain[3] > MOST_GAP:
@@ -179,16 +177,15 @@ class LicenceAutomaton:
         for label, chains in open_chains.items():
             for chain in chains.values():
                 close(label, chain)
-        out = []
-        for matches in closed.values():
-            own = []
-            for match in sorted(matches, key=lambda m: m.start):
-                if not own or match.start >= own[-1].end:
-                    own.append(match)
-                elif match.cover > own[-1].cover:
-                    own[-1] = match
-            out += own
-        return sorted(out, key=lambda m: m.start)
+        # Licences share clauses. Of notices over the same words the one that explains most of them counts, so the
+        # words that tell two licences apart decide; if those are missing, the shorter notice.
+        out: list[Match] = []
+        every = [m for matches in closed.values() for m in matches]
+        for match in sorted(every, key=lambda m: (-round(m.cover * self.sizes[m.label]), -m.cover, m.start)):
+            at = bisect_left(out, match.start, key=lambda m: m.start)
+            if (at == 0 or out[at - 1].end <= match.start) and (at == len(out) or match.end <= out[at].start):
+                out.insert(at, match)
+        return out
 
 
 def find_licences(docs: DataFrame, automaton: LicenceAutomaton | None = None, id_col: str = "doc_id",

@@ -7,8 +7,7 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Notices as their licences word them, by label. The BSD notice lacks its clause on binary forms: with it, the
-#: two-clause licence, which ends there, would cover enough to pass for the three-clause one.
+#: Notices as their licences word them, by label.
 NOTICES = {
     "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
@@ -20,22 +19,44 @@ the Software.""",
 in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
 an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
+    "bsd-2": """Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met: Redistributions of source code must retain the above copyright
+notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above
+copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
+provided with the distribution.""",
     "bsd-3": """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: Redistributions of source code must retain the above copyright
-notice, this list of conditions and the following disclaimer. Neither the name of the copyright holder nor the names
-of its contributors may be used to endorse or promote products derived from this software without specific prior
-written permission.""",
+notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above
+copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
+provided with the distribution. Neither the name of the copyright holder nor the names of its contributors may be
+used to endorse or promote products derived from this software without specific prior written permission.""",
     "isc": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
 is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     "gpl": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
 General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
 option) any later version.""",
+    "agpl": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
+your option) any later version.""",
+    "lgpl": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at
+your option) any later version.""",
     "gpl-3": "licensed under the GNU General Public License, version 3",
     "mpl-2": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
     "cc-by": "licensed under a Creative Commons Attribution 4.0 International License",
     "cc-by-sa": "licensed under a Creative Commons Attribution ShareAlike 4.0 International License",
     "cc-by-nc": "licensed under a Creative Commons Attribution NonCommercial 4.0 International License",
+    "cc-by-nc-sa": "licensed under a Creative Commons Attribution NonCommercial ShareAlike 4.0 International License",
+    "cc-by-nd": "licensed under a Creative Commons Attribution NoDerivatives 4.0 International License",
+    "epl-2": """This program and the accompanying materials are made available under the terms of the Eclipse Public
+License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0""",
+    "boost-1": """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the
+software and accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute,
+execute, and transmit the Software, and to prepare derivative works of the Software""",
+    "zlib": """This software is provided 'as-is', without any express or implied warranty. In no event will the authors
+be held liable for any damages arising from the use of this software. Permission is granted to anyone to use this
+software for any purpose, including commercial applications, and to alter it and redistribute it freely""",
     "unlicense": """This is free and unencumbered software released into the public domain. Anyone is free to copy,
 modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled
 binary, for any purpose, commercial or non-commercial, and by any means.""",

@@ -6,12 +6,12 @@ are reported wherever they stand. Weak parts say little alone, so they are
 reported only when a complementary part lies near them in the same scope:
 
 * `identifier` (an assigned user, account or client id) needs a secret;
-* `loose_secret` (a long bare token mixing cases and digits) needs an identifier;
+* `loose_secret` (a long bare token mixing cases and digits, outside URLs) needs an identifier;
 * `endpoint` (a URL of a service) needs a secret that is strong or was linked;
   hex digits within a URL are often just part of an address and do not count.
 
 A scope is a block of text without a blank line; "near" means at most REACH
-code points between the two parts. The parts of one text are sorted by start,
+code points between the two parts, which don't overlap. The parts of one text are sorted by start,
 so the interval join is a binary search per weak part, never a pairing of all
 parts. Texts are scanned whole and never leave the row: there is no shuffle.
 """
@@ -52,21 +52,17 @@ def _mixed(token: str) -> bool:
 
 
 class _Parts:
-    """Spans of one role, sorted, that answer whether one lies near a given span."""
+    """Spans of one role that answer whether one lies near a given span, without sharing a character with it."""
 
     def __init__(self, spans, blanks):
-        self.spans, self.blanks = sorted(spans), blanks
-        self.starts = [s for s, _ in self.spans]
+        self.starts, self.ends, self.blanks = sorted(s for s, _ in spans), sorted(e for _, e in spans), blanks
 
     def near(self, start: int, end: int) -> bool:
         """Whether the next part on either side is within reach, without a blank line between."""
-        at = bisect_left(self.starts, start)
-        for a, b in self.spans[max(0, at - 1):at + 2]:
-            low, high = min(end, b), max(start, a)
-            if (a, b) != (start, end) and high - low <= REACH and \
-                    bisect_left(self.blanks, low) == bisect_right(self.blanks, high):
-                return True
-        return False
+        before, after = bisect_right(self.ends, start) - 1, bisect_left(self.starts, end)
+        gaps = [(self.ends[before], start)] if before >= 0 else []
+        gaps += [(end, self.starts[after])] if after < len(self.starts) else []
+        return any(high - low <= REACH and bisect_left(self.blanks, low) == bisect_right(self.blanks, high) for low, high in gaps)
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -78,16 +74,16 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
     strong += [("hex", *m.span()) for m in _HEX.finditer(text)]
     taken = {(s, e) for _, s, e in strong}
     names = [m.span() for m in _IDENTIFIER.finditer(text)] if assigned else []
-    loose = [m.span() for m in _LOOSE.finditer(text) if m.span() not in taken and _mixed(m[0])]
     urls = [m.span() for m in _ENDPOINT.finditer(text)] if "://" in text else []
+    ends = [e for _, e in urls]
+    in_url = lambda start: (at := bisect_right(ends, start)) < len(urls) and urls[at][0] <= start
+    loose = [m.span() for m in _LOOSE.finditer(text) if m.span() not in taken and _mixed(m[0]) and not in_url(m.start())]
     found = list(strong)
     if names or loose or urls:
         blanks = [m.start() for m in _BLANK_LINE.finditer(text)]
         keys = [(s, e) for k, s, e in strong if k != "access"]
         ids = _Parts(names + [(s, e) for k, s, e in strong if k == "access"], blanks)
         linked = [span for span in loose if ids.near(*span)]
-        ends = [e for _, e in urls]
-        in_url = lambda start: (at := bisect_right(ends, start)) < len(urls) and urls[at][0] <= start
         any_secret, sure = _Parts(keys + loose, blanks), _Parts(
             [(s, e) for k, s, e in strong if k == "assign" or k == "hex" and not in_url(s)] + linked, blanks)
         found += [("identifier", *span) for span in names if any_secret.near(*span)]

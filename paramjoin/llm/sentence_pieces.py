@@ -164,7 +164,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
 
 
 def piece_report(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Number of ids and digests of the ids and of the decoded text, per document.
+    """Number of ids and digests of the ids, of the decoded text and of each piece's bytes in the text, per document.
 
     `tokenizers` is the folder of the model file, by default the one that the
     environment variable TOKENIZER_DIR names.
@@ -173,4 +173,5 @@ def piece_report(spark: SparkSession, folder: str, tokenizers: str | None = None
     return encode_pieces(read_documents(spark, folder), model).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2(F.array_join(F.concat("begins", "ends").cast("array<string>"), " "), 256).alias("places_sha256"))

@@ -424,7 +424,7 @@ def test_a_notice_that_repeats_its_own_words_and_names_an_organisation():
     automaton = license_scan.LicenceAutomaton()
     found = lambda text: [(m.label, m.start) for m in automaton.scan(license_scan.words(text.encode()))[1]]
     size = len(license_scan.words(three.encode()))
-    assert found(three) == [("bsd-3", 0)] and found(two) == []
+    assert found(three) == [("bsd-3", 0)] and found(two) == [("bsd-2", 0)]
     assert found(f"{three}\n{three}") == [("bsd-3", 0), ("bsd-3", size)]
     assert found(f"the above copyright notice, this list of conditions\n{three}") == [("bsd-3", 8)]
     assert found(f"{license_scan.NOTICES['mit']} " * 3) == [
@@ -474,3 +474,20 @@ OPERATORS = {
 def test_odd_and_empty_tables(documents, odd_rows, name):
     assert OPERATORS[name](documents(odd_rows)).count() == len(odd_rows)
     assert OPERATORS[name](documents([])).collect() == []
+
+
+# Made-up secrets and public licence notices
+
+def test_a_part_is_not_its_own_partner():
+    token = "Zx9" * 12
+    kinds = lambda text: [k for k, _, _ in secret_scan.find_secrets(text)]
+    assert kinds(f"client_id={token}") == []
+    assert kinds(f"client_id={token} and {token[::-1]}") == ["identifier", "loose_secret"]
+    assert kinds(f"user: maria\nhttps://example.com/{token}") == []
+
+
+@pytest.mark.parametrize("label", sorted(license_scan.NOTICES))
+def test_each_notice_has_its_own_label(label):
+    text = "// some code\n" + license_scan.NOTICES[label] + "\nint main() { return 0; }"
+    _, found = license_scan.LicenceAutomaton().scan(license_scan.words(text.encode()))
+    assert [m.label for m in found] == [label] and found[0].cover == 1
