@@ -82,47 +82,6 @@ def categorical(weights: Column, u: Column) -> Column:
             .otherwise(pick))
 
 
-def cumulative(weights: list[Column]) -> Column:
-    """Array of running sums of a fixed list of weight columns."""
-    cums, run = [], None
-    for w in weights:
-        run = w if run is None else run + w
-        cums.append(run)
-    return F.array(*cums)
-
-
-def last_positive(weights: list[Column]) -> Column:
-    """Largest position with a positive weight (NULL when none)."""
-    return F.greatest(*[F.when(w > 0, F.lit(k)) for k, w in enumerate(weights)]) \
-        if len(weights) > 1 else F.when(weights[0] > 0, F.lit(0))
-
-
-def draw_from_cumulative(cum: Column, n: int, u: Column, last: Column) -> Column:
-    """0-based draw from running sums ``cum`` (n entries) with uniform ``u``.
-
-    The drawn index k is the number of running sums <= u * total: the first
-    position whose running sum exceeds the target, which always has a
-    positive weight. A target that rounds up to the total falls back to the
-    last positive position. NULL when the total is not positive.
-    """
-    total = F.get(cum, n - 1)
-    target = u * total
-    k = None
-    for t in range(n):
-        term = (F.get(cum, t) <= target).cast("int")
-        k = term if k is None else k + term
-    return F.when(total > 0, F.when(k < n, k).otherwise(last))
-
-
-def categorical_fixed(weights: list[Column], u: Column) -> Column:
-    """Categorical draw over a fixed number of non-negative weight columns.
-
-    Same result as :func:`categorical`, built from plain arithmetic so it
-    compiles inside whole-stage code generation with size linear in n.
-    """
-    return draw_from_cumulative(cumulative(weights), len(weights), u, last_positive(weights))
-
-
 # ---------------------------------------------------------------------------
 # numpy side: counter-based uniforms and Marsaglia-Tsang gamma draws
 
@@ -219,23 +178,3 @@ def gamma_draw(shape: pd.Series, keys: pd.Series) -> pd.Series:
     """One Gamma(shape, 1) draw per row, keyed by a 64-bit row key."""
     k = keys.to_numpy().astype(np.int64).astype(np.uint64)
     return pd.Series(np_gamma(shape.to_numpy(dtype=np.float64), k))
-
-
-def _gamma_series(shapes: pd.Series, keys: pd.Series) -> pd.Series:
-    lengths = np.fromiter((0 if s is None else len(s) for s in shapes), dtype=np.int64,
-                          count=len(shapes))
-    if lengths.sum() == 0:
-        return pd.Series([None if s is None else [] for s in shapes])
-    flat = np.concatenate([np.asarray(s, dtype=np.float64) for s in shapes if s is not None
-                           and len(s)])
-    row = np.repeat(np.arange(len(shapes)), lengths)
-    pos = np.arange(flat.size) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    ek = element_keys(keys.to_numpy().astype(np.int64).astype(np.uint64)[row], pos)
-    parts = np.split(np_gamma(flat, ek), np.cumsum(lengths)[:-1])
-    return pd.Series([None if s is None else p for s, p in zip(shapes, parts)])
-
-
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
-def gamma_vector_draw(shapes: pd.Series, keys: pd.Series) -> pd.Series:
-    """Independent Gamma(shape_k, 1) draws for every element of an array."""
-    return _gamma_series(shapes, keys)

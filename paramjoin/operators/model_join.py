@@ -23,7 +23,6 @@ Physical strategies:
 Without keys (``data_key`` and ``model_key`` both None) every datum meets
 every model; that is only allowed with a model table of checked size.
 
-``combine_per_datum`` reduces pair results per datum by aggregate columns;
 ``models_by_key`` packs the models of one key into an array so that the join
 becomes unique-key and per-datum results need no shuffle at all.
 """
@@ -149,12 +148,3 @@ def models_by_key(models: DataFrame, key: str, fields: Sequence[str],
                                                                 st.alias("__m")))),
                           lambda s: s["__m"])
     return models.where(F.col(key).isNotNull()).groupBy(key).agg(agg.alias(name))
-
-
-def combine_per_datum(pairs: DataFrame, datum_cols: Sequence[str],
-                      aggs: Sequence[Column]) -> DataFrame:
-    """Combine pair results per datum with aggregate expressions.
-
-    Catalyst plans a partial aggregate before the shuffle (map-side combine).
-    """
-    return pairs.groupBy(*datum_cols).agg(*aggs)

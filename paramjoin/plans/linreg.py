@@ -522,12 +522,6 @@ SELECT * FROM (
 WHERE reason IS NOT NULL
 """
 
-LATEST_POINTS_SQL = """
-SELECT sample_id, segment, x, y, observed_at, ingested_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY sample_id ORDER BY ingested_at DESC) AS rn
-  FROM lr_points) WHERE rn = 1
-"""
-
 INIT_MODEL_SQL = """
 WITH m AS (SELECT len(x) AS d, count(*) AS n FROM lr_points WHERE x IS NOT NULL GROUP BY 1
            ORDER BY n DESC, d DESC LIMIT 1)

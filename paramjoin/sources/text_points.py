@@ -58,12 +58,6 @@ def parse_lines(lines: DataFrame, d: int = DEFAULT_FEATURES, value_col: str = "v
     return out
 
 
-def valid_points(lines: DataFrame, d: int = DEFAULT_FEATURES) -> DataFrame:
-    """Valid lines as (file_name, line_no, id, x, y)."""
-    parsed = parse_lines(lines, d)
-    return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", "id", "x", "y")
-
-
 def format_number(c) -> Column:
     """Shortest text that reads back as the same double (decimal or exponent form)."""
     c = c if isinstance(c, Column) else F.col(c)
