@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paramjoin.session import checkpoint_root
+from paramjoin.session import stored
 
 
 def _towards_least(links: DataFrame, both: bool) -> DataFrame:
@@ -27,11 +27,10 @@ def components(links: DataFrame) -> DataFrame:
     node. Links turn into stars in a number of steps that grows with the
     logarithm of the nodes; a hub's links are never gathered in one row.
     """
-    checkpoint_root(links.sparkSession)
-    links = links.select("high", "low").distinct().checkpoint()
+    links = stored(links.select("high", "low").distinct(), "links")
     seen = None
     while True:
-        links = _towards_least(_towards_least(links, True).distinct(), False).distinct().checkpoint()
+        links = stored(_towards_least(_towards_least(links, True).distinct(), False).distinct(), "links")
         now = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
         if now == seen:
             return links.select(F.col("high").alias("node"), F.col("low").alias("component"))

@@ -170,19 +170,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def printed(texts: pa.Array) -> pa.Array:
         return pa.array(np.array([fingerprint(t, shingle_words) for t in texts.to_pylist()], np.uint64).view(np.int64))
 
-    prints = docs.select(F.col(id_col), *carried, order_id(id_col).alias("id"),
+    prints = docs.select(F.struct(id_col, *carried).alias("kept"), order_id(id_col).alias("id"),
                          F.arrow_udf(printed, "bigint")(text_bytes(text_col)).alias("fingerprint")).checkpoint()
     firsts = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
-    # A fingerprint has about 180 keys, so they are made in as many tasks as a large shuffle has.
+    # A fingerprint has about 180 keys, so they are made in as many tasks as a large shuffle has. The rows are few
+    # but already dealt by fingerprint, maybe to few tasks; dealing by its hash keeps Spark from leaving them there.
     spread = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = firsts.select("fingerprint").repartition(spread, "fingerprint").mapInArrow(_keyed(golay_errors()), "key bigint, print bigint") \
+    links = firsts.select("fingerprint").repartition(spread, F.xxhash64("fingerprint")).mapInArrow(_keyed(golay_errors()), "key bigint, print bigint") \
         .repartition("key").sortWithinPartitions("key").mapInArrow(_links(max_bits), "a bigint, b bigint").distinct()
     groups = components(links.select(F.col("b").alias("high"), F.col("a").alias("low")))
     groups = firsts.join(groups, firsts["fingerprint"] == groups["node"], "left") \
         .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     names = with_smallest(groups, "component", "first", "component_id")
     return prints.join(names.select("fingerprint", "component_id", "component"), "fingerprint") \
-        .select(id_col, *carried, "fingerprint", "component_id", "component")
+        .select("kept.*", "fingerprint", "component_id", "component")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -491,3 +491,8 @@ def test_each_notice_has_its_own_label(label):
     text = "// some code\n" + license_scan.NOTICES[label] + "\nint main() { return 0; }"
     _, found = license_scan.LicenceAutomaton().scan(license_scan.words(text.encode()))
     assert [m.label for m in found] == [label] and found[0].cover == 1
+
+
+def test_near_duplicates_of_a_table_with_id_as_its_key(spark):
+    docs = spark.createDataFrame([(1, prose(1, 60)), (2, prose(1, 60)), (3, prose(2, 60))], "id long, text string")
+    assert {r.id: r.component_id for r in simhash_dedup.near_duplicates(docs, id_col="id").collect()} == {1: 1, 2: 1, 3: 3}
