@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -425,6 +426,21 @@ def fit_from_imputed(points: DataFrame, params: DataFrame, d: int = DIM) -> Data
     return _model_table(points.sparkSession, rows)
 
 
+def multiple_imputation(points: DataFrame, params: DataFrame, copies: int = 5, seed: int = 61, d: int = DIM) -> DataFrame:
+    """(point_id, copy, membership, data): completed copies of all points with an observed coordinate.
+
+    Each copy draws a cluster from the point's posterior and its missing
+    coordinates from that cluster's conditional normal distribution.
+    """
+    blocks = gmm.model_blocks(params, d)
+    scored = stored(gmm.with_scores(gmm.observed_points(points.dropDuplicates(["point_id"]), d), blocks))
+    made = []
+    for copy in range(1, copies + 1):
+        own = scored.select("point_id", "data", gmm.drawn_cluster(seed + 2 * copy).alias("membership"))
+        made.append(gmm.filled_points(own, blocks, seed + 2 * copy + 1).select("point_id", F.lit(copy).alias("copy"), "membership", "data"))
+    return reduce(DataFrame.unionAll, made)
+
+
 def fit(spark: SparkSession, points: DataFrame, params: DataFrame, **kw) -> DataFrame:
     return _model_table(spark, em_fit(points, params, **kw)[0])
 
@@ -471,6 +487,10 @@ def gibbs_iterations_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def multiple_imputation_job(spark: SparkSession, base: str) -> DataFrame:
+    return stored(multiple_imputation(*_gp(spark, base)), "gmm_multiple_imputation")
+
+
 def fit_from_imputed_job(spark: SparkSession, base: str) -> DataFrame:
     return fit_from_imputed(*_gp(spark, base))
 

@@ -30,7 +30,7 @@ from paramjoin.functions.random import (categorical, dirichlet_draw, element_key
 from paramjoin.operators.latest import latest_one
 from paramjoin.operators.model_join import DEFAULT_MAX_BROADCAST_ROWS, fits_broadcast
 from paramjoin.operators.quarantine import first_failure, write_split
-from paramjoin.session import job_dir
+from paramjoin.session import job_dir, stored
 from paramjoin.sources.tables import read_table
 
 WORDS_PER_BLOCK = 100
@@ -346,6 +346,43 @@ def document_perplexity(blocks: DataFrame, docs: DataFrame, topic_rows: DataFram
         .select("doc_id", "n_tokens", "loglik", F.exp(-F.col("loglik") / F.col("n_tokens")).alias("perplexity"))
 
 
+def best_shares(counts: np.ndarray, probs: np.ndarray, within: float = 5e-4, most: int = 20_000) -> np.ndarray:
+    """Topic shares that maximise the mean log-likelihood of a document's words, up to ``within``.
+
+    ``probs`` has a row of topic probabilities per word. The likelihood is
+    concave: the greatest gain that any one topic promises bounds what is missing.
+    """
+    counts = counts / counts.sum()
+    shares = np.full(probs.shape[1], 1 / probs.shape[1])
+    for _ in range(most):
+        gain = (counts / (probs @ shares)) @ probs
+        if gain.max() - 1 <= within:
+            break
+        shares *= gain
+    return shares / shares.sum()
+
+
+def infer_documents(blocks: DataFrame, topic_rows: DataFrame, topics: int = TOPICS) -> DataFrame:
+    """(doc_id, n_tokens, doc_probs): the topic shares that fit each new document best, from its words alone.
+
+    Words that no topic knows are left out; documents without other words give no row.
+    """
+    known = F.exists("topic_probs", lambda p: p > 0)
+    words = _join_words(doc_word_counts(blocks), word_topic_vectors(topic_rows, topics=topics)).where(known)
+    docs = words.select("doc_id", "count", F.transform("topic_probs", lambda p: F.coalesce(p, F.lit(0.0))).alias("probs")) \
+        .groupBy("doc_id").agg(F.sum("count").alias("n_tokens"), F.collect_list(F.struct("count", "probs")).alias("words"))
+
+    def shares(words: pa.Array) -> pa.Array:
+        out = []
+        for own in words:
+            cells = own.values
+            probs = cells.field("probs").flatten().to_numpy().reshape(-1, topics)
+            out.append(best_shares(cells.field("count").to_numpy().astype(float), probs))
+        return pa.array(out, pa.list_(pa.float64()))
+
+    return docs.select("doc_id", "n_tokens", F.arrow_udf(shares, "array<double>")("words").alias("doc_probs"))
+
+
 def topic_counts_per_doc(assignments: DataFrame, topics: int = TOPICS) -> DataFrame:
     """(doc_id, n_tokens, counts[topics]) over assigned tokens.
 
@@ -518,6 +555,10 @@ def _bdt(spark, base):
             read_table(spark, base, "lda_topic_rows"))
 
 
+def infer_documents_job(spark: SparkSession, base: str) -> DataFrame:
+    return stored(infer_documents(read_table(spark, base, "lda_blocks"), read_table(spark, base, "lda_topic_rows")), "lda_infer_documents")
+
+
 def doc_word_counts_job(spark: SparkSession, base: str) -> DataFrame:
     return doc_word_counts(read_table(spark, base, "lda_blocks"))
 

@@ -10,6 +10,8 @@ very many points gathers in one task.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,15 +21,14 @@ from paramjoin.plans.linreg import usable_points
 from paramjoin.sources.tables import read_table
 
 FEATURES = 8
-HOUR = F.expr("interval 1 hour")
 #: Stands before every change: the time of the starting table's weights.
-START = F.lit("1900-01-01 00:00:00").cast("timestamp_ntz")
+START = datetime(1900, 1, 1)
 
 
 def _changes(params: DataFrame, updates: DataFrame) -> DataFrame:
     """The starting table as first changes, and all later ones: (model_id, segment, theta, at)."""
     fields = ["model_id", "segment", "theta"]
-    return params.select(*fields, START.alias("at")).unionAll(updates.select(*fields, F.col("updated_at").alias("at")))
+    return params.select(*fields, F.lit(START).cast("timestamp_ntz").alias("at")).unionAll(updates.select(*fields, F.col("updated_at").alias("at")))
 
 
 def _hour(at: str):
@@ -42,15 +43,15 @@ def _last_set(field: str):
 def in_force(params: DataFrame, updates: DataFrame, first, last) -> DataFrame:
     """(model_id, segment, theta, hour, begin, end): what each model uses from ``begin`` until before
     ``end``, cut at full hours from ``first`` to ``last``; the last period of an hour has no end."""
-    changes = _changes(params, updates).withColumn("hour", _hour("at"))
+    changes, hour = _changes(params, updates).withColumn("hour", _hour("at")), F.expr("interval 1 hour")
     by_hour = Window.partitionBy("model_id").orderBy("hour")
     so_far = by_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     states = changes.groupBy("model_id", "hour").agg(_last_set("segment").alias("s"), _last_set("theta").alias("t")).select(
         "model_id", F.last("s.segment", True).over(so_far).alias("segment"), F.last("t.theta", True).over(so_far).alias("theta"),
-        F.greatest(F.col("hour") + HOUR, F.lit(first)).alias("from"),
+        F.greatest(F.col("hour") + hour, F.lit(first)).alias("from"),
         F.least(F.coalesce(F.lead("hour").over(by_hour), F.lit(last)), F.lit(last)).alias("upto"))
     starts = states.where(F.col("from") <= F.col("upto")).select(
-        "model_id", "segment", "theta", F.explode(F.sequence("from", "upto", HOUR)).alias("hour")).withColumn("at", F.col("hour"))
+        "model_id", "segment", "theta", F.explode(F.sequence("from", "upto", hour)).alias("hour")).withColumn("at", F.col("hour"))
     inside = changes.where(F.col("hour").between(F.lit(first), F.lit(last))).select(*starts.columns, F.lit(1).alias("turn"))
     within = Window.partitionBy("model_id", "hour").orderBy("at", "turn")
     kept = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -100,7 +101,7 @@ def rollback_check(points: DataFrame, params: DataFrame, updates: DataFrame, d:
     best = F.min(F.struct("mse", "at"))
     return scored.groupBy("model_id", "segment", "n_points").agg(F.max_by("mse", "at").alias("current_mse"), best.alias("best")).select(
         "model_id", "segment", "n_points", "current_mse", F.col("best.mse").alias("best_mse"),
-        F.when(F.col("best.at") > START, F.col("best.at")).alias("best_updated_at"))
+        F.when(F.col("best.at") > F.lit(START).cast("timestamp_ntz"), F.col("best.at")).alias("best_updated_at"))
 
 
 def _tables(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -89,6 +89,9 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("source", T.StringType()),
         T.StructField("n_chars", T.LongType()),
     ]),
+    # one text corpus as exported twice
+    **{name: T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("text", T.StringType())])
+       for name in ("corpus_before", "corpus_after")},
     "embeddings": T.StructType([
         T.StructField("vec_id", T.LongType()),
         T.StructField("embedding", T.ArrayType(T.FloatType())),
