@@ -10,8 +10,6 @@ very many points gathers in one task.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from paramjoin.sources.tables import read_table
 
 FEATURES = 8
 #: Stands before every change: the time of the starting table's weights.
-START = datetime(1900, 1, 1)
+START = "1900-01-01 00:00:00"
 
 
 def _changes(params: DataFrame, updates: DataFrame) -> DataFrame:
@@ -70,7 +68,7 @@ def published_error(points: DataFrame, params: DataFrame, updates: DataFrame) ->
     current = usable_points(latest_all(points, ["sample_id"], "ingested_at")).where("observed_at is not null") \
         .select("sample_id", F.col("segment").alias("own"), "x", "y", "observed_at", _hour("observed_at").alias("hour"))
     span = points.agg(F.min(_hour("observed_at")), F.max(_hour("observed_at"))).first()
-    first, last = (F.lit(v).cast("timestamp_ntz") for v in span)
+    first, last = (F.lit(v and v.isoformat(" ")).cast("timestamp_ntz") for v in span)
     periods = in_force(params, updates, first, last).where("segment is not null and theta is not null")
     met = current.join(periods, (periods["hour"] == current["hour"]) & (F.col("own") == F.col("segment"))
                        & (F.col("begin") <= F.col("observed_at")) & (F.col("end").isNull() | (F.col("observed_at") < F.col("end")))
