@@ -201,9 +201,10 @@ def _first_above(cum: np.ndarray, row: np.ndarray, target: np.ndarray) -> np.nda
     return low
 
 
-def _token_batches(seed: int, topics: int):
+def _token_batches(seed: int, topics: int, keep_weights: str | None = None):
     """Expand (doc_id, word_id, count, weights) rows to tokens and draw every
-    token's topic in numpy, a bounded number of tokens at a time."""
+    token's topic in numpy, a bounded number of tokens at a time. The column
+    that ``keep_weights`` names repeats the weights on each token."""
     seed_key = np.uint64(seed & 0xFFFFFFFFFFFFFFFF)
     step = max(1, MATRIX_CELLS // topics)
 
@@ -227,11 +228,12 @@ def _token_batches(seed: int, topics: int):
                 k = _first_above(cum, rep, target)
                 k = np.where(k < topics, k, last[rep])
                 ok = (total[rep] > 0) & (k >= 0)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc, pa.int64()), pa.array(word.astype(np.int32), pa.int32()),
-                     pa.array(token.astype(np.int32), pa.int32()),
-                     pa.array(np.where(ok, k, 0).astype(np.int32), pa.int32(), mask=~ok)],
-                    names=["doc_id", "word_id", "token", "topic_id"])
+                out = {"doc_id": pa.array(doc, pa.int64()), "word_id": pa.array(word.astype(np.int32), pa.int32()),
+                       "token": pa.array(token.astype(np.int32), pa.int32()),
+                       "topic_id": pa.array(np.where(ok, k, 0).astype(np.int32), pa.int32(), mask=~ok)}
+                if keep_weights:
+                    out[keep_weights] = rb.column("weights").take(pa.array(rep))
+                yield pa.RecordBatch.from_pydict(out)
     return fn
 
 
@@ -264,15 +266,17 @@ def _split_batches(seed: int, topics: int):
     return fn
 
 
-def assign_tokens(weights: DataFrame, seed: int = 5, topics: int = TOPICS) -> DataFrame:
+def assign_tokens(weights: DataFrame, seed: int = 5, topics: int = TOPICS, keep_weights: str | None = None) -> DataFrame:
     """One row per token (1..count) with a topic drawn from the word's weights.
 
     Runs per partition on Arrow batches: the expansion to tokens, the keyed
     hash uniforms of (seed, doc, word, token) and the search in the
     running sums of the weights are vectorised numpy. A word whose weights
-    are all zero (or missing) gets NULL topics.
+    are all zero (or missing) gets NULL topics. ``keep_weights`` names a
+    further column for the word's weights, if they are wanted on each token.
     """
-    return _draw_columns(weights).mapInArrow(_token_batches(seed, topics), _TOKEN_SCHEMA)
+    schema = _TOKEN_SCHEMA + (f", {keep_weights} array<double>" if keep_weights else "")
+    return _draw_columns(weights).mapInArrow(_token_batches(seed, topics, keep_weights), schema)
 
 
 def _draw_columns(weights: DataFrame) -> DataFrame:
