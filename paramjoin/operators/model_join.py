@@ -21,7 +21,8 @@ Physical strategies:
     gives the same rows and serves as a test oracle for ``prepare``.
 
 Without keys (``data_key`` and ``model_key`` both None) every datum meets
-every model; that is only allowed with a model table of checked size.
+every model. A model table too large to broadcast is dealt into blocks that fit
+a task each, and the data rows travel to every block.
 
 ``models_by_key`` packs the models of one key into an array so that the join
 becomes unique-key and per-datum results need no shuffle at all.
@@ -37,6 +38,8 @@ from pyspark.sql import types as T
 
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 256 << 20
+#: Size of a block of models in a join without keys.
+BLOCK_BYTES = 32 << 20
 STRATEGIES = ("broadcast", "shuffle", "auto", "naive")
 
 _DKEY = "__data_key"
@@ -66,13 +69,38 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
     return F.lit(8)
 
 
+def _row_bytes(df: DataFrame) -> Column:
+    return sum((_value_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema), F.lit(0)).cast("long")
+
+
 def fits_broadcast(df: DataFrame, limit: int = DEFAULT_MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Whether a table has at most ``limit`` rows that together take at most about ``max_bytes``."""
-    size = sum((_value_bytes(F.col(f"`{f.name}`"), f.dataType) for f in df.schema), F.lit(0)).cast("long")
-    n, total = df.limit(limit + 1).agg(F.count(F.lit(1)), F.sum(size)).first()
+    n, total = df.limit(limit + 1).agg(F.count(F.lit(1)), F.sum(_row_bytes(df))).first()
     return n <= limit and (total or 0) <= max_bytes
 
 
+def _all_pairs(data: DataFrame, models: DataFrame, condition: Column | None) -> DataFrame:
+    """Every data row with every row of a large model table.
+
+    Models are dealt into blocks of about BLOCK_BYTES, data rows into groups,
+    and each pair of a block and a group is one key of a shuffle join. There
+    are only as many groups as it takes to employ every task.
+    """
+    blocks = 1 + (models.agg(F.sum(_row_bytes(models))).first()[0] or 0) // BLOCK_BYTES
+    groups = max(1, int(data.sparkSession.conf.get("spark.sql.shuffle.partitions")) // blocks)
+
+    def dealt(df: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+        row = F.xxhash64(*(F.col(f"`{c}`") for c in df.columns))
+        return df.withColumn(own, F.pmod(row, F.lit(n_own))) \
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)).cast("array<bigint>")))
+
+    left = dealt(data, "__group", groups, "__block", blocks)
+    right = dealt(models, "__model_block", blocks, "__model_group", groups)
+    same = (F.col("__block") == F.col("__model_block")) & (F.col("__group") == F.col("__model_group"))
+    return left.join(right.hint("shuffle_hash"), same if condition is None else same & condition) \
+        .drop("__group", "__block", "__model_block", "__model_group")
+
+
 def _as_col(k) -> Column:
     return k if isinstance(k, Column) else F.col(k)
 
@@ -114,8 +142,6 @@ def model_join(data: DataFrame, models: DataFrame, *, data_key=None, model_key=N
     if strategy == "broadcast" and not small:
         raise ValueError(
             f"model table exceeds {max_broadcast_rows} rows; use strategy='shuffle'")
-    if not keyed and not small:
-        raise ValueError("a join without keys needs a model table small enough to broadcast")
     if strategy == "shuffle" and not keyed:
         raise ValueError("strategy 'shuffle' needs keys")
     use_broadcast = strategy == "broadcast" or (strategy in ("auto", "naive") and small)
@@ -125,6 +151,8 @@ def model_join(data: DataFrame, models: DataFrame, *, data_key=None, model_key=N
         cond = (F.col(_DKEY) == F.col(_MKEY))
         cond = cond if condition is None else cond & condition
         pairs = data.join(right, cond, "inner").drop(_DKEY, _MKEY)
+    elif not small:
+        pairs = _all_pairs(data, models, condition)
     else:
         pairs = data.join(right, condition, "inner") if condition is not None \
             else data.crossJoin(right)

@@ -182,7 +182,7 @@ def all_models_score(points: DataFrame, params: DataFrame) -> DataFrame:
     """Every complete point against every model, segments ignored (key-free join)."""
     models = params.select("model_id", "theta")
     width = model_width(models)
-    pairs = model_join(points.where(no_null_elements("x")), models, strategy="broadcast",
+    pairs = model_join(points.where(no_null_elements("x")), models,
                        condition=F.size("theta") >= F.size("x"),
                        broadcastable=width is not None)
     pred = dot_prefix("theta", "x", width)

@@ -72,14 +72,14 @@ def stream_gradient_sum(spark: SparkSession, points_path: str, params: DataFrame
                         files_per_batch: int | None = None) -> DataFrame:
     """Running per-model n_points and gradient over every arriving point.
 
-    The pairs come from a stream-static join with the (size-checked,
-    broadcast) model table; the per-model sums are a streaming aggregate
+    The pairs come from a stream-static join with the model table, which is
+    broadcast if it is small; the per-model sums are a streaming aggregate
     whose state holds one row per model, so it does not grow with the data.
     Every arriving row counts, repeats and late rows included.
     """
     totals_path, ckpt = _paths(out_dir, "totals", "_checkpoint")
     stream = read_stream(spark, points_path, "lr_points", files_per_batch)
-    pairs, width = linreg.segment_pairs_and_width(stream, params, strategy="broadcast")
+    pairs, width = linreg.segment_pairs_and_width(stream, params)
     totals = linreg.per_model_totals(pairs, width).select("model_id", "n_points", "gradient")
 
     sink = batch_folder_sink(totals_path, lambda batch: batch)

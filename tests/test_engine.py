@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from paramjoin.operators import model_join as model_join_module
 from paramjoin.operators.latest import latest_one
 from paramjoin.operators.model_join import fits_broadcast, model_join
 from paramjoin.operators.param_join import DELTA, param_join_apply
@@ -82,12 +83,19 @@ def test_strategies_agree_on_built_rows(spark):
         assert [(r["id"], r["s"], r["n"]) for r in run(strategy)] == expect, strategy
 
 
-def test_keyless_join_needs_a_checked_model_table(spark):
-    data = spark.createDataFrame([(1,)], "id int")
-    models = spark.range(5).withColumnRenamed("id", "mid")
-    assert model_join(data, models).count() == 5
+@pytest.mark.parametrize("block_bytes", [8, 100, 1 << 20])
+def test_keyless_join_with_many_models(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(model_join_module, "BLOCK_BYTES", block_bytes)
+    data = spark.createDataFrame([(i % 7,) for i in range(20)] + [(None,)], "id int")
+    models = spark.createDataFrame([(i % 9, [float(i)]) for i in range(12)], "mid int, w array<double>")
+    few = model_join(data, models)
+    many = model_join(data, models, max_broadcast_rows=2)
+    assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
+    assert many.count() == 21 * 12
+    some = model_join(data, models, max_broadcast_rows=2, condition=F.col("id") < F.col("mid"))
+    assert sorted(map(str, some.collect())) == sorted(map(str, few.where("id < mid").collect()))
     with pytest.raises(ValueError):
-        model_join(data, models, max_broadcast_rows=2)
+        model_join(data, models, strategy="broadcast", max_broadcast_rows=2)
 
 
 def test_posteriors_of_wide_points(spark):

@@ -56,8 +56,10 @@ def test_lines_stream_ingest(spark, data_root, folder):
     assert ok, why
 
 
+@pytest.mark.parametrize("most_bytes", [linreg.MAX_BROADCAST_BYTES, 0])
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_stream_gradient_sum(spark, data_root, folder):
+def test_stream_gradient_sum(spark, data_root, monkeypatch, folder, most_bytes):
+    monkeypatch.setattr(linreg, "MAX_BROADCAST_BYTES", most_bytes)  # 0: no model table counts as small
     base = table_dir(data_root, folder)
     params = read_table(spark, base, "lr_params")
     src, rest = _split(spark, base, "lr_points", "sample_id", redeliver=False)
