@@ -2,14 +2,20 @@
 
 Suffixes are classed as smaller or larger than their successor. The leftmost
 smaller ones (LMS) are put in order first; every other suffix then follows
-from them in two sweeps over the buckets of first symbols. A bucket is
-induced as a whole, so the work per symbol is a few array operations.
+from them in two sweeps over the buckets of first symbols. The LMS suffixes get
+their order from the string of their names, which is sorted the same way.
+
+Bytes have few buckets, so each is induced as a whole by a few array
+operations. Names have many small ones; there suffixes are induced one by one.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
+#: Up to so many symbols a bucket is induced as a whole.
+MOST_WHOLE_BUCKETS = 512
+
 
 def _smaller(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next; runs take the class of their end."""
@@ -66,6 +72,33 @@ def _induce(text: np.ndarray, smaller: np.ndarray, lms: np.ndarray, symbols: int
     return np.concatenate(out)[::-1]
 
 
+def _induce_singly(text: np.ndarray, smaller: np.ndarray, lms: np.ndarray, symbols: int) -> np.ndarray:
+    """As _induce, for many small buckets."""
+    text = text.astype(np.int64)
+    ends = np.cumsum(np.bincount(text, minlength=symbols))
+    free, out = ends.tolist(), [0] * len(text)
+    for c, s in zip(text[lms[::-1]].tolist(), lms[::-1].tolist(), strict=True):
+        free[c] -= 1
+        out[free[c]] = s
+    # Bucket of the suffix one place before, or -1 if this sweep leaves it out. Places not yet filled hold 0, which has none.
+    before = np.r_[-1, np.where(smaller, -1, text)[:-1]].tolist()
+    free = np.r_[0, ends[:-1]].tolist()
+    for s in out:
+        c = before[s]
+        if c >= 0:
+            out[free[c]] = s - 1
+            free[c] += 1
+    before = np.r_[-1, np.where(smaller, text, -1)[:-1]].tolist()
+    free = ends.tolist()
+    free[0], out[0] = 0, len(text) - 1
+    for s in reversed(out):
+        c = before[s]
+        if c >= 0:
+            free[c] -= 1
+            out[free[c]] = s - 1
+    return np.array(out)
+
+
 def _same_substrings(text: np.ndarray, a: np.ndarray, b: np.ndarray, length: np.ndarray) -> np.ndarray:
     """Whether text[a:a+length] equals text[b:b+length], for many pairs."""
     same, left = np.ones(len(a), bool), np.flatnonzero(length > 0)
@@ -79,31 +112,16 @@ def _same_substrings(text: np.ndarray, a: np.ndarray, b: np.ndarray, length: np.
     return same
 
 
-def _ranked(names: np.ndarray) -> np.ndarray:
-    """Order of the suffixes of a string of names: each step ranks pairs of the last step's ranks."""
-    rank, width = names.astype(np.int64), 1
-    while True:
-        following = np.zeros(len(rank), np.int64)
-        following[:-width] = rank[width:] + 1
-        key = rank * (int(rank.max()) + 2) + following
-        order = np.argsort(key, kind="stable")
-        new = np.r_[0, np.cumsum(key[order][1:] != key[order][:-1])]
-        rank[order] = new
-        width *= 2
-        if new[-1] == len(rank) - 1 or width >= len(rank):
-            return order
-
-
-def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes in order. Symbols are small whole numbers from 1."""
-    text = np.r_[symbols, 0].astype(np.uint16)
+def _sorted_suffixes(text: np.ndarray) -> np.ndarray:
+    """All suffixes in order. The text ends with its only 0."""
     count = int(text.max()) + 1
+    induce = _induce if count <= MOST_WHOLE_BUCKETS else _induce_singly
     smaller = _smaller(text)
     lms = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
     if len(lms) > 1:
         is_lms = np.zeros(len(text), bool)
         is_lms[lms] = True
-        order = _induce(text, smaller, lms, count)
+        order = induce(text, smaller, lms, count)
         order = order[is_lms[order]]
         length = np.zeros(len(text), np.int64)
         length[lms[:-1]] = np.diff(lms) + 1
@@ -112,9 +130,13 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         same[same] = _same_substrings(text, a[same], b[same], length[a[same]])
         name = np.zeros(len(text), np.int64)
         name[order] = np.r_[0, np.cumsum(~same)]
-        names = name[lms]
-        lms = order if same.sum() == 0 else lms[_ranked(names)]
-    return _induce(text, smaller, lms, count)[1:]
+        lms = lms[_sorted_suffixes(name[lms])] if same.any() else order
+    return induce(text, smaller, lms, count)
+
+
+def suffix_array(symbols: np.ndarray) -> np.ndarray:
+    """Start positions of all suffixes in order. Symbols are small whole numbers from 1."""
+    return _sorted_suffixes(np.r_[symbols, 0].astype(np.uint16))[1:]
 
 
 def common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:

@@ -17,6 +17,7 @@ from sentencepiece import sentencepiece_model_pb2
 
 from paramjoin.llm import (boosted_trees, fingerprints, language_id, license_scan, line_dedup, mixing, quality,
                            secret_scan, sentence_pieces, simhash_dedup, substring_dedup)
+from paramjoin.llm import suffix_array as suffix_array_module
 from paramjoin.llm.components import components
 from paramjoin.llm.groups import with_smallest
 from paramjoin.llm.suffix_array import common_prefixes, suffix_array
@@ -146,7 +147,9 @@ def test_smallest_value_of_a_large_group(spark):
 
 # Repeated byte strings
 
-def test_suffix_array_and_common_prefixes():
+@pytest.mark.parametrize("whole_buckets", [suffix_array_module.MOST_WHOLE_BUCKETS, 3, 0])
+def test_suffix_array_and_common_prefixes(monkeypatch, whole_buckets):
+    monkeypatch.setattr(suffix_array_module, "MOST_WHOLE_BUCKETS", whole_buckets)
     pick = np.random.default_rng(3)
     for _ in range(200):
         text = pick.integers(1, pick.integers(2, 6), pick.integers(1, 70))
