@@ -24,8 +24,8 @@ from paramjoin.llm.documents import read_documents
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁".encode()
-#: Encoded texts leave a task in batches of about this many bytes of text.
-BATCH_BYTES = 2 << 20
+#: Encoded texts leave a task in batches of about this many characters of text, which bounds its memory.
+BATCH_CHARS = 1 << 18
 
 
 class CharacterMap:
@@ -130,6 +130,24 @@ class Encoder:
         return ids, np.r_[begin, len(source)][upto - width], np.r_[end, len(source)][upto - (width > 0)]
 
 
+def encoded_batches(encoder: Encoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of :func:`encode_pieces` for batches of ids and texts, a bounded number of characters at a time."""
+    for batch in batches:
+        rows, decoded, size, at = [], [], 0, 0
+        for i, value in enumerate(batch.column(1)):
+            text = value.as_py() or ""
+            ids, *places = encoder.encode(text)
+            rows.append((np.array(ids, np.int32), *(p.astype(np.int32) for p in places)))
+            decoded.append(encoder.processor.decode(ids))
+            size += len(text)
+            if size >= BATCH_CHARS or i == batch.num_rows - 1:
+                cuts = pa.array(np.cumsum([0, *(len(r[0]) for r in rows)]), pa.int32())
+                lists = [pa.ListArray.from_arrays(cuts, np.concatenate([r[k] for r in rows])) for k in range(3)]
+                yield pa.record_batch([batch.column(0)[at:i + 1], *lists, pa.array(decoded, pa.string())],
+                                      names=[batch.schema.names[0], "ids", "begins", "ends", "decoded"])
+                rows, decoded, size, at = [], [], 0, i + 1
+
+
 def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: its id, `ids` (with an end id), `begins` and `ends`
     (each piece's bytes in the original UTF-8 text, the end excluded; the end
@@ -142,21 +160,7 @@ def encode_pieces(docs: DataFrame, model_file: str, id_col: str = "doc_id", text
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder("", shared.value)
-        for batch in batches:
-            rows, size, at = [], 0, 0
-            texts = batch.column(1).to_pylist()
-            for i, text in enumerate(texts):
-                rows.append(encoder.encode(text or ""))
-                size += len(text or "")
-                if size >= BATCH_BYTES or i == len(texts) - 1:
-                    cuts = pa.array(np.cumsum([0, *(len(r[0]) for r in rows)]), pa.int32())
-                    lists = [pa.ListArray.from_arrays(cuts, np.concatenate([np.asarray(r[k], np.int32) for r in rows]))
-                             for k in range(3)]
-                    decoded = pa.array([encoder.processor.decode(r[0]) for r in rows], pa.string())
-                    yield pa.record_batch([batch.column(0)[at:i + 1], *lists, decoded],
-                                          names=[batch.schema.names[0], "ids", "begins", "ends", "decoded"])
-                    rows, size, at = [], 0, i + 1
+        yield from encoded_batches(Encoder("", shared.value), batches)
 
     kind = docs.select(id_col).schema[0].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(

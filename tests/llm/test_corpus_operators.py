@@ -381,6 +381,17 @@ def test_pieces_equal_the_library_and_tile_the_text(documents, odd_rows):
         assert b"".join(data[a:b] for a, b in zip(r.begins, r.ends)) == data
 
 
+def test_encoded_texts_leave_in_small_batches():
+    texts = [prose(i, 4_000) for i in range(30)] + [None, ""]
+    library = sentencepiece.SentencePieceProcessor(model_file=model_file())
+    given = pa.record_batch([pa.array(range(32)), pa.array(texts)], names=["doc_id", "text"])
+    got = list(sentence_pieces.encoded_batches(sentence_pieces.Encoder(model_file()), iter([given])))
+    assert max(sum(len(t) for t in b.column("decoded").to_pylist()) for b in got) < 400_000
+    rows = [r for b in got for r in b.to_pylist()]
+    assert [r["doc_id"] for r in rows] == list(range(32))
+    assert [r["ids"] for r in rows] == [library.encode(t or "", add_eos=True) for t in texts]
+
+
 def test_character_map_leads_back_to_the_source():
     rules = sentencepiece_model_pb2.ModelProto.FromString(
         sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()).normalizer_spec
