@@ -89,3 +89,13 @@ def test_prepared_models_and_vectors_as_text(spark, data_root):
     vector = [0.1, -3.0, 1e-12, 12345678.9]
     text = spark.createDataFrame([(vector,)], "v array<double>").select(format_vector("v")).first()[0]
     assert text[0] + text[-1] == "[]" and [float(v) for v in text[1:-1].split(", ")] == vector
+
+
+def test_many_words_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lda, "WORDS_PER_TASK", 100)
+    blocks = spark.range(200).select((F.col("id") % 100).alias("doc_id"), F.lit(0).alias("word_block_id"),
+                                     F.sequence(F.lit(0), F.lit(19)).alias("words"), F.array_repeat(F.lit(2), 20).alias("counts"))
+    counts = lda.doc_word_counts(blocks)
+    docs = spark.range(100).select(F.col("id").alias("doc_id"))
+    assert counts.join(docs.hint("merge"), "doc_id").rdd.getNumPartitions() == 40
+    assert counts.count() == 2000 and counts.agg(F.sum("count")).first()[0] == 4000
