@@ -99,3 +99,18 @@ def test_many_words_are_dealt_to_more_tasks(spark, monkeypatch):
     docs = spark.range(100).select(F.col("id").alias("doc_id"))
     assert counts.join(docs.hint("merge"), "doc_id").rdd.getNumPartitions() == 40
     assert counts.count() == 2000 and counts.agg(F.sum("count")).first()[0] == 4000
+
+
+def test_splits_of_small_and_large_counts_follow_the_weights(spark):
+    rows = [(i, 7, n, [1.0, 0.0, 3.0, 0.0]) for i, n in enumerate([1, 3, 16, 17, 40] * 400)] + [(-1, 7, 5, [0.0] * 4), (-2, 7, 5, None)]
+    draw = lda._split_batches(5, 4)
+    got = spark.createDataFrame(rows, WEIGHTS).mapInArrow(draw, "doc_id bigint, word_id int, topic_id int, n bigint").collect()
+    for size in (1, 3, 16, 17, 40):
+        own = {i for i, _, n, _ in rows if n == size}
+        per_topic = Counter()
+        for r in got:
+            if r.doc_id in own:
+                per_topic[r.topic_id] += r.n
+        assert set(per_topic) == {0, 2} and sum(per_topic.values()) == 400 * size
+        assert abs(per_topic[0] - 100 * size) < 5 * np.sqrt(75 * size)
+    assert min(r.doc_id for r in got) == 0 and len({(r.doc_id, r.topic_id) for r in got}) == len(got)
