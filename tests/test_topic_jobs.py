@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paramjoin.functions.arrays import format_vector
-from paramjoin.plans import gmm, lda
+from paramjoin.plans import gmm, lda, text
 from paramjoin.sources.tables import read_table
 from tests.conftest import table_dir
 
@@ -114,3 +114,9 @@ def test_splits_of_small_and_large_counts_follow_the_weights(spark):
         assert set(per_topic) == {0, 2} and sum(per_topic.values()) == 400 * size
         assert abs(per_topic[0] - 100 * size) < 5 * np.sqrt(75 * size)
     assert min(r.doc_id for r in got) == 0 and len({(r.doc_id, r.topic_id) for r in got}) == len(got)
+
+
+def test_tokens_of_a_document_stand_together(spark):
+    texts = spark.createDataFrame([(i, " ".join(f"w{(i * k) % 13}" for k in range(40))) for i in range(60)], "doc_id bigint, text string")
+    order = [d for part in text.documents_topic_assign(texts).select("doc_id").rdd.map(lambda r: r[0]).glom().collect() for d in part]
+    assert len(order) == 60 * 40 and 1 + sum(a != b for a, b in zip(order, order[1:])) == 60
