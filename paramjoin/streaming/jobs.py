@@ -180,7 +180,7 @@ def blocks_stream_assign(spark: SparkSession, blocks_path: str, docs: DataFrame,
         .dropDuplicates(["doc_id", "word_block_id"])
 
     def build(batch: DataFrame) -> DataFrame:
-        weights = lda.weights_for_counts(lda.doc_word_counts(batch), usable, vectors)
+        weights = lda.weights_for_counts(lda.word_counts(batch.repartition("doc_id")), usable, vectors)
         return lda.assign_tokens(weights, seed)
 
     try:
