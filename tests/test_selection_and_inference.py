@@ -61,6 +61,23 @@ def test_every_document_with_known_words_is_inferred(spark, data_root):
     assert all(abs(sum(r.doc_probs) - 1) < 1e-9 and min(r.doc_probs) >= 0 for r in got)
 
 
+def test_words_reach_the_inference_in_bounded_batches(spark, data_root):
+    base = table_dir(data_root, "odd")
+    blocks, rows = read_table(spark, base, "lda_blocks"), read_table(spark, base, "lda_topic_rows")
+    inferred = lda.infer_documents(blocks.where("doc_id % 10 = 0"), rows)
+    assert "collect_list(struct(count" not in inferred._jdf.queryExecution().toString()
+    whole = {r.doc_id: r for r in inferred.collect()}
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "7")
+    try:
+        cut = lda.infer_documents(blocks.where("doc_id % 10 = 0"), rows).collect()
+    finally:
+        spark.conf.set(setting, usual)
+    assert len(cut) == len(whole) > 0
+    assert all(r.n_tokens == whole[r.doc_id].n_tokens and np.allclose(r.doc_probs, whole[r.doc_id].doc_probs) for r in cut)
+
+
 def test_copies_keep_what_was_observed_and_differ_elsewhere(spark, data_root):
     base = table_dir(data_root, "odd")
     points, params = read_table(spark, base, "gmm_points"), read_table(spark, base, "gmm_params")
