@@ -16,6 +16,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+
+from paramjoin.functions.arrays import once
 from pyspark.sql import types as T
 
 _INV_2_53 = 1.0 / float(1 << 53)
@@ -63,9 +65,12 @@ def categorical(weights: Column, u: Column) -> Column:
     NULL for a NULL array, a NULL, negative or NaN weight, or a zero total. An
     index of weight 0 is never returned.
     """
-    total = F.aggregate(weights, F.lit(0.0), lambda s, w: s + w)
+    return once(weights, lambda own: once(F.aggregate(own, F.lit(0.0), lambda s, w: s + w),
+                                          lambda total: once(u * total, lambda target: _pick(own, total, target))))
+
+
+def _pick(weights: Column, total: Column, target: Column) -> Column:
     bad = F.exists(weights, lambda w: w.isNull() | (w < 0) | F.isnan(w))
-    target = u * total
     init = F.struct(F.lit(0.0).alias("cum"), F.lit(0).alias("i"),
                     F.lit(-1).alias("k"), F.lit(-1).alias("last"))
 
@@ -76,8 +81,7 @@ def categorical(weights: Column, u: Column) -> Column:
                         F.when(hit, acc["i"]).otherwise(acc["k"]).alias("k"),
                         F.when(w > 0, acc["i"]).otherwise(acc["last"]).alias("last"))
 
-    acc = F.aggregate(weights, init, step)
-    pick = F.when(acc["k"] >= 0, acc["k"]).otherwise(acc["last"])
+    pick = F.aggregate(weights, init, step, lambda acc: F.when(acc["k"] >= 0, acc["k"]).otherwise(acc["last"]))
     return (F.when(weights.isNull() | bad | ~(total > 0), F.lit(None).cast("int"))
             .otherwise(pick))
 

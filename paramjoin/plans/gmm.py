@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paramjoin.functions.arrays import format_vector
+from paramjoin.functions.arrays import format_vector, once
 from paramjoin.functions.random import categorical, dirichlet_draw, element_keys, np_normal, row_key, uniform
 from paramjoin.operators.moments import group_moments
 from paramjoin.operators.quarantine import first_failure, write_split
@@ -207,9 +207,8 @@ def with_scores(points: DataFrame, blocks: list[Broadcast]) -> DataFrame:
             *(F.first(c).alias(c) for c in points.columns if c != "point_id"),
             F.sort_array(F.flatten(F.collect_list("scores"))).alias("scores")).select(*points.columns, "scores")
     top = F.array_max(F.transform("scores", lambda e: e["log_weight"]))
-    scored = scored.withColumn("top", top)
-    total = F.aggregate("scores", F.lit(0.0), lambda acc, e: acc + F.exp(e["log_weight"] - F.col("top")))
-    return scored.withColumn("total", F.col("top") + F.log(total)).drop("top")
+    return scored.withColumn("total", once(top, lambda top: top + F.log(
+        F.aggregate("scores", F.lit(0.0), lambda acc, e: acc + F.exp(e["log_weight"] - top)))))
 
 
 def observed_points(points: DataFrame, d: int = DIM) -> DataFrame:
@@ -242,7 +241,7 @@ def log_likelihood(points: DataFrame, params: DataFrame, d: int = DIM) -> DataFr
 
 def drawn_cluster(seed: int) -> Column:
     """A cluster drawn from the posterior probabilities of a scored point."""
-    resp = F.transform("scores", lambda e: F.exp(e["log_weight"] - F.col("total")))
+    resp = once(F.col("total"), lambda total: F.transform("scores", lambda e: F.exp(e["log_weight"] - total)))
     k = categorical(resp, uniform(seed, "membership", F.col("point_id")))
     return F.get(F.col("scores"), k)["cluster_id"].cast("int")
 

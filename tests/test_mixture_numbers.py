@@ -102,3 +102,9 @@ def test_blocks_of_models_change_nothing(spark):
     for use in (lambda b: gmm.posteriors(gmm.with_scores(unique, b)), lambda b: gmm.filled_points(unique, b, seed=5)):
         a, b = (sorted(map(tuple, use(blocks).collect())) for blocks in (one, many))
         assert len(a) == len(b) and all(np.allclose(x[-1], y[-1]) and x[:2] == y[:2] for x, y in zip(a, b, strict=True))
+
+
+def test_a_draw_computes_the_posterior_once(spark):
+    _, _, rows, params = made_up(spark, 6)
+    drawn = gmm.with_scores(gmm.distinct_points(rows), gmm.model_blocks(params)).select(gmm.drawn_cluster(1))
+    assert drawn._jdf.queryExecution().optimizedPlan().toString().count("array_max(") == 1
