@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paramjoin.plans.linreg import DEFAULT_STEPS, LEARNING_RATE
 from paramjoin.plans.text import bag_of_words
-from paramjoin.session import checkpoint_root, job_dir, stored
+from paramjoin.session import job_dir, stored
 from paramjoin.sources.tables import read_table
 
 
@@ -32,28 +32,31 @@ def fit_words(features: DataFrame, steps: int = DEFAULT_STEPS, rate: float = LEA
     """(token, weight, n_documents) after full-batch gradient steps on the mean squared error, from zero weights.
 
     ``features`` comes from :func:`word_features`. Each step is two aggregates:
-    residuals per document, then gradients per word.
+    residuals per document, then gradients per word. The features are dealt out
+    twice before the first step, by document and by word, so that each aggregate
+    finds them in place and only sums and weights travel from step to step.
     """
-    checkpoint_root(features.sparkSession)
-    features = features.repartition("doc_id").checkpoint()
-    cells = features.drop("token")
+    tasks = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    features = features.repartition(tasks, "doc_id").persist()
+    cells = features.select("doc_id", "word_id", "x")
+    by_word = cells.repartition(tasks, "word_id").persist()
+    # Spark knows how rows are dealt out only once they are there.
+    by_word.count()
     n = cells.select("doc_id").distinct().count()
-    words = features.groupBy("word_id", "token").agg(F.count("*").alias("n_documents"), F.sum(F.col("y") * F.col("x")).alias("xy"))
-    weights = stored(words.select("word_id", "token", "n_documents", "xy", F.lit(0.0).alias("weight")))
+    words = stored(features.groupBy("word_id", "token").agg(
+        F.count("*").alias("n_documents"), F.sum(F.col("y") * F.col("x")).alias("xy")))
+    weights = words.select("word_id", F.lit(0.0).alias("weight"))
     for step in range(steps):
-        if step == 0:
-            gradient = -F.col("xy")
-            moved = weights
-        else:
-            fitted = cells.join(weights.select("word_id", "weight"), "word_id").groupBy("doc_id") \
-                .agg(F.sum(F.col("weight") * F.col("x")).alias("fitted"))
-            sums = cells.select("doc_id", "word_id", "x").join(fitted, "doc_id").groupBy("word_id") \
-                .agg(F.sum(F.col("fitted") * F.col("x")).alias("xf"))
-            gradient = F.col("xf") - F.col("xy")
-            moved = weights.join(sums, "word_id")
-        weights = stored(moved.select("word_id", "token", "n_documents", "xy",
-                                      (F.col("weight") - F.lit(rate / max(n, 1)) * gradient).alias("weight")))
-    return weights.select("token", "weight", "n_documents")
+        gradient = words.select("word_id", (-F.col("xy")).alias("gradient"))
+        if step > 0:
+            fitted = by_word.join(weights, "word_id").groupBy("doc_id").agg(F.sum(F.col("weight") * F.col("x")).alias("fitted"))
+            sums = cells.join(fitted, "doc_id").groupBy("word_id").agg(F.sum(F.col("fitted") * F.col("x")).alias("xf"))
+            gradient = words.join(sums, "word_id").select("word_id", (F.col("xf") - F.col("xy")).alias("gradient"))
+        weights = stored(weights.join(gradient, "word_id").select(
+            "word_id", (F.col("weight") - F.lit(rate / max(n, 1)) * F.col("gradient")).alias("weight")))
+    by_word.unpersist()
+    features.unpersist()
+    return words.join(weights, "word_id").select("token", "weight", "n_documents")
 
 
 def quality_regression_job(spark: SparkSession, base: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from paramjoin.plans import text_regression, topic_fit
+from paramjoin.session import stored
 
 DOCS = "doc_id bigint, text string"
 
@@ -35,6 +36,29 @@ def test_word_weights_match_dense_descent(spark, steps):
     assert [r.weight for r in rows] == pytest.approx(w.tolist(), rel=1e-12)
 
 
+def test_steps_leave_the_features_in_place(spark, monkeypatch):
+    plans = []
+
+    def seen(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString().splitlines())
+        return stored(df)
+
+    monkeypatch.setattr(text_regression, "stored", seen)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        text_regression.fit_words(text_regression.word_features(
+            spark.createDataFrame([(1, "a text"), (2, "text b")], DOCS), spark.createDataFrame([(1, 1.0), (2, 0.0)], "doc_id bigint, y double")), 2)
+    finally:
+        spark.conf.set(setting, usual)
+    # Kept tables that the step itself reads are filtered; those that others were made from are not.
+    scans = [i for i, line in enumerate(plans[-1]) if "InMemoryTableScan" in line and "isnotnull" in line]
+    assert len(scans) == 2
+    for i in scans:
+        assert "Join" in next(line for line in reversed(plans[-1][:i]) if re.search("Join|Exchange", line))
+
+
 def test_no_labelled_words(spark):
     none = text_regression.word_features(spark.createDataFrame([(1, "a text")], DOCS), spark.createDataFrame([], "doc_id bigint, y double"))
     assert text_regression.fit_words(none, 2).count() == 0
