@@ -102,3 +102,29 @@ def test_equal_texts_make_one_topic(spark, tmp_path):
     docs = spark.createDataFrame([(i, "one text") for i in range(4)], DOCS)
     model = topic_fit.fit_topics_to_texts(docs, str(tmp_path), 2).collect()
     assert sorted((r.topic_id, r.token, round(r.prob, 9)) for r in model) == [(t, w, 0.5) for t in (0, 1) for w in ("one", "text")]
+
+
+def test_document_words_stay_in_place_while_documents_move(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def seen(df, *name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString().splitlines())
+        return stored(df, *name)
+
+    monkeypatch.setattr(topic_fit, "stored", seen)
+    docs = spark.createDataFrame([t[:2] for t in made_up_texts(6)], DOCS)
+    topic_fit.fit_topics_to_texts(docs, str(tmp_path), 2)
+    moves = [plan for plan in plans if any("MapInArrow" in line and "lean" in line for line in plan)]
+    assert len(moves) == topic_fit.MOVES
+    for plan in moves:
+        first = next(i for i, line in enumerate(plan) if "MapInArrow" in line)
+        last = next(i for i, line in enumerate(plan) if i > first and "InMemoryTableScan" in line)
+        assert not any("Exchange" in line for line in plan[first:last])
+
+
+def test_documents_too_many_to_broadcast_get_the_same_topics(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([t[:2] for t in made_up_texts(9)], DOCS)
+    fit = lambda name: sorted((r.topic_id, r.token, round(r.prob, 9)) for r in topic_fit.fit_topics_to_texts(docs, str(tmp_path / name), 3).collect())
+    usual = fit("usual")
+    monkeypatch.setattr(topic_fit, "MAX_BROADCAST_BYTES", 0)
+    assert fit("dealt") == usual
